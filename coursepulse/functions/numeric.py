@@ -2,24 +2,58 @@
 
 from __future__ import annotations
 
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
+from fractions import Fraction
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Scale at which decimal values are summed exactly (scores and prices carry far fewer decimals).
+EXACT_SCALE = 6
 
-def round_half_up_exact(value: Column, places: int = 2) -> Column:
-    """Round a double half away from zero at ``places`` decimals of its exact binary value.
 
-    Spark's ``round`` works on the shortest decimal text of a double, so 1.005 (stored as
-    1.00499999...) becomes 1.01; this rounds the stored value and gives 1.0. It is a vectorised
-    pandas step meant for aggregated results (a few cells per group), not for raw rows.
-    """
-    quantum = Decimal(1).scaleb(-places)
+def exact_decimal(value: Column) -> Column:
+    """A double as a decimal of its shortest text (``0.1`` is exactly 0.1), for exact sums."""
+    return value.cast(f"decimal(38,{EXACT_SCALE})")
+
 
-    @F.pandas_udf("double")
-    def _round(s: pd.Series) -> pd.Series:
-        return s.map(lambda v: v if pd.isna(v) else float(Decimal(v).quantize(quantum, rounding=ROUND_HALF_UP)))
+def exact_mean_stddev(n: Column, total: Column, squares: Column, places: int = 2) -> Column:
+    """Mean and sample standard deviation from a count, an exact sum and an exact sum of squares,
+    each rounded half away from zero at ``places`` decimals of its exact value.
+
+    Returns a struct ``(mean, stddev)``: mean is null when n = 0, stddev when n < 2. The inputs
+    are per-group aggregates, so this vectorised pandas step touches one row per group.
+    """
 
-    return _round(value)
+    # The helpers live inside the function so that the function ships to Python workers whole.
+    @F.pandas_udf("mean double, stddev double")
+    def _stats(ns: pd.Series, sums: pd.Series, sqs: pd.Series) -> pd.DataFrame:
+        def _round_fraction(q: Fraction) -> float:
+            scaled = q * 10**places
+            magnitude = (abs(scaled) + Fraction(1, 2)).__floor__()
+            return float(Fraction(magnitude if scaled >= 0 else -magnitude, 10**places))
+
+        def _round_decimal(d: Decimal) -> float:
+            return float(d.quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP))
+
+        means, sds = [], []
+        for count, s, q in zip(ns, sums, sqs):
+            count = int(count) if not pd.isna(count) else 0
+            if count == 0 or s is None or pd.isna(s):
+                means.append(None)
+                sds.append(None)
+                continue
+            s_frac = Fraction(Decimal(s))
+            means.append(_round_fraction(s_frac / count))
+            if count < 2:
+                sds.append(None)
+                continue
+            var = (Fraction(Decimal(q)) - s_frac * s_frac / count) / (count - 1)
+            with localcontext() as ctx:
+                ctx.prec = 60
+                root = (Decimal(var.numerator) / Decimal(var.denominator)).sqrt() if var > 0 else Decimal(0)
+                sds.append(_round_decimal(root))
+        return pd.DataFrame({"mean": means, "stddev": sds})
+
+    return _stats(n, total, squares)

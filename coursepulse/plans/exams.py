@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.functions.numeric import round_half_up_exact
+from coursepulse.functions.numeric import exact_decimal, exact_mean_stddev
 from coursepulse.functions.rules import exam_passed
 from coursepulse.sources.tables import read_table
 
@@ -28,17 +28,20 @@ def subject_score_range(exams: DataFrame) -> DataFrame:
 def subject_year_pivot(exams: DataFrame, years: Sequence[int] | None = None, places: int = 2) -> DataFrame:
     """Subject-by-year table of mean and sample standard deviation, rounded at ``places``.
 
-    Statistics are computed per (subject, year) cell first, rounded exactly on the small cell
-    table, then pivoted; ``years`` fixes the pivot columns (else the years present are used).
+    Each (subject, year) cell sums its scores exactly as decimals (a partial aggregate, so one row
+    of sums per task and cell crosses the shuffle); the mean and deviation are then derived and
+    rounded half away from zero from those exact sums, and the small cell table is pivoted.
+    ``years`` fixes the pivot columns (else the years present are used).
     """
-    cells = (
+    score = exact_decimal(F.col("score"))
+    sums = (
         exams.where(F.col("year").isNotNull())
         .groupBy("subject", "year")
-        .agg(F.avg("score").alias("avg_score"), F.stddev_samp("score").alias("stddev_score"))
-        .withColumns({
-            "avg_score": round_half_up_exact(F.col("avg_score"), places),
-            "stddev_score": round_half_up_exact(F.col("stddev_score"), places),
-        })
+        .agg(F.count(score).alias("n"), F.sum(score).alias("s"), F.sum(score * score).alias("q"))
+    )
+    stats = exact_mean_stddev(F.col("n"), F.col("s"), F.col("q"), places)
+    cells = sums.select(
+        "subject", "year", stats.getField("mean").alias("avg_score"), stats.getField("stddev").alias("stddev_score")
     )
     pivot = cells.groupBy("subject").pivot("year", list(years) if years is not None else None)
     return pivot.agg(F.first("avg_score").alias("avg_score"), F.first("stddev_score").alias("stddev_score"))
@@ -114,8 +117,10 @@ WHERE subject IS NOT NULL AND year IS NOT NULL AND passed IS NOT NULL
 GROUP BY subject, year
 """
 
+# Scores carry one decimal: the mean of tenths S/n is rounded half up exactly as (20 S + n) // (2 n).
 EXAM_YEAR_PIVOT_SQL = "SELECT subject, " + ", ".join(
-    f"round(avg(score) FILTER (WHERE year = {y}), 2) AS \"{y}_avg_score\", "
+    f"(20 * sum(CAST(round(score * 10) AS BIGINT)) FILTER (WHERE year = {y}) + count(score) FILTER (WHERE year = {y}))"
+    f" // (2 * count(score) FILTER (WHERE year = {y})) / 100.0 AS \"{y}_avg_score\", "
     f"round(stddev_samp(score) FILTER (WHERE year = {y}), 2) AS \"{y}_stddev_score\""
     for y in range(2005, 2021)
 ) + " FROM exam_results WHERE year IS NOT NULL GROUP BY subject"

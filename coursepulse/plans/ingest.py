@@ -72,3 +72,20 @@ INGEST_CHAPTER_VIEWS_SQL = """
 SELECT DISTINCT v.user_id, v.chapter_id, c.course_id, v.viewed_at
 FROM chapter_views v JOIN course_chapters c ON v.chapter_id = c.chapter_id
 """
+
+PARSE_LOG_FEED_SQL = """
+WITH p AS (
+    SELECT received_at, string_split(line, ',') AS parts FROM log_feed
+),
+f AS (
+    SELECT received_at, upper(trim(parts[1])) AS level, trim(parts[2]) AS dt,
+           CASE WHEN len(parts) >= 3 THEN array_to_string(parts[3:], ',') END AS message
+    FROM p
+)
+SELECT received_at, level,
+       CAST(try_strptime(dt, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS event_time, message
+FROM f
+WHERE level IN ('DEBUG', 'INFO', 'WARN', 'ERROR', 'FATAL')
+  AND regexp_full_match(dt, '[0-9]{1,4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
+  AND try_strptime(dt, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+"""

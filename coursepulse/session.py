@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,13 +34,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; jobs write tables and stream state under it."""
+    """The shared folder named by ``spark.checkpoint.dir``; jobs write tables and stream state under it.
+
+    On a cluster the setting is required, since every executor must reach the folder. A local
+    session without it gets a fresh folder of its own, recorded in the session.
+    """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach "
-            "(a distributed file system on a cluster)."
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach."
+            )
+        root = tempfile.mkdtemp(prefix="coursepulse-")
+        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     return root.rstrip("/")
 
 
