@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -34,7 +35,8 @@ def competitor_features(competitors: DataFrame) -> DataFrame:
 
 
 def fit_kmeans(features: DataFrame, k: int, seed: int = KMEANS_SEED) -> KMeansModel:
-    return KMeans(k=k, seed=seed, maxIter=KMEANS_MAX_ITER, tol=1e-9, featuresCol="features").fit(features)
+    """K-means with k-means|| initialisation, run until centres move less than the tolerance."""
+    return KMeans(k=k, seed=seed, maxIter=KMEANS_MAX_ITER, featuresCol="features").fit(features)
 
 
 def cluster_errors(assigned: DataFrame) -> DataFrame:
@@ -54,16 +56,25 @@ class SweepResult:
     models: dict[int, KMeansModel]
 
 
-def sweep(features: DataFrame, ks: Sequence[int] = SWEEP_KS) -> SweepResult:
-    """For each k: clusters used, smallest and largest size, assignment error and silhouette."""
+def sweep(features: DataFrame, ks: Sequence[int] = SWEEP_KS, parallelism: int = 4) -> SweepResult:
+    """For each k: clusters used, smallest and largest size, assignment error and silhouette.
+
+    The feature table is persisted once and the fits for different k run as concurrent Spark
+    jobs, each distributed over the cluster.
+    """
     features.persist(StorageLevel.MEMORY_AND_DISK)
     evaluator = ClusteringEvaluator(distanceMeasure="squaredEuclidean")
-    parts, models = [], {}
-    for k in ks:
+
+    def fit_and_score(k: int):
         model = fit_kmeans(features, k)
+        return k, model, evaluator.evaluate(model.transform(features))
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        fitted = list(pool.map(fit_and_score, ks))
+    parts, models = [], {}
+    for k, model, silhouette in fitted:
         models[k] = model
         assigned = model.transform(features)
-        silhouette = evaluator.evaluate(assigned)
         parts.append(
             cluster_errors(assigned).agg(
                 F.lit(k).alias("k"), F.count(F.lit(1)).cast("int").alias("clusters"),
