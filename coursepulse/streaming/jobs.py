@@ -71,7 +71,7 @@ def rank_windows(totals: DataFrame, k: int = LEADERBOARD_SIZE) -> DataFrame:
 
 
 def start_leaderboard(records: DataFrame, path: str, checkpoint: str, lateness: str = DEFAULT_LATENESS,
-                      k: int = LEADERBOARD_SIZE, processing_time: str = "1 minute"):
+                      k: int = LEADERBOARD_SIZE, processing_time: str = "1 minute", available_now: bool = False):
     """Publish each sliding hour's top ``k`` once the watermark closes the window.
 
     Append mode emits a window's totals exactly once, complete, when it can no longer change; each
@@ -85,7 +85,7 @@ def start_leaderboard(records: DataFrame, path: str, checkpoint: str, lateness:
         .agg(F.sum("seconds_watched").cast("long").alias("seconds_watched"))
     )
     return start_stream(totals, path, checkpoint, "append", transform=lambda b: rank_windows(b, k),
-                        processing_time=processing_time)
+                        processing_time=processing_time, available_now=available_now)
 
 
 def _run_to_end(spark: SparkSession, stream: DataFrame, path: str, checkpoint: str, mode: str, schema: str) -> None:
