@@ -38,6 +38,8 @@ def assert_same(df, sql: str, root: str, places: int = 6) -> None:
     got = normalise(df.collect(), places)
     exp = normalise(duck(root).execute(sql).fetchall(), places)
     assert len(got) == len(exp), f"{len(got)} rows, expected {len(exp)}"
-    missing = [r for r in exp if r not in set(got)][:3]
-    extra = [r for r in got if r not in set(exp)][:3]
-    assert got == exp, f"only in Spark: {extra}; only in SQL: {missing}"
+    if got != exp:
+        got_set, exp_set = set(got), set(exp)
+        missing = [r for r in exp if r not in got_set][:3]
+        extra = [r for r in got if r not in exp_set][:3]
+        raise AssertionError(f"only in Spark: {extra}; only in SQL: {missing}")
