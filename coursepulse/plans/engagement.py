@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursepulse.functions.rules import score_points
@@ -92,6 +92,49 @@ def estimate_course_viewers(views: DataFrame, chapters: DataFrame, rsd: float =
     return located.groupBy("course_id").agg(F.approx_count_distinct("user_id", rsd).alias("viewers"))
 
 
+def chapter_positions(chapters: DataFrame) -> DataFrame:
+    """Catalog chapters numbered 1.. within their course in chapter-id order: (chapter_id, course_id, position).
+
+    The window partitions the catalog by course, so each task numbers at most a few dozen rows
+    per course; the catalog grows with the number of courses, not with the views.
+    """
+    w = Window.partitionBy("course_id").orderBy("chapter_id")
+    return chapters.select("chapter_id", "course_id", F.row_number().over(w).cast("int").alias("position"))
+
+
+def completion_funnel(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """Per catalog chapter: how many users viewed it and how many reached it.
+
+    A user reaches the chapter at position p of a course when the furthest chapter they viewed in
+    that course sits at p or later; viewers watch in order and stop early, so the drop of
+    ``users_reached`` from one position to the next shows where a course loses its audience.
+    Every catalog chapter gets a row (zeros when nobody got there); views of unknown chapters and
+    repeated views count once or not at all.
+
+    Repeated (user, chapter) pairs are removed map-side, and both counts are partial aggregates,
+    so a hot chapter or a crawler account never reaches one task whole. The running total per
+    course runs over the catalog's few dozen positions, not over users.
+    """
+    positions = chapter_positions(chapters)
+    pairs = views.select("user_id", "chapter_id").distinct()
+    located = join_lookup(pairs, positions, "chapter_id")
+    viewed = located.groupBy("chapter_id").agg(F.count(F.lit(1)).alias("users_viewed"))
+    furthest = located.groupBy("user_id", "course_id").agg(F.max("position").alias("position"))
+    stopped = furthest.groupBy("course_id", "position").agg(F.count(F.lit(1)).alias("stopped"))
+    grid = (
+        positions.join(viewed, "chapter_id", "left")
+        .join(stopped, ["course_id", "position"], "left")
+        .fillna(0, ["users_viewed", "stopped"])
+    )
+    from_here_on = Window.partitionBy("course_id").orderBy(F.desc("position")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return grid.select(
+        "course_id", "position", "chapter_id", "users_viewed",
+        F.sum("stopped").over(from_here_on).alias("users_reached"),
+    )
+
+
 def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 
@@ -131,6 +174,12 @@ def approx_course_viewers(spark: SparkSession, root: str) -> DataFrame:
     return estimate_course_viewers(views, chapters)
 
 
+def course_completion_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per course and chapter position: users who viewed that chapter and users who got that far."""
+    views, chapters = _tables(spark, root, "chapter_views", "course_chapters")
+    return completion_funnel(views, chapters)
+
+
 _SHARE_SQL = """
 WITH pairs AS (SELECT DISTINCT user_id, chapter_id FROM chapter_views),
 sizes AS (SELECT course_id, count(*) AS chapters_total FROM course_chapters GROUP BY course_id),
@@ -194,3 +243,21 @@ GROUP BY user_id
 COURSE_CHAPTER_COUNTS_SQL = """
 SELECT course_id, CAST(count(*) AS BIGINT) AS chapter_count FROM course_chapters GROUP BY course_id
 """
+
+COURSE_COMPLETION_FUNNEL_SQL = """
+WITH positions AS (
+    SELECT chapter_id, course_id,
+           CAST(row_number() OVER (PARTITION BY course_id ORDER BY chapter_id) AS INTEGER) AS position
+    FROM course_chapters
+),
+located AS (
+    SELECT DISTINCT v.user_id, p.chapter_id, p.course_id, p.position
+    FROM chapter_views v JOIN positions p ON v.chapter_id = p.chapter_id
+),
+viewed AS (SELECT chapter_id, count(*) AS users_viewed FROM located GROUP BY chapter_id),
+furthest AS (SELECT user_id, course_id, max(position) AS position FROM located GROUP BY user_id, course_id)
+SELECT p.course_id, p.position, p.chapter_id, CAST(coalesce(v.users_viewed, 0) AS BIGINT) AS users_viewed,
+       CAST((SELECT count(*) FROM furthest f WHERE f.course_id = p.course_id AND f.position >= p.position)
+            AS BIGINT) AS users_reached
+FROM positions p LEFT JOIN viewed v ON p.chapter_id = v.chapter_id
+"""

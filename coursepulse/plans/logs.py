@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.rules import MONTH_NAMES
 from coursepulse.functions.text import first_field, is_blank, split_words
-from coursepulse.functions.time import parse_loose_datetime
+from coursepulse.functions.time import parse_loose_datetime, utc_date
 from coursepulse.operators.ranking import with_global_position
 from coursepulse.sources.tables import read_table
 
 VALID_LEVELS: tuple[str, ...] = ("DEBUG", "INFO", "WARN", "ERROR", "FATAL")
+# A line that starts or ends with a space or a tab.
+PADDED = r"^[ \t]|[ \t]$"
 
 
 def level_counts(lines: DataFrame, delimiter: str = ",") -> DataFrame:
@@ -82,6 +84,29 @@ def parse_events(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_quality(lines: DataFrame) -> DataFrame:
+    """Per UTC day of arrival: how clean the feed was, by the loader's own rules.
+
+    Columns: arrival_date, lines, valid (lines the loader keeps), blank (empty or white space),
+    padded (non-blank lines starting or ending with a space or tab), wrong_case (a known level not
+    written in upper case), unparseable (non-blank lines the loader quarantines) and valid_share.
+    One partial aggregate per task and day crosses the shuffle, so the result is one row per day
+    whatever the volume.
+    """
+    parsed = parse_events(lines)
+    written_level = F.trim(F.split(F.col("line"), ",", 3).getItem(0))
+    blank = is_blank(F.col("line"))
+    counts = parsed.groupBy(utc_date(F.col("received_at")).alias("arrival_date")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("valid")).alias("valid"),
+        F.count_if(blank).alias("blank"),
+        F.count_if(~blank & F.col("line").rlike(PADDED)).alias("padded"),
+        F.count_if(F.col("level").isin(*VALID_LEVELS) & (written_level != F.col("level"))).alias("wrong_case"),
+        F.count_if(~blank & ~F.col("valid")).alias("unparseable"),
+    )
+    return counts.withColumn("valid_share", F.col("valid") / F.col("lines"))
+
+
 def _feed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "log_feed")
 
@@ -106,6 +131,11 @@ def log_month_pivot(spark: SparkSession, root: str) -> DataFrame:
     return month_pivot(_feed(spark, root))
 
 
+def log_parse_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per day of arrival: valid, blank, padded, wrong-case and unparseable log lines."""
+    return parse_quality(_feed(spark, root))
+
+
 LOG_LEVEL_COUNTS_SQL = """
 SELECT split_part(line, ',', 1) AS level, CAST(count(*) AS BIGINT) AS line_count FROM log_feed GROUP BY 1
 """
@@ -136,3 +166,29 @@ LOG_MONTH_PIVOT_SQL = _LEVEL_MONTH + "SELECT level, " + ", ".join(
     f"CAST(count(*) FILTER (WHERE month(ts) = {i}) AS BIGINT) AS {name}"
     for i, name in enumerate(MONTH_NAMES, start=1)
 ) + " FROM p WHERE ts IS NOT NULL GROUP BY level"
+
+LOG_PARSE_QUALITY_SQL = r"""
+WITH p AS (SELECT received_at, line, string_split(line, ',') AS parts FROM log_feed),
+f AS (
+    SELECT received_at, line, trim(parts[1]) AS written, upper(trim(parts[1])) AS level, trim(parts[2]) AS dt
+    FROM p
+),
+v AS (
+    SELECT received_at, line, written, level,
+           coalesce(level IN ('DEBUG', 'INFO', 'WARN', 'ERROR', 'FATAL')
+                    AND regexp_full_match(dt, '[0-9]{1,4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
+                    AND try_strptime(dt, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false) AS valid,
+           NOT regexp_matches(line, '\S') AS blank
+    FROM f
+)
+SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS arrival_date,
+       CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE valid) AS BIGINT) AS valid,
+       CAST(count(*) FILTER (WHERE blank) AS BIGINT) AS blank,
+       CAST(count(*) FILTER (WHERE NOT blank AND regexp_matches(line, '^[ \t]|[ \t]$')) AS BIGINT) AS padded,
+       CAST(count(*) FILTER (WHERE level IN ('DEBUG', 'INFO', 'WARN', 'ERROR', 'FATAL') AND written <> level)
+            AS BIGINT) AS wrong_case,
+       CAST(count(*) FILTER (WHERE NOT blank AND NOT valid) AS BIGINT) AS unparseable,
+       count(*) FILTER (WHERE valid) / count(*) AS valid_share
+FROM v GROUP BY 1
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 
 from coursepulse.plans.engagement import (
+    completion_funnel,
     course_progress,
     estimate_course_viewers,
     score_courses,
@@ -83,3 +84,14 @@ def test_viewer_estimate_is_close(spark):
     views = spark.createDataFrame([(u, 1 + u % 2, None) for u in range(5000)] + [(7, 3, None)] * 50, VIEWS)
     est = {r.course_id: r.viewers for r in estimate_course_viewers(views, chapters).collect()}
     assert abs(est[1] - 5000) <= 0.05 * 5000 + 1 and est[2] == 1
+
+
+def test_funnel_counts_reach_from_the_furthest_chapter(spark):
+    # course 1 has chapters 10, 20, 30 (positions 1-3); course 2 has chapter 40 and nobody views it
+    chapters = spark.createDataFrame([(30, 1), (10, 1), (20, 1), (40, 2)], CHAPTERS)
+    # user 1 skips chapter 20, user 2 repeats chapter 10, user 3 views only an unknown chapter
+    views = spark.createDataFrame(
+        [(1, 10, None), (1, 30, None), (2, 10, None), (2, 10, None), (2, 20, None), (3, 99, None)], VIEWS
+    )
+    rows = sorted(tuple(r) for r in completion_funnel(views, chapters).collect())
+    assert rows == [(1, 1, 10, 2, 2), (1, 2, 20, 1, 2), (1, 3, 30, 1, 1), (2, 1, 40, 0, 0)]
