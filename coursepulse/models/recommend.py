@@ -31,13 +31,17 @@ def watched_ratings(views: DataFrame, chapters: DataFrame) -> DataFrame:
     )
 
 
-def fit_ratings(ratings: DataFrame, seed: int = ALS_SEED) -> ALSModel:
+def fit_ratings(ratings: DataFrame, seed: int = ALS_SEED, blocks: int | None = None) -> ALSModel:
     """Explicit-rating ALS, 10 iterations, regularisation 0.1; unknown users and items score nothing.
 
+    Users and courses are split into ``blocks`` blocks each (default: the cluster's default
+    parallelism), so every iteration runs that many tasks per side instead of ALS's fixed ten.
     User and course ids must fit a 32-bit integer, as ALS requires.
     """
+    n = blocks or max(1, ratings.sparkSession.sparkContext.defaultParallelism)
     als = ALS(maxIter=ALS_ITERATIONS, regParam=ALS_REGULARISATION, userCol="user_id", itemCol="course_id",
-              ratingCol="rating", coldStartStrategy="drop", seed=seed, implicitPrefs=False)
+              ratingCol="rating", coldStartStrategy="drop", seed=seed, implicitPrefs=False,
+              numUserBlocks=n, numItemBlocks=n)
     return als.fit(ratings)
 
 
