@@ -88,7 +88,7 @@ def start_leaderboard(records: DataFrame, path: str, checkpoint: str, lateness:
                         processing_time=processing_time, available_now=available_now)
 
 
-def _run_to_end(spark: SparkSession, stream: DataFrame, path: str, checkpoint: str, mode: str, schema: str) -> None:
+def _run_to_end(stream: DataFrame, path: str, checkpoint: str, mode: str) -> None:
     """Run ``stream`` over the input present now.
 
     The state of a stateful query is split into ``spark.sql.shuffle.partitions`` parts when it
@@ -99,7 +99,7 @@ def _run_to_end(spark: SparkSession, stream: DataFrame, path: str, checkpoint: s
 
 def _run_update(spark: SparkSession, stream: DataFrame, job: str, schema: str, keys: list[str]) -> DataFrame:
     out = run_folder(spark, job)
-    _run_to_end(spark, stream, f"{out}/changes", f"{out}/checkpoint", "update", schema)
+    _run_to_end(stream, f"{out}/changes", f"{out}/checkpoint", "update")
     return latest_per_key(spark, f"{out}/changes", keys, schema)
 
 
@@ -130,7 +130,7 @@ def stream_watch_time_watermarked(spark: SparkSession, root: str, lateness: str
     """Two-minute watch-time totals with a lateness limit; closed windows only."""
     out = run_folder(spark, "stream_watch_time_watermarked")
     stream = watermarked_watch_time(replayed_view_records(spark, root), lateness)
-    _run_to_end(spark, stream, f"{out}/windows", f"{out}/checkpoint", "append", WATCH_TIME_SCHEMA)
+    _run_to_end(stream, f"{out}/windows", f"{out}/checkpoint", "append")
     return all_rows(spark, f"{out}/windows", WATCH_TIME_SCHEMA)
 
 
