@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursepulse.functions.rules import score_points
-from coursepulse.functions.time import utc_month_start
+from coursepulse.functions.time import utc_date, utc_month_start
 from coursepulse.operators.joins import join_lookup
 from coursepulse.operators.ranking import with_global_position
 from coursepulse.sources.tables import read_table
@@ -135,6 +135,24 @@ def completion_funnel(views: DataFrame, chapters: DataFrame) -> DataFrame:
     )
 
 
+def weekly_viewers(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """Per course and UTC week (starting Monday): views and exact distinct viewers.
+
+    Exact repeats of a view count once and views without a time or of unknown chapters drop out.
+    Counts are partial at every step: repeats are removed map-side, each (course, week, user)
+    collapses to one row per task before the shuffle, and so does each (course, week) after it, so
+    a hot course or a crawler account never reaches one task whole.
+    """
+    dated = views.where(F.col("viewed_at").isNotNull()).dropDuplicates(["user_id", "chapter_id", "viewed_at"])
+    located = join_lookup(dated.select("user_id", "chapter_id", "viewed_at"), chapters.select("chapter_id", "course_id"),
+                          "chapter_id")
+    week = F.trunc(utc_date(F.col("viewed_at")), "week")
+    per_user = located.groupBy("course_id", week.alias("week"), "user_id").agg(F.count(F.lit(1)).alias("views"))
+    return per_user.groupBy("course_id", "week").agg(
+        F.sum("views").alias("views"), F.count(F.lit(1)).alias("viewers")
+    )
+
+
 def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 
@@ -180,6 +198,12 @@ def course_completion_funnel(spark: SparkSession, root: str) -> DataFrame:
     return completion_funnel(views, chapters)
 
 
+def weekly_course_viewers(spark: SparkSession, root: str) -> DataFrame:
+    """Views and exact distinct viewers per course and UTC week."""
+    views, chapters = _tables(spark, root, "chapter_views", "course_chapters")
+    return weekly_viewers(views, chapters)
+
+
 _SHARE_SQL = """
 WITH pairs AS (SELECT DISTINCT user_id, chapter_id FROM chapter_views),
 sizes AS (SELECT course_id, count(*) AS chapters_total FROM course_chapters GROUP BY course_id),
@@ -261,3 +285,13 @@ SELECT p.course_id, p.position, p.chapter_id, CAST(coalesce(v.users_viewed, 0) A
             AS BIGINT) AS users_reached
 FROM positions p LEFT JOIN viewed v ON p.chapter_id = v.chapter_id
 """
+
+WEEKLY_COURSE_VIEWERS_SQL = """
+WITH v AS (
+    SELECT DISTINCT user_id, chapter_id, viewed_at FROM chapter_views WHERE viewed_at IS NOT NULL
+)
+SELECT c.course_id, CAST(date_trunc('week', CAST(v.viewed_at AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS week,
+       CAST(count(*) AS BIGINT) AS views, CAST(count(DISTINCT v.user_id) AS BIGINT) AS viewers
+FROM v JOIN course_chapters c ON v.chapter_id = c.chapter_id
+GROUP BY 1, 2
+"""

@@ -11,6 +11,7 @@ from coursepulse.plans.engagement import (
     score_courses,
     score_courses_monthly,
     watched_share_matrix,
+    weekly_viewers,
 )
 
 VIEWS = "user_id BIGINT, chapter_id INT, viewed_at TIMESTAMP"
@@ -95,3 +96,13 @@ def test_funnel_counts_reach_from_the_furthest_chapter(spark):
     )
     rows = sorted(tuple(r) for r in completion_funnel(views, chapters).collect())
     assert rows == [(1, 1, 10, 2, 2), (1, 2, 20, 1, 2), (1, 3, 30, 1, 1), (2, 1, 40, 0, 0)]
+
+
+def test_weekly_viewers_split_at_monday_and_count_repeats_once(spark):
+    chapters = spark.createDataFrame([(1, 10), (2, 10), (3, 20)], CHAPTERS)
+    sunday, monday = datetime.datetime(2026, 3, 8, 23, 59, 59), datetime.datetime(2026, 3, 9, 0, 0)
+    views = spark.createDataFrame(
+        [(1, 1, sunday), (1, 1, sunday), (1, 2, monday), (2, 1, monday), (2, 3, None), (3, 99, monday)], VIEWS
+    )
+    rows = sorted(tuple(r) for r in weekly_viewers(views, chapters).collect())
+    assert rows == [(10, datetime.date(2026, 3, 2), 1, 1), (10, datetime.date(2026, 3, 9), 2, 2)]
