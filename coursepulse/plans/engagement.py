@@ -21,6 +21,8 @@ from coursepulse.operators.ranking import with_global_position
 from coursepulse.sources.tables import read_table
 
 DEFAULT_MATRIX_COURSES: tuple[int, ...] = (1, 2, 3, 4, 5)
+# Shares of a course's chapters reported by the cohort drop-off: a quarter, half, three quarters, all.
+COHORT_MILESTONES: tuple[tuple[str, float], ...] = (("quarter", 0.25), ("half", 0.5), ("three_quarters", 0.75), ("all", 1.0))
 # Relative standard deviation asked of the distinct-viewer sketch (HyperLogLog++).
 VIEWER_SKETCH_RSD = 0.01
 
@@ -153,6 +155,33 @@ def weekly_viewers(views: DataFrame, chapters: DataFrame) -> DataFrame:
     )
 
 
+def cohort_drop_off(views: DataFrame, chapters: DataFrame,
+                    milestones: tuple[tuple[str, float], ...] = COHORT_MILESTONES) -> DataFrame:
+    """Per course and cohort month (UTC month of a user's first dated view of the course): users,
+    and users whose distinct chapters viewed reach each milestone share of the course.
+
+    Only dated views count. Each (user, chapter) keeps its first view time in a partial aggregate
+    before the shuffle; the catalog is a size-checked broadcast; every later step is a partial
+    aggregate keyed by (user, course) and then by (course, cohort).
+    """
+    firsts = (
+        views.where(F.col("viewed_at").isNotNull())
+        .groupBy("user_id", "chapter_id").agg(F.min("viewed_at").alias("first_view"))
+    )
+    located = join_lookup(firsts, chapters.select("chapter_id", "course_id"), "chapter_id")
+    per_user = located.groupBy("user_id", "course_id").agg(
+        F.count(F.lit(1)).alias("chapters_viewed"), F.min("first_view").alias("first_view")
+    )
+    shares = join_lookup(per_user, course_sizes(chapters), "course_id").select(
+        "course_id", utc_month_start(F.col("first_view")).alias("cohort"),
+        (F.col("chapters_viewed") / F.col("chapters_total")).alias("share"),
+    )
+    return shares.groupBy("course_id", "cohort").agg(
+        F.count(F.lit(1)).alias("users"),
+        *[F.count_if(F.col("share") >= F.lit(bound)).alias(f"reached_{name}") for name, bound in milestones],
+    )
+
+
 def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 
@@ -204,6 +233,13 @@ def weekly_course_viewers(spark: SparkSession, root: str) -> DataFrame:
     return weekly_viewers(views, chapters)
 
 
+def course_drop_off_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Per course and month of first view: users, and users reaching a quarter, half, three
+    quarters and all of the course."""
+    views, chapters = _tables(spark, root, "chapter_views", "course_chapters")
+    return cohort_drop_off(views, chapters)
+
+
 _SHARE_SQL = """
 WITH pairs AS (SELECT DISTINCT user_id, chapter_id FROM chapter_views),
 sizes AS (SELECT course_id, count(*) AS chapters_total FROM course_chapters GROUP BY course_id),
@@ -295,3 +331,27 @@ SELECT c.course_id, CAST(date_trunc('week', CAST(v.viewed_at AT TIME ZONE 'UTC'
 FROM v JOIN course_chapters c ON v.chapter_id = c.chapter_id
 GROUP BY 1, 2
 """
+
+COURSE_DROP_OFF_BY_COHORT_SQL = """
+WITH firsts AS (
+    SELECT user_id, chapter_id, min(viewed_at) AS first_view
+    FROM chapter_views WHERE viewed_at IS NOT NULL GROUP BY 1, 2
+),
+sizes AS (SELECT course_id, count(*) AS chapters_total FROM course_chapters GROUP BY course_id),
+per_user AS (
+    SELECT f.user_id, c.course_id, count(*) AS chapters_viewed, min(f.first_view) AS first_view
+    FROM firsts f JOIN course_chapters c ON f.chapter_id = c.chapter_id
+    GROUP BY 1, 2
+),
+shares AS (
+    SELECT p.course_id, CAST(date_trunc('month', p.first_view AT TIME ZONE 'UTC') AS DATE) AS cohort,
+           p.chapters_viewed / s.chapters_total AS share
+    FROM per_user p JOIN sizes s ON p.course_id = s.course_id
+)
+SELECT course_id, cohort, CAST(count(*) AS BIGINT) AS users,
+       CAST(count(*) FILTER (WHERE share >= 0.25) AS BIGINT) AS reached_quarter,
+       CAST(count(*) FILTER (WHERE share >= 0.5) AS BIGINT) AS reached_half,
+       CAST(count(*) FILTER (WHERE share >= 0.75) AS BIGINT) AS reached_three_quarters,
+       CAST(count(*) FILTER (WHERE share >= 1.0) AS BIGINT) AS reached_all
+FROM shares GROUP BY 1, 2
+"""

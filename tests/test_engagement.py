@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 
 from coursepulse.plans.engagement import (
+    cohort_drop_off,
     completion_funnel,
     course_progress,
     estimate_course_viewers,
@@ -106,3 +107,17 @@ def test_weekly_viewers_split_at_monday_and_count_repeats_once(spark):
     )
     rows = sorted(tuple(r) for r in weekly_viewers(views, chapters).collect())
     assert rows == [(10, datetime.date(2026, 3, 2), 1, 1), (10, datetime.date(2026, 3, 9), 2, 2)]
+
+
+def test_cohorts_take_the_first_dated_view_of_the_course(spark):
+    # course 1 has four chapters
+    chapters = spark.createDataFrame([(c, 1) for c in (1, 2, 3, 4)], CHAPTERS)
+    jan, feb = datetime.datetime(2026, 1, 20), datetime.datetime(2026, 2, 3)
+    views = spark.createDataFrame(
+        # user 1 starts in January and finishes in February; user 2 starts in February, sees half;
+        # user 3 has only an undated view and belongs to no cohort
+        [(1, 1, jan), (1, 2, feb), (1, 3, feb), (1, 4, feb), (1, 1, feb), (2, 1, feb), (2, 2, feb), (3, 1, None)],
+        VIEWS,
+    )
+    rows = sorted(tuple(r) for r in cohort_drop_off(views, chapters).collect())
+    assert rows == [(1, datetime.date(2026, 1, 1), 1, 1, 1, 1, 1), (1, datetime.date(2026, 2, 1), 1, 1, 1, 0, 0)]
