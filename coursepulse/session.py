@@ -10,17 +10,19 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "coursepulse",
+def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = 8, app_name: str = "coursepulse",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or get) a session with the settings every job here assumes.
 
     UTC session time, adaptive execution with skew-join splitting and partition coalescing, Arrow
-    transfer for the few pandas steps, and no web UI.
+    transfer for the few pandas steps, and no web UI. ``master=None`` and
+    ``shuffle_partitions=None`` leave those to the launcher (``spark-submit`` on a cluster).
     """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
