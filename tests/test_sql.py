@@ -62,3 +62,25 @@ def test_sql_text_over_a_stream(spark):
     batch = flatten_window(level_window_counts(read_table(spark, src, "log_feed")))
     cols = [*keys, "line_count"]
     assert normalise(streamed.select(cols).collect()) == normalise(batch.select(cols).collect())
+
+
+def test_vectorised_python_rule_called_by_name_and_batch_filter(spark):
+    import pandas as pd
+
+    from coursepulse.functions.python import filter_batches, register_vectorised
+
+    def grade_letter(grade: pd.Series) -> pd.Series:
+        return grade.str.strip().str.upper().str[:1]
+
+    register_vectorised(spark, "grade_letter", grade_letter, "string")
+    exams = read_table(spark, data_dir("odd"), "exam_results")
+    native = F.upper(F.substring(F.trim(F.col("grade")), 1, 1))
+    both = exams.select(native.alias("a"), F.call_function("grade_letter", F.col("grade")).alias("b"))
+    # an empty trimmed grade gives "" on both sides; a null grade gives null on both
+    assert both.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
+    via_sql = run_sql(spark, "SELECT count(*) AS n FROM {exams} WHERE grade_letter(grade) = 'A'", {"exams": exams})
+    assert via_sql.first().n == exams.where(native == "A").count()
+
+    kept = filter_batches(exams, lambda b: (b["score"] >= 50) & b["subject"].str.startswith("M"))
+    expected = exams.where((F.col("score") >= 50) & F.col("subject").startswith("M"))
+    assert normalise(kept.collect()) == normalise(expected.collect())
