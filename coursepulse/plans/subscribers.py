@@ -1,4 +1,4 @@
-"""Subscriber reports: cancellations by tenure and billing period.
+"""Subscriber reports: cancellations by tenure and billing period, and month-over-month view changes.
 
 The monthly subscriber table carries exact repeats of some rows; they are removed before counting
 (a partial de-duplication per task, then one shuffle). The report has one row per (tenure,
@@ -28,11 +28,42 @@ def cancellations_by_tenure(subscribers: DataFrame) -> DataFrame:
     return counts.withColumn("cancel_rate", F.try_divide(F.col("cancelled"), F.col("known_status")))
 
 
+def monthly_views(subscribers: DataFrame) -> DataFrame:
+    """One row per customer and calendar month: ``last_month_views`` of the month's latest
+    observation (the largest non-null value when that date has several rows)."""
+    month = F.trunc(F.col("observation_date"), "month")
+    latest = F.max_by(F.col("last_month_views"), F.struct("observation_date", "last_month_views"))
+    return subscribers.groupBy("customer_id", month.alias("month")).agg(latest.alias("last_month_views"))
+
+
+def view_changes(subscribers: DataFrame) -> DataFrame:
+    """Each customer-month's views next to the previous calendar month's and the change.
+
+    The previous month is found with an equi-join on (customer, month) rather than a window over
+    each customer's history, so even a customer holding a large share of the rows is spread over
+    many join keys; both sides are already one row per key.
+    """
+    current = monthly_views(subscribers)
+    previous = current.select(
+        "customer_id", F.add_months(F.col("month"), 1).alias("month"), F.col("last_month_views").alias("previous_views")
+    )
+    joined = current.join(previous, ["customer_id", "month"], "left")
+    return joined.select(
+        "customer_id", "month", "last_month_views", "previous_views",
+        (F.col("last_month_views") - F.col("previous_views")).alias("change"),
+    )
+
+
 def cancellation_by_tenure(spark: SparkSession, root: str) -> DataFrame:
     """Cancellation counts and rate by months subscribed and rebill period, repeats removed."""
     return cancellations_by_tenure(read_table(spark, root, "subscriber_months"))
 
 
+def subscriber_view_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer and month: views, the previous month's views and the change."""
+    return view_changes(read_table(spark, root, "subscriber_months"))
+
+
 CANCELLATION_BY_TENURE_SQL = """
 WITH u AS (SELECT DISTINCT * FROM subscriber_months)
 SELECT firstSub AS months_subscribed, rebill_period_in_months AS rebill_period,
@@ -43,3 +74,16 @@ SELECT firstSub AS months_subscribed, rebill_period_in_months AS rebill_period,
             THEN count(*) FILTER (WHERE is_cancelled) / count(is_cancelled) END AS cancel_rate
 FROM u GROUP BY 1, 2
 """
+
+SUBSCRIBER_VIEW_CHANGES_SQL = """
+WITH ranked AS (
+    SELECT customer_id, CAST(date_trunc('month', observation_date) AS DATE) AS month, last_month_views,
+           row_number() OVER (PARTITION BY customer_id, date_trunc('month', observation_date)
+                              ORDER BY observation_date DESC, last_month_views DESC NULLS LAST) AS r
+    FROM subscriber_months
+),
+m AS (SELECT customer_id, month, last_month_views FROM ranked WHERE r = 1)
+SELECT c.customer_id, c.month, c.last_month_views, p.last_month_views AS previous_views,
+       c.last_month_views - p.last_month_views AS change
+FROM m c LEFT JOIN m p ON p.customer_id = c.customer_id AND p.month + INTERVAL 1 MONTH = c.month
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from coursepulse.plans.subscribers import cancellations_by_tenure
+from coursepulse.plans.subscribers import cancellations_by_tenure, view_changes
 from coursepulse.sources.tables import TABLE_SCHEMAS
 
 
@@ -20,3 +20,24 @@ def test_repeats_count_once_and_unknown_status_is_left_out_of_the_rate(spark):
     df = spark.createDataFrame(rows, TABLE_SCHEMAS["subscriber_months"])
     got = sorted(tuple(r) for r in cancellations_by_tenure(df).collect())
     assert got == [(0, 12, 1, 0, 0, None), (3, 1, 3, 2, 1, 0.5)]
+
+
+def test_view_changes_take_the_latest_observation_and_the_calendar_month_before(spark):
+    def obs(day: datetime.date, views):
+        return (9, day, "Paypal", "US", 1, 3, 30, 100, views, None, False)
+
+    rows = [
+        obs(datetime.date(2025, 12, 2), 10),
+        obs(datetime.date(2026, 1, 2), 4), obs(datetime.date(2026, 1, 20), 7),  # the later one counts
+        obs(datetime.date(2026, 3, 2), None), obs(datetime.date(2026, 3, 2), 5),  # same date: 5, not null
+        obs(datetime.date(2026, 4, 2), 8),
+    ]
+    df = spark.createDataFrame(rows, TABLE_SCHEMAS["subscriber_months"])
+    got = sorted(tuple(r) for r in view_changes(df).collect())
+    d = datetime.date
+    assert got == [
+        (9, d(2025, 12, 1), 10, None, None),
+        (9, d(2026, 1, 1), 7, 10, -3),
+        (9, d(2026, 3, 1), 5, None, None),  # February has no observation
+        (9, d(2026, 4, 1), 8, 5, 3),
+    ]
