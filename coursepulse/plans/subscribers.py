@@ -7,7 +7,7 @@ rebill period), so its aggregate is partial before the shuffle as well.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursepulse.sources.tables import read_table
@@ -54,6 +54,21 @@ def view_changes(subscribers: DataFrame) -> DataFrame:
     )
 
 
+def months_since_increase(subscribers: DataFrame) -> DataFrame:
+    """Per customer and month: months since ``last_month_views`` last rose from one calendar month
+    to the next (0 in a month with a rise; null before the first rise).
+
+    The running maximum is a window over each customer's monthly rows: after the reduction to one
+    row per customer and month, a history holds one row per month observed, however many raw
+    rows the customer has.
+    """
+    changes = view_changes(subscribers)
+    so_far = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_rise = F.max(F.when(F.col("change") > 0, F.col("month"))).over(so_far)
+    months = F.months_between(F.col("month"), last_rise).cast("int")
+    return changes.select("customer_id", "month", "last_month_views", "change", months.alias("months_since_increase"))
+
+
 def cancellation_by_tenure(spark: SparkSession, root: str) -> DataFrame:
     """Cancellation counts and rate by months subscribed and rebill period, repeats removed."""
     return cancellations_by_tenure(read_table(spark, root, "subscriber_months"))
@@ -64,6 +79,11 @@ def subscriber_view_changes(spark: SparkSession, root: str) -> DataFrame:
     return view_changes(read_table(spark, root, "subscriber_months"))
 
 
+def subscriber_months_since_increase(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer and month: months since the customer's monthly views last rose."""
+    return months_since_increase(read_table(spark, root, "subscriber_months"))
+
+
 CANCELLATION_BY_TENURE_SQL = """
 WITH u AS (SELECT DISTINCT * FROM subscriber_months)
 SELECT firstSub AS months_subscribed, rebill_period_in_months AS rebill_period,
@@ -87,3 +107,15 @@ SELECT c.customer_id, c.month, c.last_month_views, p.last_month_views AS previou
        c.last_month_views - p.last_month_views AS change
 FROM m c LEFT JOIN m p ON p.customer_id = c.customer_id AND p.month + INTERVAL 1 MONTH = c.month
 """
+
+SUBSCRIBER_MONTHS_SINCE_INCREASE_SQL = f"""
+WITH changes AS ({SUBSCRIBER_VIEW_CHANGES_SQL}),
+marked AS (
+    SELECT *, max(CASE WHEN change > 0 THEN month END)
+                  OVER (PARTITION BY customer_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rise
+    FROM changes
+)
+SELECT customer_id, month, last_month_views, change,
+       CAST(datediff('month', rise, month) AS INTEGER) AS months_since_increase
+FROM marked
+"""

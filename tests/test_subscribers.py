@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from coursepulse.plans.subscribers import cancellations_by_tenure, view_changes
+from coursepulse.plans.subscribers import cancellations_by_tenure, months_since_increase, view_changes
 from coursepulse.sources.tables import TABLE_SCHEMAS
 
 
@@ -41,3 +41,11 @@ def test_view_changes_take_the_latest_observation_and_the_calendar_month_before(
         (9, d(2026, 3, 1), 5, None, None),  # February has no observation
         (9, d(2026, 4, 1), 8, 5, 3),
     ]
+
+    later = rows + [obs(datetime.date(2026, 5, 2), 6), obs(datetime.date(2026, 7, 2), 9)]
+    since = sorted((r.month, r.months_since_increase) for r in months_since_increase(
+        spark.createDataFrame(later, TABLE_SCHEMAS["subscriber_months"])).collect())
+    # the only rise from one calendar month to the next is March -> April (June is missing, so
+    # July has no change)
+    assert since == [(d(2025, 12, 1), None), (d(2026, 1, 1), None), (d(2026, 3, 1), None),
+                     (d(2026, 4, 1), 0), (d(2026, 5, 1), 1), (d(2026, 7, 1), 3)]
