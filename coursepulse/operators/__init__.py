@@ -1 +1,2 @@
-"""Reusable DataFrame operators: size-checked joins, distributed ranking and statistics."""
+"""Reusable DataFrame operators: size-checked joins, distributed ranking, statistics, and the
+arrival order of file-backed feeds with running maxima along it."""
