@@ -8,7 +8,7 @@ task before the shuffle by level.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursepulse.functions.rules import MONTH_NAMES
@@ -18,6 +18,10 @@ from coursepulse.operators.ranking import with_global_position
 from coursepulse.sources.tables import read_table
 
 VALID_LEVELS: tuple[str, ...] = ("DEBUG", "INFO", "WARN", "ERROR", "FATAL")
+# Levels counted as errors by the burst report.
+ERROR_LEVELS: tuple[str, ...] = ("ERROR", "FATAL")
+# Hours in the trailing baseline of the burst report.
+BASELINE_HOURS = 24
 # A line that starts or ends with a space or a tab.
 PADDED = r"^[ \t]|[ \t]$"
 
@@ -107,6 +111,28 @@ def parse_quality(lines: DataFrame) -> DataFrame:
     return counts.withColumn("valid_share", F.col("valid") / F.col("lines"))
 
 
+def error_bursts(lines: DataFrame, levels: tuple[str, ...] = ERROR_LEVELS, baseline_hours: int = BASELINE_HOURS) -> DataFrame:
+    """Per hour of event time, from the first to the last hour of any valid line: error lines,
+    the mean per hour over the (up to) ``baseline_hours`` hours before, and their ratio.
+
+    Lines are parsed by the loader's rules; only valid lines count. The hour grid is dense (hours
+    without errors count as 0 in the baseline) and holds one row per hour of the feed's time
+    span, whatever its volume, so the trailing window over it is small. The ratio is null for the
+    first hour and wherever the baseline is 0.
+    """
+    valid = parse_events(lines).where(F.col("valid"))
+    hour = F.date_trunc("hour", F.col("event_time"))
+    counts = valid.groupBy(hour.alias("hour")).agg(F.count_if(F.col("level").isin(*levels)).alias("errors"))
+    grid = counts.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).select(
+        F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("hour")
+    )
+    dense = grid.join(counts, "hour", "left").fillna(0, ["errors"])
+    before = Window.orderBy("hour").rowsBetween(-baseline_hours, -1)
+    # the grid has one row per hour of the time span (a year is 8,760 rows)
+    with_baseline = dense.select("hour", "errors", F.avg("errors").over(before).alias("baseline"))
+    return with_baseline.withColumn("ratio", F.try_divide(F.col("errors"), F.nullif(F.col("baseline"), F.lit(0.0))))
+
+
 def _feed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "log_feed")
 
@@ -136,6 +162,11 @@ def log_parse_quality(spark: SparkSession, root: str) -> DataFrame:
     return parse_quality(_feed(spark, root))
 
 
+def log_error_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour of event time: error lines, the mean of the 24 hours before, and their ratio."""
+    return error_bursts(_feed(spark, root))
+
+
 LOG_LEVEL_COUNTS_SQL = """
 SELECT split_part(line, ',', 1) AS level, CAST(count(*) AS BIGINT) AS line_count FROM log_feed GROUP BY 1
 """
@@ -192,3 +223,22 @@ SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS arrival_date,
        count(*) FILTER (WHERE valid) / count(*) AS valid_share
 FROM v GROUP BY 1
 """
+
+LOG_ERROR_BURSTS_SQL = r"""
+WITH p AS (SELECT string_split(line, ',') AS parts FROM log_feed),
+f AS (SELECT upper(trim(parts[1])) AS level, trim(parts[2]) AS dt FROM p),
+v AS (
+    SELECT level, CAST(try_strptime(dt, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS event_time FROM f
+    WHERE level IN ('DEBUG', 'INFO', 'WARN', 'ERROR', 'FATAL')
+      AND regexp_full_match(dt, '[0-9]{1,4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
+      AND try_strptime(dt, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+),
+c AS (
+    SELECT date_trunc('hour', event_time) AS hour, count(*) FILTER (WHERE level IN ('ERROR', 'FATAL')) AS errors
+    FROM v GROUP BY 1
+),
+g AS (SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM c),
+d AS (SELECT g.hour, CAST(coalesce(c.errors, 0) AS BIGINT) AS errors FROM g LEFT JOIN c ON g.hour = c.hour),
+b AS (SELECT hour, errors, avg(errors) OVER (ORDER BY hour ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING) AS baseline FROM d)
+SELECT hour, errors, baseline, errors / nullif(baseline, 0) AS ratio FROM b
+"""

@@ -95,3 +95,16 @@ def test_utf8_decoding(spark):
     df = spark.createDataFrame([(p,) for p in payloads], "payload BINARY")
     got = [r.t for r in df.select(utf8_text(F.col("payload")).alias("t")).collect()]
     assert got == [p.decode("utf-8", "replace") if p is not None else None for p in payloads]
+
+
+def test_error_bursts_fill_quiet_hours_and_compare_with_the_hours_before(spark):
+    from coursepulse.plans.logs import error_bursts
+
+    t = datetime.datetime(2026, 1, 1)
+    lines = ["ERROR,2026-01-01 00:10:00", "fatal,2026-1-1 0:59:59", "INFO,2026-01-01 02:00:00",
+             "ERROR,2026-01-01 02:30:00", "ERROR,not a date", "\tat stack.frame(1)"]
+    df = spark.createDataFrame([(t, line) for line in lines], "received_at TIMESTAMP, line STRING")
+    rows = [tuple(r) for r in error_bursts(df).orderBy("hour").collect()]
+    hour = datetime.timedelta(hours=1)
+    # hour 1 has no lines at all and still counts as 0 in the baseline of hour 2
+    assert rows == [(t, 2, None, None), (t + hour, 0, 2.0, 0.0), (t + 2 * hour, 1, 1.0, 1.0)]
