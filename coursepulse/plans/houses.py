@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coursepulse.operators.stats import correlation_pairs, describe_columns
 from coursepulse.sources.tables import read_table
@@ -42,6 +43,35 @@ def screen_features(houses: DataFrame, target: str = SCREEN_TARGET,
     return correlation_pairs(houses, pairs, tags)
 
 
+# Rank accuracy of the quartile sketches: a returned value is within 1/QUARTILE_ACCURACY of the
+# asked rank in its group (groups smaller than this are answered exactly).
+QUARTILE_ACCURACY = 10_000
+
+
+def zipcode_prices(houses: DataFrame, accuracy: int = QUARTILE_ACCURACY) -> DataFrame:
+    """Per zipcode: sales, quartiles of price, and quartiles of price per square foot of living
+    area (sales with a living area of 0 are left out of the latter).
+
+    Quartiles come from mergeable quantile sketches: each task sketches its own rows per zipcode
+    and only sketches cross the shuffle, so memory per zipcode stays bounded even when one
+    zipcode holds a large share of all sales. An exact median would keep every distinct price of
+    a zipcode in one task.
+    """
+    per_sqft = F.when(F.col("sqft_living") > 0, F.col("price") / F.col("sqft_living"))
+    quartiles = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    stats = houses.groupBy("zipcode").agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.percentile_approx("price", quartiles, accuracy).alias("p"),
+        F.percentile_approx(per_sqft, quartiles, accuracy).alias("s"),
+    )
+    names = ("q1", "median", "q3")
+    return stats.select(
+        "zipcode", "sales",
+        *[F.col("p")[i].alias(f"price_{n}") for i, n in enumerate(names)],
+        *[F.col("s")[i].alias(f"price_per_sqft_{n}") for i, n in enumerate(names)],
+    )
+
+
 def house_stats_describe(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, standard deviation, minimum and maximum of every numeric house-sale column."""
     return describe_columns(read_table(spark, root, "house_sales"), NUMERIC_COLUMNS)
@@ -58,6 +88,11 @@ def feature_screening(spark: SparkSession, root: str) -> DataFrame:
     return screen_features(read_table(spark, root, "house_sales"))
 
 
+def house_price_by_zipcode(spark: SparkSession, root: str) -> DataFrame:
+    """Per zipcode: sales and approximate quartiles of price and of price per square foot."""
+    return zipcode_prices(read_table(spark, root, "house_sales"))
+
+
 def _corr_sql(a: str, b: str) -> str:
     return (f"CASE WHEN regr_sxx({b}, {a}) > 0 AND regr_syy({b}, {a}) > 0 "
             f"THEN regr_sxy({b}, {a}) / sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a})) END")
