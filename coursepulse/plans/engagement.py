@@ -182,6 +182,30 @@ def cohort_drop_off(views: DataFrame, chapters: DataFrame,
     )
 
 
+def rewatch_rates(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """Per course: viewers (dated views), viewers who came back to a chapter on a later UTC day,
+    their share, and the number of such return days.
+
+    A return day is a UTC day on which a user viewed a chapter they had viewed on an earlier day;
+    several views of a chapter on one day count once. Views are reduced to distinct (user,
+    chapter, day) rows map-side first, then to one row per (user, chapter), then per (user,
+    course), each a partial aggregate, so a hot chapter or account never reaches one task whole.
+    """
+    days = (
+        views.where(F.col("viewed_at").isNotNull())
+        .select("user_id", "chapter_id", utc_date(F.col("viewed_at")).alias("day"))
+        .distinct()
+    )
+    per_chapter = days.groupBy("user_id", "chapter_id").agg((F.count(F.lit(1)) - 1).alias("return_days"))
+    located = join_lookup(per_chapter, chapters.select("chapter_id", "course_id"), "chapter_id")
+    per_user = located.groupBy("user_id", "course_id").agg(F.sum("return_days").alias("return_days"))
+    return per_user.groupBy("course_id").agg(
+        F.count(F.lit(1)).alias("viewers"),
+        F.count_if(F.col("return_days") > 0).alias("rewatchers"),
+        F.sum("return_days").alias("return_days"),
+    ).withColumn("rewatch_share", F.col("rewatchers") / F.col("viewers"))
+
+
 def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 
@@ -240,6 +264,12 @@ def course_drop_off_by_cohort(spark: SparkSession, root: str) -> DataFrame:
     return cohort_drop_off(views, chapters)
 
 
+def course_rewatch_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per course: viewers, viewers returning to a chapter on a later day, their share and return days."""
+    views, chapters = _tables(spark, root, "chapter_views", "course_chapters")
+    return rewatch_rates(views, chapters)
+
+
 _SHARE_SQL = """
 WITH pairs AS (SELECT DISTINCT user_id, chapter_id FROM chapter_views),
 sizes AS (SELECT course_id, count(*) AS chapters_total FROM course_chapters GROUP BY course_id),
@@ -355,3 +385,20 @@ SELECT course_id, cohort, CAST(count(*) AS BIGINT) AS users,
        CAST(count(*) FILTER (WHERE share >= 1.0) AS BIGINT) AS reached_all
 FROM shares GROUP BY 1, 2
 """
+
+COURSE_REWATCH_RATES_SQL = """
+WITH d AS (
+    SELECT DISTINCT user_id, chapter_id, CAST(viewed_at AT TIME ZONE 'UTC' AS DATE) AS day
+    FROM chapter_views WHERE viewed_at IS NOT NULL
+),
+pc AS (SELECT user_id, chapter_id, count(*) - 1 AS return_days FROM d GROUP BY 1, 2),
+pu AS (
+    SELECT p.user_id, c.course_id, sum(p.return_days) AS return_days
+    FROM pc p JOIN course_chapters c ON p.chapter_id = c.chapter_id GROUP BY 1, 2
+)
+SELECT course_id, CAST(count(*) AS BIGINT) AS viewers,
+       CAST(count(*) FILTER (WHERE return_days > 0) AS BIGINT) AS rewatchers,
+       CAST(sum(return_days) AS BIGINT) AS return_days,
+       count(*) FILTER (WHERE return_days > 0) / count(*) AS rewatch_share
+FROM pu GROUP BY course_id
+"""

@@ -9,6 +9,7 @@ from coursepulse.plans.engagement import (
     completion_funnel,
     course_progress,
     estimate_course_viewers,
+    rewatch_rates,
     score_courses,
     score_courses_monthly,
     watched_share_matrix,
@@ -121,3 +122,17 @@ def test_cohorts_take_the_first_dated_view_of_the_course(spark):
     )
     rows = sorted(tuple(r) for r in cohort_drop_off(views, chapters).collect())
     assert rows == [(1, datetime.date(2026, 1, 1), 1, 1, 1, 1, 1), (1, datetime.date(2026, 2, 1), 1, 1, 1, 0, 0)]
+
+
+def test_rewatch_counts_later_days_only(spark):
+    chapters = spark.createDataFrame([(1, 1), (2, 1)], CHAPTERS)
+    day1, day1_late, day3 = datetime.datetime(2026, 4, 1, 8), datetime.datetime(2026, 4, 1, 23), datetime.datetime(2026, 4, 3)
+    views = spark.createDataFrame(
+        # user 1 views chapter 1 twice on one day (no return), then chapter 2 on days 1 and 3 (one return);
+        # user 2 views chapter 1 on three different occasions over two days; user 3 has only an undated view
+        [(1, 1, day1), (1, 1, day1_late), (1, 2, day1), (1, 2, day3), (2, 1, day1), (2, 1, day3), (2, 1, day3),
+         (3, 1, None)],
+        VIEWS,
+    )
+    rows = [tuple(r) for r in rewatch_rates(views, chapters).collect()]
+    assert rows == [(1, 2, 2, 2, 1.0)]
