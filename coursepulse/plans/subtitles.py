@@ -59,6 +59,31 @@ def rank_keywords_per_file(lines: DataFrame, k: int = 10, stop_words: Sequence[s
     return ranked.select("source_file", "rank", "word", "count")
 
 
+def keyword_cooccurrence(lines: DataFrame, keywords: int = 100, partners: int = 10,
+                         stop_words: Sequence[str] | DataFrame = STOP_WORDS) -> DataFrame:
+    """For each of the top ``keywords`` words, the ``partners`` cleaned words found on the most
+    caption lines together with it (a line counts once however often either word repeats); ties
+    by word ascending. Columns: keyword, keyword_rank, rank, word, lines.
+
+    No all-pairs product is formed: each line pairs only its occurrences of the top keywords (a
+    broadcast of at most ``keywords`` rows) with its own distinct words, so the pairs grow with at
+    most ``keywords`` times the word count. Pair counts are partial before the shuffle, and the
+    per-keyword top list keeps ``partners`` rows per task before it.
+    """
+    top = rank_keywords(lines, keywords, stop_words).select(
+        F.col("word").alias("keyword"), F.col("rank").alias("keyword_rank")
+    )
+    line_words = cleaned_words(lines, ("source_file", "line_no"), stop_words).distinct()
+    # at most `keywords` rows
+    hits = line_words.join(F.broadcast(top), F.col("word") == F.col("keyword")).select(
+        "source_file", "line_no", "keyword", "keyword_rank"
+    )
+    pairs = hits.join(line_words, ["source_file", "line_no"]).where(F.col("word") != F.col("keyword"))
+    counts = pairs.groupBy("keyword", "keyword_rank", "word").agg(F.count(F.lit(1)).alias("lines"))
+    ranked = top_k_per_group(counts, ["keyword"], partners, [F.desc("lines"), F.asc("word")], "rank")
+    return ranked.select("keyword", "keyword_rank", "rank", "word", "lines")
+
+
 def keyword_ranking(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The most frequent meaningful words across all subtitle text."""
     return rank_keywords(read_table(spark, root, "subtitle_lines"), k)
@@ -69,6 +94,11 @@ def keyword_ranking_per_file(spark: SparkSession, root: str, k: int = 10) -> Dat
     return rank_keywords_per_file(read_table(spark, root, "subtitle_lines"), k)
 
 
+def keyword_cooccurrence_top(spark: SparkSession, root: str) -> DataFrame:
+    """Ten words most often on the same caption line as each of the 100 top keywords."""
+    return keyword_cooccurrence(read_table(spark, root, "subtitle_lines"))
+
+
 _WORDS_SQL = """
 WITH words AS (
     SELECT source_file, unnest(regexp_split_to_array(
@@ -98,3 +128,33 @@ ranked AS (
 )
 SELECT * FROM ranked WHERE rank <= 10
 """
+
+KEYWORD_COOCCURRENCE_TOP_SQL = """
+WITH words AS (
+    SELECT source_file, line_no, unnest(regexp_split_to_array(
+               lower(regexp_replace(line, '[^a-zA-Z\\s]', '', 'g')), '\\s+')) AS word
+    FROM subtitle_lines
+),
+kept AS (
+    SELECT * FROM words WHERE word <> '' AND word NOT IN (
+        'the', 'of', 'and', 'to', 'in', 'a', 'is', 'that', 'it', 'we', 'you', 'this', 'for', 'on',
+        'with', 'as', 'be', 'are', 'not')
+),
+top AS (
+    SELECT word, CAST(row_number() OVER (ORDER BY count(*) DESC, word) AS INTEGER) AS r
+    FROM kept GROUP BY word ORDER BY count(*) DESC, word LIMIT 100
+),
+lw AS (SELECT DISTINCT source_file, line_no, word FROM kept),
+pairs AS (
+    SELECT t.word AS keyword, t.r AS keyword_rank, o.word, count(*) AS n
+    FROM lw k JOIN top t ON k.word = t.word
+    JOIN lw o ON o.source_file = k.source_file AND o.line_no = k.line_no AND o.word <> k.word
+    GROUP BY 1, 2, 3
+),
+ranked AS (
+    SELECT keyword, keyword_rank, CAST(row_number() OVER (PARTITION BY keyword ORDER BY n DESC, word) AS INTEGER) AS rank,
+           word, CAST(n AS BIGINT) AS lines
+    FROM pairs
+)
+SELECT * FROM ranked WHERE rank <= 10
+"""

@@ -108,3 +108,14 @@ def test_error_bursts_fill_quiet_hours_and_compare_with_the_hours_before(spark):
     hour = datetime.timedelta(hours=1)
     # hour 1 has no lines at all and still counts as 0 in the baseline of hour 2
     assert rows == [(t, 2, None, None), (t + hour, 0, 2.0, 0.0), (t + 2 * hour, 1, 1.0, 1.0)]
+
+
+def test_cooccurrence_counts_lines_not_repeats(spark):
+    from coursepulse.plans.subtitles import keyword_cooccurrence
+
+    lines = ["owl owl owl moon", "owl moon star", "owl star", "moon tide", "Tide tide"]
+    df = spark.createDataFrame([("a.srt", i, t) for i, t in enumerate(lines, 1)], "source_file STRING, line_no INT, line STRING")
+    got = [tuple(r) for r in keyword_cooccurrence(df, keywords=2, partners=2).orderBy("keyword_rank", "rank").collect()]
+    # owl (5 occurrences) leads; moon and tide (3 each) tie and moon wins by word. owl shares two
+    # lines with moon and two with star; moon shares two with owl and one each with star and tide
+    assert got == [("owl", 1, 1, "moon", 2), ("owl", 1, 2, "star", 2), ("moon", 2, 1, "owl", 2), ("moon", 2, 2, "star", 1)]
