@@ -1,4 +1,5 @@
-"""Jobs over raw records of the view topic: whole-topic totals and decoded view events.
+"""Jobs over raw records of the view topic: whole-topic totals, decoded view events and the
+lateness of records within each partition.
 
 A record is identified by (topic, kafka_partition, record_offset); a redelivered copy is identical
 in every column, so collapsing copies is a group-by on that key. The key is unique per record,
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.decode import utf8_text
+from coursepulse.operators.arrival import with_prior_max
+from coursepulse.plans.lateness import LATENESS_THRESHOLDS
 from coursepulse.sources.tables import read_table
 
 RECORD_KEY = ("topic", "kafka_partition", "record_offset")
@@ -44,6 +47,35 @@ def topic_totals(records: DataFrame, seconds_per_record: int = SECONDS_PER_RECOR
     )
 
 
+def lateness_by_partition(records: DataFrame, thresholds=LATENESS_THRESHOLDS, block_rows: int | None = None) -> DataFrame:
+    """Per topic partition: distinct records, late records, the largest lateness in seconds and
+    records later than each threshold.
+
+    A record is late when a record at a lower offset of the same partition carries a later
+    record time; its lateness is the gap. A stream's watermark follows the latest record time
+    across partitions, so these counts are a lower bound on what a lateness limit of that size
+    drops. Redelivered copies count once. The running maximum runs per partition over blocks of
+    offsets, so a hot partition is split into many tasks.
+    """
+    unique = records.dropDuplicates(list(RECORD_KEY)).select(*RECORD_KEY, "record_ts")
+    extra = {} if block_rows is None else {"block_rows": block_rows}
+    clocked = with_prior_max(unique, "record_ts", "clock_before", group=("topic", "kafka_partition"),
+                             order="record_offset", across_groups=False, **extra)
+    lateness = F.unix_micros(F.col("clock_before")) - F.unix_micros(F.col("record_ts"))
+    late = clocked.select("topic", "kafka_partition", F.when(lateness > 0, lateness / F.lit(1_000_000)).alias("late"))
+    return late.groupBy("topic", "kafka_partition").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count("late").alias("late_records"),
+        F.max("late").alias("max_seconds_late"),
+        *[F.count_if(F.col("late") > F.lit(limit)).alias(f"later_than_{label}") for label, limit in thresholds],
+    )
+
+
+def view_record_lateness(spark: SparkSession, root: str) -> DataFrame:
+    """Per partition of the view topic: records, late records and how late, to size a watermark."""
+    return lateness_by_partition(read_table(spark, root, "view_records"))
+
+
 def view_record_totals(spark: SparkSession, root: str) -> DataFrame:
     """Whole-topic totals: records received, distinct records and seconds watched."""
     return topic_totals(read_table(spark, root, "view_records"))
@@ -59,3 +91,23 @@ SELECT CAST(sum(copies) AS BIGINT) AS records, CAST(count(*) AS BIGINT) AS disti
        CAST(5 * count(*) AS BIGINT) AS seconds_watched, CAST(sum(null_payload) AS BIGINT) AS null_payloads
 FROM per_record
 """
+
+VIEW_RECORD_LATENESS_SQL = """
+WITH u AS (SELECT DISTINCT topic, kafka_partition, record_offset, record_ts FROM view_records),
+c AS (
+    SELECT *, max(record_ts) OVER (PARTITION BY topic, kafka_partition ORDER BY record_offset
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
+    FROM u
+),
+l AS (
+    SELECT topic, kafka_partition,
+           CASE WHEN clock > record_ts THEN (epoch_us(clock) - epoch_us(record_ts)) / 1000000 END AS late
+    FROM c
+)
+SELECT topic, kafka_partition, CAST(count(*) AS BIGINT) AS records, CAST(count(late) AS BIGINT) AS late_records,
+       max(late) AS max_seconds_late,
+       CAST(count(*) FILTER (WHERE late > 600) AS BIGINT) AS later_than_10m,
+       CAST(count(*) FILTER (WHERE late > 3600) AS BIGINT) AS later_than_1h,
+       CAST(count(*) FILTER (WHERE late > 86400) AS BIGINT) AS later_than_1d
+FROM l GROUP BY 1, 2
+"""

@@ -1,4 +1,5 @@
-"""Lateness of the view feed against a brute-force pass over the files in arrival order."""
+"""Lateness of the view feed against a brute-force pass over the files in arrival order, and of
+the view topic per partition with blocks of any size."""
 
 from __future__ import annotations
 
@@ -68,3 +69,13 @@ def test_odd_and_small_tables_match_brute_force(spark):
         views = read_table(spark, root, "chapter_views")
         assert _spark_rows(lateness_by_month(views)) == expected
         assert _spark_rows(lateness_by_month(views, block_rows=97)) == expected
+
+
+def test_partition_lateness_is_the_same_with_small_offset_blocks(spark):
+    from coursepulse.plans.records import lateness_by_partition
+
+    for folder in ("odd", "sf0.001"):
+        records = read_table(spark, data_dir(folder), "view_records")
+        assert _spark_rows(lateness_by_partition(records, block_rows=7).drop("topic")) == _spark_rows(
+            lateness_by_partition(records).drop("topic")
+        )
