@@ -54,6 +54,19 @@ def payment_curve(trials: DataFrame, max_payments: int = MAX_PAYMENTS) -> DataFr
                         (F.col("trials_reaching") / F.col("trials")).alias("share"))
 
 
+def engagement_by_payments(trials: DataFrame) -> DataFrame:
+    """Per rebill period and payments made: trials, and the mean and sample standard deviation of
+    seconds watched and of chapter accesses during the trial. One partial aggregate; the result
+    has one row per (period, payment count)."""
+    return trials.groupBy("rebill_period", "payments_made").agg(
+        F.count(F.lit(1)).alias("trials"),
+        F.avg("seconds_watched").alias("mean_seconds_watched"),
+        F.stddev_samp("seconds_watched").alias("stddev_seconds_watched"),
+        F.avg("chapter_access_count").alias("mean_chapter_accesses"),
+        F.stddev_samp("chapter_access_count").alias("stddev_chapter_accesses"),
+    )
+
+
 def value_with_root(df: DataFrame, column: str) -> DataFrame:
     """Each value as a double next to its square root (both null for a null value)."""
     value = F.col(column).cast("double")
@@ -71,6 +84,11 @@ def trial_payment_curve(spark: SparkSession, root: str) -> DataFrame:
     return payment_curve(read_table(spark, root, "free_trials"))
 
 
+def trial_engagement_by_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Watch time and chapter accesses during trials, by rebill period and payments made."""
+    return engagement_by_payments(read_table(spark, root, "free_trials"))
+
+
 def value_square_roots(spark: SparkSession, root: str) -> DataFrame:
     """Each trial's seconds watched paired with its square root."""
     return value_with_root(read_table(spark, root, "free_trials"), "seconds_watched")
@@ -112,3 +130,10 @@ SELECT rebill_period, country_group, CAST(d.n AS INTEGER) AS payments,
 FROM g CROSS JOIN range(1, 13) d(n)
 GROUP BY 1, 2, 3
 """
+
+TRIAL_ENGAGEMENT_BY_PAYMENTS_SQL = """
+SELECT rebill_period, payments_made, CAST(count(*) AS BIGINT) AS trials,
+       avg(seconds_watched) AS mean_seconds_watched, stddev_samp(seconds_watched) AS stddev_seconds_watched,
+       avg(chapter_access_count) AS mean_chapter_accesses, stddev_samp(chapter_access_count) AS stddev_chapter_accesses
+FROM free_trials GROUP BY 1, 2
+"""
