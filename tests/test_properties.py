@@ -81,3 +81,30 @@ def test_prior_max_of_times_skips_nulls(spark):
     got = [r.prior for r in with_prior_max(df, "v", "prior", 2).orderBy(ROW_COLUMN).collect()]
     naive = [None, None] + [x.replace(tzinfo=None) for x in (t[0], t[0], t[0])]
     assert got == naive
+
+
+partitions = st.dictionaries(
+    st.integers(min_value=0, max_value=3),
+    st.lists(st.tuples(st.integers(min_value=0, max_value=60), st.one_of(st.none(), st.integers(0, 20))),
+             min_size=1, max_size=25, unique_by=lambda t: t[0]),
+    min_size=1, max_size=3,
+)
+
+
+@SLOW
+@given(parts=partitions, block_rows=st.integers(min_value=1, max_value=9))
+def test_prior_max_per_group_follows_offsets_with_gaps(spark, parts, block_rows):
+    rows = [(p, offset, v) for p, entries in parts.items() for offset, v in entries]
+    df = spark.createDataFrame(rows, "p INT, offset BIGINT, v INT").repartition(3)
+    got = sorted(
+        (r.p, r.offset, r.prior)
+        for r in with_prior_max(df, "v", "prior", block_rows, group=("p",), order="offset", across_groups=False).collect()
+    )
+    expected = []
+    for p, entries in sorted(parts.items()):
+        best = None
+        for offset, v in sorted(entries):
+            expected.append((p, offset, best))
+            if v is not None:
+                best = v if best is None else max(best, v)
+    assert got == expected
