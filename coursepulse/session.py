@@ -15,7 +15,7 @@ def build_session(master: str | None = "local[*]", shuffle_partitions: int | Non
     """Create (or get) a session with the settings every job here assumes.
 
     UTC session time, adaptive execution with skew-join splitting and partition coalescing, Arrow
-    transfer for the few pandas steps, and no web UI. ``master=None`` and
+    transfer for the few pandas steps, clean-up of unreferenced checkpoint files, and no web UI. ``master=None`` and
     ``shuffle_partitions=None`` leave those to the launcher (``spark-submit`` on a cluster).
     """
     builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
@@ -29,6 +29,8 @@ def build_session(master: str | None = "local[*]", shuffle_partitions: int | Non
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # checkpoint files of numbered rows are removed once no DataFrame refers to them
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
