@@ -11,8 +11,8 @@ from coursepulse.functions.rules import country_group, exam_passed, month_number
 from coursepulse.functions.text import clean_words, first_field
 from coursepulse.plans.exams import pass_rates, subject_year_pivot
 from coursepulse.plans.ingest import split_log_lines
-from coursepulse.plans.logs import level_and_month, monthly_report, month_pivot
-from coursepulse.plans.subtitles import rank_keywords
+from coursepulse.plans.logs import error_bursts, level_and_month, monthly_report, month_pivot
+from coursepulse.plans.subtitles import keyword_cooccurrence, rank_keywords
 
 
 def test_pass_rule(spark):
@@ -98,8 +98,6 @@ def test_utf8_decoding(spark):
 
 
 def test_error_bursts_fill_quiet_hours_and_compare_with_the_hours_before(spark):
-    from coursepulse.plans.logs import error_bursts
-
     t = datetime.datetime(2026, 1, 1)
     lines = ["ERROR,2026-01-01 00:10:00", "fatal,2026-1-1 0:59:59", "INFO,2026-01-01 02:00:00",
              "ERROR,2026-01-01 02:30:00", "ERROR,not a date", "\tat stack.frame(1)"]
@@ -111,8 +109,6 @@ def test_error_bursts_fill_quiet_hours_and_compare_with_the_hours_before(spark):
 
 
 def test_cooccurrence_counts_lines_not_repeats(spark):
-    from coursepulse.plans.subtitles import keyword_cooccurrence
-
     lines = ["owl owl owl moon", "owl moon star", "owl star", "moon tide", "Tide tide"]
     df = spark.createDataFrame([("a.srt", i, t) for i, t in enumerate(lines, 1)], "source_file STRING, line_no INT, line STRING")
     got = [tuple(r) for r in keyword_cooccurrence(df, keywords=2, partners=2).orderBy("keyword_rank", "rank").collect()]

@@ -6,8 +6,10 @@ import os
 import shutil
 import tempfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
+from coursepulse.functions.python import filter_batches, register_vectorised
 from coursepulse.functions.rules import country_group, exam_passed, month_number, score_points
 from coursepulse.functions.sql import register_rule_functions, run_sql
 from coursepulse.plans.exams import subject_since
@@ -65,10 +67,6 @@ def test_sql_text_over_a_stream(spark):
 
 
 def test_vectorised_python_rule_called_by_name_and_batch_filter(spark):
-    import pandas as pd
-
-    from coursepulse.functions.python import filter_batches, register_vectorised
-
     def grade_letter(grade: pd.Series) -> pd.Series:
         return grade.str.strip().str.upper().str[:1]
 
