@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursepulse.functions.text import first_field
+from coursepulse.plans.logs import parse_quality
 from coursepulse.plans.records import RECORD_KEY, SECONDS_PER_RECORD, decode_records
 from coursepulse.session import run_folder
 from coursepulse.streaming.sinks import all_rows, latest_per_key, run_available, start_stream
@@ -27,6 +28,10 @@ LEADERBOARD_SIZE = 50
 DEFAULT_LATENESS = "10 minutes"
 
 LEVEL_COUNTS_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, level STRING, line_count BIGINT"
+PARSE_QUALITY_SCHEMA = (
+    "arrival_date DATE, lines BIGINT, valid BIGINT, blank BIGINT, padded BIGINT, wrong_case BIGINT, "
+    "unparseable BIGINT, valid_share DOUBLE"
+)
 WATCH_TIME_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, course_name STRING, seconds_watched BIGINT"
 RANKING_SCHEMA = (
     "window_start TIMESTAMP, window_end TIMESTAMP, rank INT, course_name STRING, seconds_watched BIGINT"
@@ -109,6 +114,16 @@ def stream_log_level_window_counts(spark: SparkSession, root: str) -> DataFrame:
     return _run_update(spark, stream, "stream_log_level_window_counts", LEVEL_COUNTS_SCHEMA, ["window_start", "window_end", "level"])
 
 
+def stream_log_parse_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Feed hygiene per day of arrival, kept current by a stream over the log feed.
+
+    The state is one row of counts per arrival day. Update mode rewrites only the days a trigger
+    touched; the final value of a day is its row from the latest batch.
+    """
+    return _run_update(spark, parse_quality(replayed_log_lines(spark, root)), "stream_log_parse_quality",
+                       PARSE_QUALITY_SCHEMA, ["arrival_date"])
+
+
 def stream_watch_time_tumbling(spark: SparkSession, root: str) -> DataFrame:
     """Seconds watched per course name in two-minute tumbling windows of record time."""
     stream = watch_time(replayed_view_records(spark, root), TUMBLING_WINDOW)

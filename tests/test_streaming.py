@@ -13,8 +13,10 @@ import pyarrow.parquet as pq
 
 from coursepulse.sources.tables import read_table
 from coursepulse.streaming.ingest import ingest_available, read_events
+from coursepulse.plans.logs import parse_quality
 from coursepulse.streaming.jobs import (
     LEVEL_COUNTS_SCHEMA,
+    PARSE_QUALITY_SCHEMA,
     SLIDING_SLIDE,
     SLIDING_WINDOW,
     TUMBLING_WINDOW,
@@ -148,3 +150,16 @@ def test_published_rankings_are_final(spark):
     extra = set(got) - set(normalise(expected.collect()))
     assert not extra, sorted(extra)[:5]
     assert len(got) >= len(exp)
+
+
+def test_parse_quality_stream_equals_batch_across_a_restart(spark):
+    src = data_dir("odd")
+    feed, later, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(3))
+    files = _split("log_feed", later, 3, src)
+    _move_in(files[:1], feed)
+    run_available(parse_quality(replayed_log_lines(spark, feed, 1)), f"{out}/changes", f"{out}/cp", "update")
+    _move_in(files[1:], feed)
+    run_available(parse_quality(replayed_log_lines(spark, feed, 1)), f"{out}/changes", f"{out}/cp", "update")
+    streamed = latest_per_key(spark, f"{out}/changes", ["arrival_date"], PARSE_QUALITY_SCHEMA)
+    batch = parse_quality(read_table(spark, src, "log_feed"))
+    assert normalise(streamed.select(batch.columns).collect()) == normalise(batch.collect())
