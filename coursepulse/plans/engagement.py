@@ -206,6 +206,22 @@ def rewatch_rates(views: DataFrame, chapters: DataFrame) -> DataFrame:
     ).withColumn("rewatch_share", F.col("rewatchers") / F.col("viewers"))
 
 
+def daily_activity(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """Per UTC day: distinct viewers, views (exact repeats once) and distinct courses viewed.
+
+    Views of unknown chapters and views without a time drop out. Each distinct count is a
+    two-stage aggregate: rows collapse to (day, user) and (day, course) per task before their
+    shuffles, so a crawler account or a hot course adds one row per task and day.
+    """
+    dated = views.where(F.col("viewed_at").isNotNull()).dropDuplicates(["user_id", "chapter_id", "viewed_at"])
+    located = join_lookup(dated.select("user_id", "chapter_id", "viewed_at"), chapters.select("chapter_id", "course_id"),
+                          "chapter_id").withColumn("day", utc_date(F.col("viewed_at")))
+    per_user = located.groupBy("day", "user_id").agg(F.count(F.lit(1)).alias("views"))
+    users = per_user.groupBy("day").agg(F.count(F.lit(1)).alias("viewers"), F.sum("views").alias("views"))
+    courses = located.select("day", "course_id").distinct().groupBy("day").agg(F.count(F.lit(1)).alias("courses"))
+    return users.join(courses, "day").select("day", "viewers", "views", "courses")
+
+
 def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 
@@ -270,6 +286,12 @@ def course_rewatch_rates(spark: SparkSession, root: str) -> DataFrame:
     return rewatch_rates(views, chapters)
 
 
+def daily_active_viewers(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day: distinct viewers, views and distinct courses viewed."""
+    views, chapters = _tables(spark, root, "chapter_views", "course_chapters")
+    return daily_activity(views, chapters)
+
+
 _SHARE_SQL = """
 WITH pairs AS (SELECT DISTINCT user_id, chapter_id FROM chapter_views),
 sizes AS (SELECT course_id, count(*) AS chapters_total FROM course_chapters GROUP BY course_id),
@@ -402,3 +424,13 @@ SELECT course_id, CAST(count(*) AS BIGINT) AS viewers,
        count(*) FILTER (WHERE return_days > 0) / count(*) AS rewatch_share
 FROM pu GROUP BY course_id
 """
+
+DAILY_ACTIVE_VIEWERS_SQL = """
+WITH v AS (
+    SELECT DISTINCT user_id, chapter_id, viewed_at FROM chapter_views WHERE viewed_at IS NOT NULL
+)
+SELECT CAST(v.viewed_at AT TIME ZONE 'UTC' AS DATE) AS day, CAST(count(DISTINCT v.user_id) AS BIGINT) AS viewers,
+       CAST(count(*) AS BIGINT) AS views, CAST(count(DISTINCT c.course_id) AS BIGINT) AS courses
+FROM v JOIN course_chapters c ON v.chapter_id = c.chapter_id
+GROUP BY 1
+"""

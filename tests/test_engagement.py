@@ -7,6 +7,7 @@ import datetime
 from coursepulse.plans.engagement import (
     cohort_drop_off,
     completion_funnel,
+    daily_activity,
     course_progress,
     estimate_course_viewers,
     rewatch_rates,
@@ -136,3 +137,14 @@ def test_rewatch_counts_later_days_only(spark):
     )
     rows = [tuple(r) for r in rewatch_rates(views, chapters).collect()]
     assert rows == [(1, 2, 2, 2, 1.0)]
+
+
+def test_daily_activity_splits_at_utc_midnight(spark):
+    chapters = spark.createDataFrame([(1, 10), (2, 20)], CHAPTERS)
+    late, early = datetime.datetime(2026, 5, 1, 23, 59, 59), datetime.datetime(2026, 5, 2, 0, 0)
+    views = spark.createDataFrame(
+        # an exact repeat, a second chapter of another course, an unknown chapter and an undated view
+        [(1, 1, late), (1, 1, late), (1, 2, late), (2, 1, early), (3, 99, early), (4, 1, None)], VIEWS
+    )
+    rows = sorted(tuple(r) for r in daily_activity(views, chapters).collect())
+    assert rows == [(datetime.date(2026, 5, 1), 1, 2, 2), (datetime.date(2026, 5, 2), 1, 1, 1)]
