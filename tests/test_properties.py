@@ -1,4 +1,5 @@
-"""Property tests: the ordering operators agree with brute force on random inputs.
+"""Property tests: the ordering operators and the completion funnel agree with brute force on
+random inputs.
 
 Each example is a small Spark job, so the example counts are kept low; the inputs still cover
 nulls, ties, empty groups, one-row blocks and rows spread over several files.
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.operators.arrival import ROW_COLUMN, with_arrival_order, with_prior_max
 from coursepulse.operators.ranking import top_k, top_k_per_group, with_global_position
+from coursepulse.plans.engagement import completion_funnel
 
 SLOW = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -108,3 +110,31 @@ def test_prior_max_per_group_follows_offsets_with_gaps(spark, parts, block_rows)
             if v is not None:
                 best = v if best is None else max(best, v)
     assert got == expected
+
+
+catalogs = st.lists(st.tuples(st.integers(1, 40), st.integers(1, 4)), min_size=1, max_size=20, unique_by=lambda t: t[0])
+view_lists = st.lists(st.tuples(st.integers(1, 6), st.integers(1, 45)), min_size=0, max_size=60)
+
+
+@SLOW
+@given(chapters=catalogs, views=view_lists)
+def test_completion_funnel_equals_a_count_per_chapter(spark, chapters, views):
+    chapters_df = spark.createDataFrame(chapters, "chapter_id INT, course_id INT")
+    views_df = spark.createDataFrame([(u, c, None) for u, c in views], "user_id BIGINT, chapter_id INT, viewed_at TIMESTAMP")
+    got = sorted(tuple(r) for r in completion_funnel(views_df, chapters_df).collect())
+    course_of = dict(chapters)
+    position = {}
+    for course in set(course_of.values()):
+        for n, ch in enumerate(sorted(c for c, k in chapters if k == course), start=1):
+            position[ch] = n
+    seen = {(u, c) for u, c in views if c in course_of}
+    furthest: dict[tuple[int, int], int] = {}
+    for u, c in seen:
+        key = (u, course_of[c])
+        furthest[key] = max(furthest.get(key, 0), position[c])
+    expected = sorted(
+        (course_of[c], position[c], c, sum(1 for u, x in seen if x == c),
+         sum(1 for (u, k), p in furthest.items() if k == course_of[c] and p >= position[c]))
+        for c in course_of
+    )
+    assert got == expected
