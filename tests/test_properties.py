@@ -1,5 +1,5 @@
-"""Property tests: the ordering operators and the completion funnel agree with brute force on
-random inputs.
+"""Property tests: the ordering operators, the completion funnel and the daily activity report
+agree with brute force on random inputs.
 
 Each example is a small Spark job, so the example counts are kept low; the inputs still cover
 nulls, ties, empty groups, one-row blocks and rows spread over several files.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.operators.arrival import ROW_COLUMN, with_arrival_order, with_prior_max
 from coursepulse.operators.ranking import top_k, top_k_per_group, with_global_position
-from coursepulse.plans.engagement import completion_funnel
+from coursepulse.plans.engagement import completion_funnel, daily_activity
 
 SLOW = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -138,3 +138,28 @@ def test_completion_funnel_equals_a_count_per_chapter(spark, chapters, views):
         for c in course_of
     )
     assert got == expected
+
+
+view_times = st.lists(
+    st.tuples(st.integers(1, 5), st.integers(1, 12), st.one_of(st.none(), st.integers(0, 3 * 86_400 - 1))),
+    min_size=0, max_size=50,
+)
+
+
+@SLOW
+@given(views=view_times)
+def test_daily_activity_equals_a_count_per_day(spark, views):
+    # chapters 1-10 belong to courses 1-2; 11 and 12 are unknown
+    chapters = [(c, 1 + c % 2) for c in range(1, 11)]
+    start = datetime.datetime(2026, 2, 27)
+    rows = [(u, c, None if s is None else start + datetime.timedelta(seconds=s)) for u, c, s in views]
+    df = spark.createDataFrame(rows, "user_id BIGINT, chapter_id INT, viewed_at TIMESTAMP")
+    got = sorted(tuple(r) for r in daily_activity(df, spark.createDataFrame(chapters, "chapter_id INT, course_id INT")).collect())
+    course_of = dict(chapters)
+    unique = {(u, c, t) for u, c, t in rows if t is not None and c in course_of}
+    expected = sorted(
+        (day, len({u for u, _, t in unique if t.date() == day}), sum(1 for *_, t in unique if t.date() == day),
+         len({course_of[c] for _, c, t in unique if t.date() == day}))
+        for day in {t.date() for *_, t in unique}
+    )
+    assert got == expected
