@@ -31,8 +31,9 @@ OVERLAP = (StructType()
            .add("items", ArrayType(StringType())))
 
 _byte = np.arange(256)
-_LOWER = np.where((_byte >= 65) & (_byte <= 90), _byte + 32, _byte).astype(np.uint8)
-_IN_WORD = (_byte >= 128) | ((_byte >= 48) & (_byte <= 57)) | ((_byte >= 97) & (_byte <= 122))
+#: Bytes with A-Z in lower case, and whether a lower-cased byte belongs to a word.
+LOWER = np.where((_byte >= 65) & (_byte <= 90), _byte + 32, _byte).astype(np.uint8)
+IN_WORD = (_byte >= 128) | ((_byte >= 48) & (_byte <= 57)) | ((_byte >= 97) & (_byte <= 122))
 
 
 def find_overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW, gram: int = GRAM,
@@ -93,8 +94,8 @@ class _Words:
     @classmethod
     def of(cls, texts: pa.Array) -> _Words:
         data, offsets = text_bytes(texts)
-        data = _LOWER[data]
-        starts, ends = runs(_IN_WORD[data], offsets)
+        data = LOWER[data]
+        starts, ends = runs(IN_WORD[data], offsets)
         codes = span_hashes(prefix_hashes(BYTE_CODES[data]), starts, ends)
         return cls(codes, np.searchsorted(starts, offsets))
 
