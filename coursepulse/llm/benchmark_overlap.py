@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
-from coursepulse.llm.textarrays import BYTE_CODES, map_texts, owner, prefix_hashes, runs, span_hashes, text_bytes
+from coursepulse.llm.textarrays import map_texts, owner, runs, span_hashes
+from coursepulse.llm.words import Words
 
 WINDOW = 10
 GRAM = 5
@@ -30,11 +31,6 @@ OVERLAP = (StructType()
            .add("hit_spans", ArrayType(StructType().add("start", IntegerType()).add("end", IntegerType())))
            .add("items", ArrayType(StringType())))
 
-_byte = np.arange(256)
-#: Bytes with A-Z in lower case, and whether a lower-cased byte belongs to a word.
-LOWER = np.where((_byte >= 65) & (_byte <= 90), _byte + 32, _byte).astype(np.uint8)
-IN_WORD = (_byte >= 128) | ((_byte >= 48) & (_byte <= 57)) | ((_byte >= 97) & (_byte <= 122))
-
 
 def find_overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW, gram: int = GRAM,
                  result: str = "overlap", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -80,32 +76,6 @@ def _merged(parts: list[str]) -> Column:
                     items.alias("items"))
 
 
-@dataclass
-class _Words:
-    """The words of a block of texts: a hash each, and which words belong to which text."""
-
-    codes: np.ndarray
-    offsets: np.ndarray
-    prefixes: np.ndarray = field(init=False)
-
-    def __post_init__(self) -> None:
-        self.prefixes = prefix_hashes(self.codes)
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> _Words:
-        data, offsets = text_bytes(texts)
-        data = LOWER[data]
-        starts, ends = runs(IN_WORD[data], offsets)
-        codes = span_hashes(prefix_hashes(BYTE_CODES[data]), starts, ends)
-        return cls(codes, np.searchsorted(starts, offsets))
-
-    def grams(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where each sequence of ``length`` words within one text starts, and its hash."""
-        starts = np.arange(max(0, len(self.codes) - length + 1))
-        starts = starts[starts + length <= self.offsets[owner(starts, self.offsets) + 1]]
-        return starts, span_hashes(self.prefixes, starts, starts + length)
-
-
 @dataclass
 class _Index:
     """Sorted hashes of the test items: fingerprint grams, and for each length of window its items."""
@@ -118,7 +88,7 @@ class _Index:
 
     @classmethod
     def of(cls, rows: list, window: int, gram: int) -> _Index:
-        words = _Words.of(pa.array([r.text for r in rows], pa.string()))
+        words = Words.of(pa.array([r.text for r in rows], pa.string()))
         lengths, found = np.diff(words.offsets), {}
         for length in np.unique(np.minimum(lengths[lengths > 0], window)).tolist():
             starts, hashes = words.grams(length)
@@ -130,7 +100,7 @@ class _Index:
                    np.array([r.item_id for r in rows], object))
 
     def search(self, texts: pa.Array) -> list[pa.Array]:
-        words = _Words.of(texts)
+        words = Words.of(texts)
         change = np.zeros(len(words.codes) + 1, np.int64)
         pairs = []
         for length, (hashes, item) in self.windows.items():
@@ -157,7 +127,7 @@ class _Index:
                 pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32()), spans),
                 pa.array([sorted(names.get(i, ())) for i in range(len(texts))], pa.list_(pa.string()))]
 
-    def _extended(self, words: _Words) -> np.ndarray:
+    def _extended(self, words: Words) -> np.ndarray:
         """Starts of the full windows around every fingerprint that an item also has."""
         starts, hashes = words.grams(self.gram)
         at = np.full(len(words.codes), np.iinfo(np.uint64).max, np.uint64)

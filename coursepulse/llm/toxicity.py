@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from coursepulse.llm.benchmark_overlap import IN_WORD, LOWER
 from coursepulse.llm.quality_classifier import SCORE, held_out
 from coursepulse.llm.text_statistics import labelled_texts
 from coursepulse.llm.textarrays import BYTE_CODES, map_texts, mix, owner, prefix_hashes, runs, span_hashes, text_bytes
+from coursepulse.llm.words import IN_WORD, LOWER
 
 #: At most so many toxic examples and unlabelled documents are used to fit.
 TOXIC_ROWS = 4_000
