@@ -62,8 +62,8 @@ def blocks(batch: pa.RecordBatch, text: str, block_bytes: int) -> Iterator[pa.Re
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of all texts end to end, and where each begins (plus the end). A null text has none."""
-    column = column.fill_null("").cast(pa.large_string())
+    """The bytes of all texts (UTF-8) or binary values end to end, and where each begins (plus the end). A null has none."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
     if not len(column):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, positions, data = column.buffers()
