@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 BLOCK_BYTES = 1 << 20
@@ -34,13 +35,15 @@ def map_texts(docs: DataFrame, work: Callable[[pa.Array], pa.StructArray | list[
     task's memory. There is no shuffle, and a lost task is simply run again. All results sit in one
     struct, so they can't clash with columns that the documents already have.
     """
-    source = docs.select(*keep, docs[text].alias("__text")) if keep else docs.select(docs[text].alias("__text"))
+    kept = text in keep
+    name = text if kept else "__text"
+    source = docs.select(*keep, *([] if kept else [F.col(text).alias(name)]))
     schema = StructType([*docs.select(*keep).schema.fields, StructField(result, fields)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch, "__text", block_bytes):
-                made = work(block.column("__text"))
+            for block in blocks(batch, name, block_bytes):
+                made = work(block.column(name))
                 made = pa.StructArray.from_arrays(made, names=fields.names)
                 yield pa.RecordBatch.from_arrays([*(block.column(i) for i in range(len(keep))), made],
                                                  names=[*keep, result])
