@@ -40,7 +40,7 @@ def topic_totals(records: DataFrame, seconds_per_record: int = SECONDS_PER_RECOR
         F.count(F.lit(1)).alias("copies"), F.max(F.col("payload").isNull().cast("int")).alias("null_payload")
     )
     return per_record.agg(
-        F.sum("copies").cast("long").alias("records"),
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("records"),
         F.count(F.lit(1)).alias("distinct_records"),
         (F.count(F.lit(1)) * seconds_per_record).cast("long").alias("seconds_watched"),
         F.coalesce(F.sum("null_payload"), F.lit(0)).cast("long").alias("null_payloads"),

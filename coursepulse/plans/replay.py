@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.operators.joins import broadcast_if_small, join_lookup
+from coursepulse.operators.joins import join_lookup
 from coursepulse.sources.tables import read_table
 
 SECONDS_PER_DAY = 86_400
@@ -36,7 +36,7 @@ def counts_with_upper_titles(ticks: DataFrame, titles: DataFrame, missing: str =
 def counts_for_all_titles(ticks: DataFrame, titles: DataFrame) -> DataFrame:
     """Every titled course with its tick count, 0 when never viewed."""
     counts = tick_counts(ticks).withColumnRenamed("course_key", "course_id")
-    joined = titles.select("course_id", "title").join(broadcast_if_small(counts), "course_id", "left")
+    joined = titles.select("course_id", "title").join(counts, "course_id", "left")
     return joined.select("course_id", "title", F.coalesce(F.col("tick_count"), F.lit(0)).alias("tick_count"))
 
 

@@ -53,14 +53,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Read a table as a stream of its Parquet files.
 
-    The folder ``root`` is watched for files named ``<name>.parquet`` or ``<name>-*.parquet``;
-    each trigger takes up to ``files_per_trigger`` new files. A file source remembers the files it
+    Watched are ``<root>/<name>.parquet``, which may be a file or a folder of part files, and files
+    or folders named ``<name>-*.parquet``; each trigger takes up to ``files_per_trigger`` new files. A file source remembers the files it
     has read in the query's checkpoint, so a restarted query resumes where it stopped.
     """
-    reader = (
-        spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
-    )
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}{{.parquet,-*.parquet}}")

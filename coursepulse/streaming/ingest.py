@@ -48,6 +48,11 @@ def read_events(spark: SparkSession, table: str) -> DataFrame:
     return all_rows(spark, table, EVENT_SCHEMA)
 
 
+def stored_events(spark: SparkSession, table: str) -> DataFrame:
+    """The event table as a stream: every event once, as ingestion adds them."""
+    return spark.readStream.schema(EVENT_SCHEMA).parquet(f"{table}/*")
+
+
 def decode_view_records(spark: SparkSession, root: str) -> DataFrame:
     """Turn raw topic records into a table of decoded view events, once per record."""
     out = run_folder(spark, "decode_view_records")

@@ -1,27 +1,40 @@
 """Windowed stream aggregates over the log feed and the view-record topic.
 
-Windows are half-open ``[start, end)``, aligned to the epoch in UTC. The transformations take a
-streaming DataFrame and return one; the same functions run on a static DataFrame, which is how
-the tests compare a stream with a batch computation.
+Windows are half-open ``[start, end)``, aligned to the epoch in UTC. The streams keep totals of short
+steps only (a minute, five seconds), and overlapping windows are added up from these when they are
+read, so a record is never copied into each of its windows.
 
-Without a watermark (the default) every record counts, however late, and the aggregation state
-keeps every window; ``watermarked_watch_time`` bounds that state by dropping records later than a
-lateness limit. Redelivered records are collapsed by (topic, partition, offset) before counting.
+Watch time is counted from the event table (see ``coursepulse.streaming.ingest``), which holds every
+record once however often it was delivered; only the stream that fills it has to remember records.
+
+Without a watermark (the default) every record counts, however late, and the state keeps every step;
+``watermarked_watch_time`` bounds the state by dropping records later than a lateness limit.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from coursepulse.functions.text import first_field
 from coursepulse.plans.logs import parse_quality
 from coursepulse.plans.records import RECORD_KEY, SECONDS_PER_RECORD, decode_records
 from coursepulse.session import run_folder
-from coursepulse.streaming.sinks import all_rows, latest_per_key, run_available, start_stream
+from coursepulse.streaming.ingest import ingest_available, stored_events
+from coursepulse.streaming.sinks import (
+    BATCH_COLUMN,
+    all_rows,
+    batch_folder_writer,
+    flatten_window,
+    latest_per_key,
+    run_available,
+    write_empty_batch,
+)
 from coursepulse.streaming.sources import replayed_log_lines, replayed_view_records
 
 LOG_WINDOW, LOG_SLIDE = "1 minute", "5 seconds"
+WATCH_STEP = "1 minute"
 TUMBLING_WINDOW = "2 minutes"
 SLIDING_WINDOW, SLIDING_SLIDE = "60 minutes", "1 minute"
 LEADERBOARD_SIZE = 50
@@ -33,25 +46,30 @@ PARSE_QUALITY_SCHEMA = (
     "unparseable BIGINT, valid_share DOUBLE"
 )
 WATCH_TIME_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, course_name STRING, seconds_watched BIGINT"
+WATCH_KEYS = ["window_start", "window_end", "course_name"]
 RANKING_SCHEMA = (
     "window_start TIMESTAMP, window_end TIMESTAMP, rank INT, course_name STRING, seconds_watched BIGINT"
 )
 
 
-def level_window_counts(lines: DataFrame, length: str = LOG_WINDOW, slide: str = LOG_SLIDE,
-                        delimiter: str = ",") -> DataFrame:
-    """Lines per (sliding window of arrival time, level); the level is kept exactly as written."""
+def level_counts(lines: DataFrame, slide: str = LOG_SLIDE, delimiter: str = ",") -> DataFrame:
+    """Lines per (step of arrival time, level); the level is kept exactly as written."""
     return lines.groupBy(
-        F.window("received_at", length, slide), first_field(F.col("line"), delimiter).alias("level")
+        F.window("received_at", slide), first_field(F.col("line"), delimiter).alias("level")
     ).agg(F.count(F.lit(1)).alias("line_count"))
 
 
-def watch_time(records: DataFrame, length: str, slide: str | None = None,
-               seconds_per_record: int = SECONDS_PER_RECORD) -> DataFrame:
-    """Seconds watched per (window of record time, course name), each record counted once."""
-    events = decode_records(records.dropDuplicates(list(RECORD_KEY)), seconds_per_record)
-    window = F.window("record_ts", length, slide) if slide else F.window("record_ts", length)
-    return events.groupBy(window, "course_name").agg(F.sum("seconds_watched").cast("long").alias("seconds_watched"))
+def watch_totals(events: DataFrame, step: str = WATCH_STEP) -> DataFrame:
+    """Seconds watched per (step of record time, course name), from events that are there once each."""
+    return events.groupBy(F.window("record_ts", step), "course_name").agg(
+        F.sum("seconds_watched").cast("long").alias("seconds_watched")
+    )
+
+
+def over_windows(totals: DataFrame, key: str, value: str, length: str, slide: str | None = None) -> DataFrame:
+    """Totals of longer, possibly overlapping windows from those of the short steps they consist of."""
+    window = F.window("window_start", length, slide or length)
+    return flatten_window(totals.groupBy(window, key).agg(F.sum(value).cast("long").alias(value)))
 
 
 def watermarked_watch_time(records: DataFrame, lateness: str = DEFAULT_LATENESS, length: str = TUMBLING_WINDOW,
@@ -75,43 +93,66 @@ def rank_windows(totals: DataFrame, k: int = LEADERBOARD_SIZE) -> DataFrame:
     return ranked.select("window_start", "window_end", "rank", "course_name", "seconds_watched")
 
 
-def start_leaderboard(records: DataFrame, path: str, checkpoint: str, lateness: str = DEFAULT_LATENESS,
-                      k: int = LEADERBOARD_SIZE, processing_time: str = "1 minute", available_now: bool = False):
-    """Publish each sliding hour's top ``k`` once the watermark closes the window.
+def start_leaderboard(events: DataFrame, path: str, checkpoint: str, k: int = LEADERBOARD_SIZE,
+                      processing_time: str = "1 minute", available_now: bool = False) -> StreamingQuery:
+    """Publish the top ``k`` of every sliding hour whose totals a trigger has changed.
 
-    Append mode emits a window's totals exactly once, complete, when it can no longer change; each
-    batch then ranks only closed windows, so every published ranking is final.
+    A late record changes hours that were published before, and these are published again. The
+    changed one-minute totals of each trigger are kept under ``path``; the rankings are made from the
+    latest total of each minute, so a trigger that is run again after a failure publishes the same.
     """
-    totals = (
-        records.withWatermark("record_ts", lateness)
-        .dropDuplicatesWithinWatermark(list(RECORD_KEY))
-        .transform(lambda r: decode_records(r))
-        .groupBy(F.window("record_ts", SLIDING_WINDOW, SLIDING_SLIDE), "course_name")
-        .agg(F.sum("seconds_watched").cast("long").alias("seconds_watched"))
-    )
-    return start_stream(totals, path, checkpoint, "append", transform=lambda b: rank_windows(b, k),
-                        processing_time=processing_time, available_now=available_now)
+    minutes, rankings = f"{path}/minutes", f"{path}/rankings"
+    write_empty_batch(events.sparkSession, minutes, WATCH_TIME_SCHEMA)
+    write_empty_batch(events.sparkSession, rankings, RANKING_SCHEMA)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch_folder_writer(minutes)(batch, batch_id)
+        changed = spark.read.schema(WATCH_TIME_SCHEMA).parquet(f"{minutes}/{BATCH_COLUMN}={batch_id}")
+        hours = over_windows(changed, "course_name", "seconds_watched", SLIDING_WINDOW, SLIDING_SLIDE)
+        totals = over_windows(latest_per_key(spark, minutes, WATCH_KEYS, WATCH_TIME_SCHEMA), "course_name",
+                              "seconds_watched", SLIDING_WINDOW, SLIDING_SLIDE)
+        ranked = rank_windows(totals.join(hours.select("window_start").distinct(), "window_start", "left_semi"), k)
+        ranked.write.mode("overwrite").parquet(f"{rankings}/{BATCH_COLUMN}={batch_id}")
 
+    writer = watch_totals(events).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start()
 
-def _run_to_end(stream: DataFrame, path: str, checkpoint: str, mode: str) -> None:
-    """Run ``stream`` over the input present now.
+
+def latest_rankings(spark: SparkSession, path: str) -> DataFrame:
+    """The last ranking published for each window. Totals only grow, so a window never loses a rank."""
+    found = latest_per_key(spark, f"{path}/rankings", ["window_start", "window_end", "rank"], RANKING_SCHEMA)
+    return found.select("window_start", "window_end", "rank", "course_name", "seconds_watched")
+
+
+def _run_update(spark: SparkSession, stream: DataFrame, out: str, schema: str, keys: list[str]) -> DataFrame:
+    """Run ``stream`` over the input present now and return the final value of each group.
 
     The state of a stateful query is split into ``spark.sql.shuffle.partitions`` parts when it
     first runs, and its checkpoint keeps that number; size it for the cluster before the first run.
     """
-    run_available(stream, path, checkpoint, mode)
+    run_available(stream, f"{out}/changes", f"{out}/checkpoint", "update")
+    return latest_per_key(spark, f"{out}/changes", keys, schema)
 
 
-def _run_update(spark: SparkSession, stream: DataFrame, job: str, schema: str, keys: list[str]) -> DataFrame:
+def _events(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """A stream of the view topic's events, which are first stored once each in a table of their own."""
+    ingest_available(replayed_view_records(spark, root), f"{out}/events", f"{out}/events_checkpoint")
+    return stored_events(spark, f"{out}/events")
+
+
+def _watch_totals(spark: SparkSession, root: str, job: str) -> DataFrame:
     out = run_folder(spark, job)
-    _run_to_end(stream, f"{out}/changes", f"{out}/checkpoint", "update")
-    return latest_per_key(spark, f"{out}/changes", keys, schema)
+    return _run_update(spark, watch_totals(_events(spark, root, out)), out, WATCH_TIME_SCHEMA, WATCH_KEYS)
 
 
 def stream_log_level_window_counts(spark: SparkSession, root: str) -> DataFrame:
     """Sliding one-minute counts of log lines per level, every five seconds, over the log feed."""
-    stream = level_window_counts(replayed_log_lines(spark, root))
-    return _run_update(spark, stream, "stream_log_level_window_counts", LEVEL_COUNTS_SCHEMA, ["window_start", "window_end", "level"])
+    out = run_folder(spark, "stream_log_level_window_counts")
+    steps = _run_update(spark, level_counts(replayed_log_lines(spark, root)), out, LEVEL_COUNTS_SCHEMA,
+                        ["window_start", "window_end", "level"])
+    return over_windows(steps, "level", "line_count", LOG_WINDOW, LOG_SLIDE)
 
 
 def stream_log_parse_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -120,32 +161,34 @@ def stream_log_parse_quality(spark: SparkSession, root: str) -> DataFrame:
     The state is one row of counts per arrival day. Update mode rewrites only the days a trigger
     touched; the final value of a day is its row from the latest batch.
     """
-    return _run_update(spark, parse_quality(replayed_log_lines(spark, root)), "stream_log_parse_quality",
+    return _run_update(spark, parse_quality(replayed_log_lines(spark, root)), run_folder(spark, "stream_log_parse_quality"),
                        PARSE_QUALITY_SCHEMA, ["arrival_date"])
 
 
 def stream_watch_time_tumbling(spark: SparkSession, root: str) -> DataFrame:
     """Seconds watched per course name in two-minute tumbling windows of record time."""
-    stream = watch_time(replayed_view_records(spark, root), TUMBLING_WINDOW)
-    return _run_update(spark, stream, "stream_watch_time_tumbling", WATCH_TIME_SCHEMA, ["window_start", "window_end", "course_name"])
+    return over_windows(_watch_totals(spark, root, "stream_watch_time_tumbling"), "course_name", "seconds_watched", TUMBLING_WINDOW)
 
 
 def stream_watch_sliding_totals(spark: SparkSession, root: str) -> DataFrame:
     """Seconds watched per course name over the last hour, recomputed every minute."""
-    stream = watch_time(replayed_view_records(spark, root), SLIDING_WINDOW, SLIDING_SLIDE)
-    return _run_update(spark, stream, "stream_watch_sliding_totals", WATCH_TIME_SCHEMA, ["window_start", "window_end", "course_name"])
+    totals = _watch_totals(spark, root, "stream_watch_sliding_totals")
+    return over_windows(totals, "course_name", "seconds_watched", SLIDING_WINDOW, SLIDING_SLIDE)
 
 
 def stream_watch_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    """Top 50 courses by seconds watched in each sliding hour, over the whole topic."""
-    return rank_windows(stream_watch_sliding_totals(spark, root))
+    """Top 50 courses by seconds watched in each sliding hour: the last ranking published for each."""
+    out = run_folder(spark, "stream_watch_leaderboard")
+    query = start_leaderboard(_events(spark, root, out), out, f"{out}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return latest_rankings(spark, out)
 
 
 def stream_watch_time_watermarked(spark: SparkSession, root: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Two-minute watch-time totals with a lateness limit; closed windows only."""
     out = run_folder(spark, "stream_watch_time_watermarked")
     stream = watermarked_watch_time(replayed_view_records(spark, root), lateness)
-    _run_to_end(stream, f"{out}/windows", f"{out}/checkpoint", "append")
+    run_available(stream, f"{out}/windows", f"{out}/checkpoint", "append")
     return all_rows(spark, f"{out}/windows", WATCH_TIME_SCHEMA)
 
 

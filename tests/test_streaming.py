@@ -1,5 +1,5 @@
-"""Streams replayed from several files, one per trigger, equal the batch computation; a restart
-from the checkpoint neither loses nor double counts records."""
+"""Streams replayed from several files against results worked out by hand; a restart from the
+checkpoint neither loses nor double counts records. All records here are made up for the tests."""
 
 from __future__ import annotations
 
@@ -10,24 +10,28 @@ import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-from coursepulse.sources.tables import read_table
-from coursepulse.streaming.ingest import ingest_available, read_events
 from coursepulse.plans.logs import parse_quality
+from coursepulse.sources.tables import read_table
+from coursepulse.streaming.ingest import decode_view_records, ingest_available, read_events, stored_events
 from coursepulse.streaming.jobs import (
     LEVEL_COUNTS_SCHEMA,
     PARSE_QUALITY_SCHEMA,
-    SLIDING_SLIDE,
-    SLIDING_WINDOW,
-    TUMBLING_WINDOW,
     WATCH_TIME_SCHEMA,
-    level_window_counts,
-    rank_windows,
+    latest_rankings,
+    level_counts,
+    over_windows,
     start_leaderboard,
-    watch_time,
+    stream_log_level_window_counts,
+    stream_log_parse_quality,
+    stream_watch_leaderboard,
+    stream_watch_sliding_totals,
+    stream_watch_time_tumbling,
+    stream_watch_time_watermarked,
     watermarked_watch_time,
 )
-from coursepulse.streaming.sinks import all_rows, flatten_window, latest_per_key, run_available
+from coursepulse.streaming.sinks import all_rows, latest_per_key, run_available
 from coursepulse.streaming.sources import replayed_log_lines, replayed_view_records
 from tests.conftest import data_dir
 from tests.oracle import normalise
@@ -52,34 +56,93 @@ def _move_in(paths: list[str], folder: str) -> None:
         os.replace(p, os.path.join(folder, os.path.basename(p)))
 
 
-def test_log_counts_stream_equals_batch_across_a_restart(spark):
-    src = data_dir("sf0.001")
-    feed, later, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(3))
-    files = _split("log_feed", later, 4, src)
-    _move_in(files[:2], feed)
-    run_available(level_window_counts(replayed_log_lines(spark, feed, 1)), f"{out}/changes", f"{out}/cp", "update")
-    _move_in(files[2:], feed)
-    run_available(level_window_counts(replayed_log_lines(spark, feed, 1)), f"{out}/changes", f"{out}/cp", "update")
-    streamed = latest_per_key(spark, f"{out}/changes", [*WINDOW_KEYS, "level"], LEVEL_COUNTS_SCHEMA)
-    batch = flatten_window(level_window_counts(read_table(spark, src, "log_feed")))
-    cols = [*WINDOW_KEYS, "level", "line_count"]
-    assert normalise(streamed.select(cols).collect()) == normalise(batch.select(cols).collect())
-
-
-def test_watch_time_counts_redeliveries_once(spark):
-    src = data_dir("sf0.001")
+def test_level_counts_of_sliding_minutes_across_a_restart(spark):
+    feed, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    start = datetime.datetime(2026, 5, 1, 12, 0, 0, tzinfo=datetime.timezone.utc)
+    second = datetime.timedelta(seconds=1)
+    parts = [[(0, "INFO,a"), (4, "INFO,b"), (5, "INFO"), (5, "info,c")], [(59, "INFO,late"), (4, "WARN,x")]]
+    for n, part in enumerate(parts):
+        table = pa.table({"received_at": [start + s * second for s, _ in part], "line": [x for _, x in part]},
+                         schema=pa.schema([("received_at", pa.timestamp("us", tz="UTC")), ("line", pa.string())]))
+        pq.write_table(table, f"{feed}/log_feed-{n}.parquet")
+        run_available(level_counts(replayed_log_lines(spark, feed, 1)), f"{out}/changes", f"{out}/cp", "update")
+    steps = latest_per_key(spark, f"{out}/changes", [*WINDOW_KEYS, "level"], LEVEL_COUNTS_SCHEMA)
+    counts = over_windows(steps, "level", "line_count", "1 minute", "5 seconds")
+    got = {(int((r.window_start - start.replace(tzinfo=None)).total_seconds()), r.level): r.line_count for r in counts.collect()}
+    assert got[0, "INFO"] == 4 and got[5, "INFO"] == 2 and got[10, "INFO"] == 1 and got[55, "INFO"] == 1
+    assert got[-55, "INFO"] == 2 and got[-50, "INFO"] == 3 and (60, "INFO") not in got and (-60, "INFO") not in got
+    assert {k for k, level in got if level == "WARN"} == set(range(-55, 5, 5))
+    assert {k for k, level in got if level == "info"} == set(range(-50, 10, 5))
+
+
+def _topic(spark) -> str:
+    """A topic with records at window edges, null and undecodable names, redeliveries and ties."""
+    topic = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t, second = datetime.datetime(2026, 3, 2, 10, 0, 0), datetime.timedelta(seconds=1)
+    _records(spark, topic, "0", [
+        ("v", 0, 1, t, b"Beta"), ("v", 0, 2, t + 119 * second, b"Beta"), ("v", 0, 3, t + 120 * second, b"Beta"),
+        ("v", 0, 4, t + 60 * second, b"alpha"), ("v", 0, 5, t + 61 * second, b"alpha"), ("v", 0, 6, t, None)])
+    _records(spark, topic, "1", [
+        ("v", 0, 2, t + 119 * second, b"Beta"), ("v", 0, 2, t + 119 * second, b"Beta"), ("v", 1, 2, t - second, b"alpha"),
+        ("v", 0, 7, t, None), ("w", 0, 1, t, b"Zeta")])
+    return topic
+
+
+def _minutes(rows) -> dict:
+    start = datetime.datetime(2026, 3, 2, 10, 0, 0)
+    return {(int((r.window_start - start).total_seconds()) // 60, r.course_name): r.seconds_watched for r in rows}
+
+
+def test_tumbling_watch_time_by_hand(spark):
+    rows = stream_watch_time_tumbling(spark, _topic(spark)).collect()
+    assert all(r.window_end - r.window_start == datetime.timedelta(minutes=2) for r in rows)
+    assert _minutes(rows) == {(0, "Beta"): 10, (2, "Beta"): 5, (0, "alpha"): 10, (-2, "alpha"): 5, (0, None): 10, (0, "Zeta"): 5}
+
+
+def test_sliding_watch_time_by_hand(spark):
+    got = _minutes(stream_watch_sliding_totals(spark, _topic(spark)).collect())
+    assert {m: got.get((m, "Beta")) for m in (-60, -59, -58, -57, 0, 1, 2, 3)} == {
+        -60: None, -59: 5, -58: 10, -57: 15, 0: 15, 1: 10, 2: 5, 3: None}
+    assert {m for m, name in got if name == "Zeta"} == set(range(-59, 1))
+    assert got[-30, None] == 10 and got[-60, "alpha"] == 5 and got[0, "alpha"] == 10
+
+
+def test_leaderboard_by_hand(spark):
+    ranked = {}
+    for r in stream_watch_leaderboard(spark, _topic(spark)).collect():
+        ranked.setdefault(_minutes([r]).popitem()[0][0], {})[r.rank] = (r.course_name, r.seconds_watched)
+    # capitals sort before small letters, and nameless watch time takes no rank
+    assert ranked[-30] == {1: ("Beta", 15), 2: ("alpha", 15), 3: ("Zeta", 5)}
+    assert ranked[1] == {1: ("Beta", 10), 2: ("alpha", 10)} and ranked[2] == {1: ("Beta", 5)} and 3 not in ranked
+
+
+def test_late_records_republish_rankings(spark):
     topic, out = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    files = _split("view_records", topic, 3, src)
-    # the first file delivered again as a fourth file: every record in it is a redelivery
-    pq.write_table(pq.read_table(files[0]), os.path.join(topic, "view_records-3.parquet"))
-    for length, slide in ((TUMBLING_WINDOW, None), (SLIDING_WINDOW, SLIDING_SLIDE)):
-        run = tempfile.mkdtemp(prefix="run-", dir=out)
-        stream = watch_time(replayed_view_records(spark, topic, 1), length, slide)
-        run_available(stream, f"{run}/changes", f"{run}/cp", "update")
-        streamed = latest_per_key(spark, f"{run}/changes", [*WINDOW_KEYS, "course_name"], WATCH_TIME_SCHEMA)
-        batch = flatten_window(watch_time(read_table(spark, src, "view_records"), length, slide))
-        cols = [*WINDOW_KEYS, "course_name", "seconds_watched"]
-        assert normalise(streamed.select(cols).collect()) == normalise(batch.select(cols).collect())
+    t = datetime.datetime(2026, 3, 2, 10, 0, 0)
+    late = [("v", 0, 10 + n, t, b"Other") for n in range(2)]
+    for n, rows in enumerate(([("v", 0, 1, t, b"One")], [("v", 0, 2, t + datetime.timedelta(days=1), b"One")], late)):
+        _records(spark, topic, str(n), rows)
+        ingest_available(replayed_view_records(spark, topic), f"{out}/events", f"{out}/events_cp")
+        start_leaderboard(stored_events(spark, f"{out}/events"), f"{out}/board", f"{out}/cp", k=1,
+                          available_now=True).awaitTermination()
+        got = {r.window_start: r.course_name for r in latest_rankings(spark, f"{out}/board").collect()}
+        assert got[t] == ("Other" if n == 2 else "One") and len(got) == (60 if n == 0 else 120)
+    assert got[t + datetime.timedelta(days=1)] == "One"
+
+
+@pytest.mark.parametrize("job", [
+    decode_view_records, stream_log_level_window_counts, stream_log_parse_quality, stream_watch_leaderboard,
+    stream_watch_sliding_totals, stream_watch_time_tumbling, stream_watch_time_watermarked])
+def test_a_folder_of_parts_reads_like_a_file(spark, job):
+    name = "log_feed" if "log" in job.__name__ else "view_records"
+    table = pq.read_table(f"{data_dir('sf0.001')}/{name}.parquet").slice(0, 300)
+    one, parts = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    pq.write_table(table, f"{one}/{name}.parquet")
+    os.mkdir(f"{parts}/{name}.parquet")
+    for n in range(2):
+        pq.write_table(table.slice(150 * n, 150), f"{parts}/{name}.parquet/part-{n}.parquet")
+    rows = normalise(job(spark, one).collect())
+    assert rows and rows == normalise(job(spark, parts).collect())
 
 
 def test_event_ingest_resumes_without_duplicates(spark):
@@ -130,28 +193,6 @@ def test_watermark_drops_very_late_records_and_closes_windows(spark):
     assert rows[t] == 10
 
 
-def test_published_rankings_are_final(spark):
-    src = data_dir("sf0.001")
-    topic, out = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    _split("view_records", topic, 3, src)
-    far = datetime.datetime(2030, 1, 1)
-    # a record far in the future, made up for the test, moves the watermark past every window
-    _records(spark, topic, "9", [("sentinel", 0, 0, far, b"end")])
-    query = start_leaderboard(replayed_view_records(spark, topic, 1), f"{out}/ranks", f"{out}/cp", lateness="1 day",
-                              k=3, available_now=True)
-    query.awaitTermination()
-    published = all_rows(spark, f"{out}/ranks").where("window_start < '2029-01-01'")
-    records = read_table(spark, src, "view_records")
-    expected = rank_windows(flatten_window(watch_time(records, SLIDING_WINDOW, SLIDING_SLIDE)), 3)
-    late_cut = records.agg({"record_ts": "max"}).first()[0]
-    assert published.count() > 0
-    got = normalise(published.collect())
-    exp = normalise(expected.where(expected.window_end <= late_cut).collect())
-    extra = set(got) - set(normalise(expected.collect()))
-    assert not extra, sorted(extra)[:5]
-    assert len(got) >= len(exp)
-
-
 def test_parse_quality_stream_equals_batch_across_a_restart(spark):
     src = data_dir("odd")
     feed, later, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(3))
