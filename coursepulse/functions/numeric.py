@@ -9,18 +9,28 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Scale at which decimal values are summed exactly (scores and prices carry far fewer decimals).
-EXACT_SCALE = 6
+# Decimals of a value's coarse part, and of all of it, in exact sums.
+COARSE_SCALE = 6
+EXACT_SCALE = 17
 
 
-def exact_decimal(value: Column) -> Column:
-    """A double as a decimal of its shortest text (``0.1`` is exactly 0.1), for exact sums."""
-    return value.cast(f"decimal(38,{EXACT_SCALE})")
+def exact_sums(value: Column) -> Column:
+    """Aggregates of a double that are exact to 17 decimals: a struct of the count, sums and sums of products.
+
+    A double counts as the decimal of its shortest text (``0.1`` is exactly 0.1). Squares of 17
+    decimals don't fit a Spark decimal, so each value is the sum of a part with 6 decimals and a small
+    rest, whose products are summed apart. Values must stay below a million.
+    """
+    whole = value.cast(f"decimal(38,{EXACT_SCALE})")
+    coarse = whole.cast(f"decimal(12,{COARSE_SCALE})")
+    rest = (whole - coarse).cast(f"decimal({EXACT_SCALE},{EXACT_SCALE})")
+    return F.struct(F.count(value).alias("n"), F.sum(coarse).alias("c"), F.sum(rest).alias("r"),
+                    F.sum(coarse * coarse).alias("cc"), F.sum(coarse * rest).alias("cr"), F.sum(rest * rest).alias("rr"))
 
 
-def exact_mean_stddev(n: Column, total: Column, squares: Column, places: int = 2) -> Column:
-    """Mean and sample standard deviation from a count, an exact sum and an exact sum of squares,
-    each rounded half away from zero at ``places`` decimals of its exact value.
+def exact_mean_stddev(sums: Column, places: int = 2) -> Column:
+    """Mean and sample standard deviation from ``exact_sums``, each rounded half away from zero at
+    ``places`` decimals of its exact value.
 
     Returns a struct ``(mean, stddev)``: mean is null when n = 0, stddev when n < 2. The inputs
     are per-group aggregates, so this vectorised pandas step touches one row per group.
@@ -28,7 +38,7 @@ def exact_mean_stddev(n: Column, total: Column, squares: Column, places: int = 2
 
     # The helpers live inside the function so that the function ships to Python workers whole.
     @F.pandas_udf("mean double, stddev double")
-    def _stats(ns: pd.Series, sums: pd.Series, sqs: pd.Series) -> pd.DataFrame:
+    def _stats(groups: pd.DataFrame) -> pd.DataFrame:
         def _round_fraction(q: Fraction) -> float:
             scaled = q * 10**places
             magnitude = (abs(scaled) + Fraction(1, 2)).__floor__()
@@ -38,22 +48,23 @@ def exact_mean_stddev(n: Column, total: Column, squares: Column, places: int = 2
             return float(d.quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP))
 
         means, sds = [], []
-        for count, s, q in zip(ns, sums, sqs):
-            count = int(count) if not pd.isna(count) else 0
-            if count == 0 or s is None or pd.isna(s):
+        for count, *parts in groups[["n", "c", "r", "cc", "cr", "rr"]].itertuples(index=False):
+            count = int(count)
+            if count == 0:
                 means.append(None)
                 sds.append(None)
                 continue
-            s_frac = Fraction(Decimal(s))
+            c, r, cc, cr, rr = (Fraction(Decimal(part)) for part in parts)
+            s_frac = c + r
             means.append(_round_fraction(s_frac / count))
             if count < 2:
                 sds.append(None)
                 continue
-            var = (Fraction(Decimal(q)) - s_frac * s_frac / count) / (count - 1)
+            var = (cc + 2 * cr + rr - s_frac * s_frac / count) / (count - 1)
             with localcontext() as ctx:
                 ctx.prec = 60
                 root = (Decimal(var.numerator) / Decimal(var.denominator)).sqrt() if var > 0 else Decimal(0)
                 sds.append(_round_decimal(root))
         return pd.DataFrame({"mean": means, "stddev": sds})
 
-    return _stats(n, total, squares)
+    return _stats(sums)

@@ -26,6 +26,6 @@ def parse_loose_datetime(text: Column) -> Column:
     """Timestamp of ``y-M-d H:m:s`` text (zero padding optional); null when the text does not parse.
 
     The text must have exactly that shape: surrounding spaces or extra fields make it unparseable.
-    It is read as wall-clock time in the session time zone (UTC in every job here).
+    It is read as UTC, whatever the session time zone.
     """
-    return F.when(text.rlike(LOOSE_DATETIME_SHAPE), F.try_to_timestamp(text, F.lit(LOOSE_DATETIME_FORMAT)))
+    return F.when(text.rlike(LOOSE_DATETIME_SHAPE), F.try_to_timestamp(F.concat(text, F.lit(" +00:00")), F.lit(f"{LOOSE_DATETIME_FORMAT} xxx")))

@@ -40,14 +40,17 @@ def fit_kmeans(features: DataFrame, k: int, seed: int = KMEANS_SEED) -> KMeansMo
 
 
 def cluster_errors(assigned: DataFrame) -> DataFrame:
-    """Per cluster: size and sum of squared distances of its rows to the cluster mean."""
-    means = assigned.groupBy("prediction").agg(Summarizer.mean(F.col("features")).alias("centre"))
-    # one row per cluster, so the broadcast is bounded by k
-    joined = assigned.join(F.broadcast(means), "prediction")
-    diff = F.zip_with(vector_to_array("features"), vector_to_array("centre"), lambda a, b: (a - b) * (a - b))
-    return joined.groupBy("prediction").agg(
-        F.count(F.lit(1)).alias("size"), F.sum(F.aggregate(diff, F.lit(0.0), lambda acc, x: acc + x)).alias("sse")
+    """Per cluster: size and sum of squared distances of its rows to the cluster mean.
+
+    The distances follow from the sum of the vectors and of their squared lengths, in one pass.
+    """
+    values = vector_to_array("features")
+    squares = F.sum(F.aggregate(values, F.lit(0.0), lambda total, x: total + x * x))
+    sums = assigned.groupBy("prediction").agg(
+        F.count(F.lit(1)).alias("size"), vector_to_array(Summarizer.sum(F.col("features"))).alias("total"), squares.alias("squares")
     )
+    of_mean = F.aggregate("total", F.lit(0.0), lambda done, x: done + x * x) / F.col("size")
+    return sums.select("prediction", "size", F.greatest(F.col("squares") - of_mean, F.lit(0.0)).alias("sse"))
 
 
 @dataclass
@@ -59,33 +62,28 @@ class SweepResult:
 def sweep(features: DataFrame, ks: Sequence[int] = SWEEP_KS, parallelism: int = 4) -> SweepResult:
     """For each k: clusters used, smallest and largest size, assignment error and silhouette.
 
-    The feature table is persisted once and the fits for different k run as concurrent Spark
-    jobs, each distributed over the cluster.
+    The feature table is cached while the fits for different k run as concurrent Spark jobs, each
+    distributed over the cluster. Only a handful of rows per k comes back.
     """
-    features.persist(StorageLevel.MEMORY_AND_DISK)
+    features = features.persist(StorageLevel.MEMORY_AND_DISK)
     evaluator = ClusteringEvaluator(distanceMeasure="squaredEuclidean")
 
-    def fit_and_score(k: int):
+    def fit_and_score(k: int) -> tuple[KMeansModel, tuple]:
         model = fit_kmeans(features, k)
-        return k, model, evaluator.evaluate(model.transform(features))
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        fitted = list(pool.map(fit_and_score, ks))
-    parts, models = [], {}
-    for k, model, silhouette in fitted:
-        models[k] = model
         assigned = model.transform(features)
-        parts.append(
-            cluster_errors(assigned).agg(
-                F.lit(k).alias("k"), F.count(F.lit(1)).cast("int").alias("clusters"),
-                F.min("size").alias("min_size"), F.max("size").alias("max_size"), F.sum("sse").alias("wssse"),
-                F.lit(float(silhouette)).alias("silhouette"),
-            )
-        )
-    metrics = parts[0]
-    for p in parts[1:]:
-        metrics = metrics.unionByName(p)
-    return SweepResult(metrics, models)
+        clusters = cluster_errors(assigned).collect()
+        sizes = [c["size"] for c in clusters]
+        return model, (k, len(clusters), min(sizes), max(sizes), sum(c.sse for c in clusters), float(evaluator.evaluate(assigned)))
+
+    try:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            fitted = list(pool.map(fit_and_score, ks))
+    finally:
+        features.unpersist()
+    metrics = features.sparkSession.createDataFrame(
+        [row for _, row in fitted], "k INT, clusters INT, min_size BIGINT, max_size BIGINT, wssse DOUBLE, silhouette DOUBLE"
+    )
+    return SweepResult(metrics, {row[0]: model for model, row in fitted})
 
 
 def profile_segments(features: DataFrame, k: int = PROFILE_K) -> DataFrame:

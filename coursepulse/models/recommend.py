@@ -14,6 +14,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coursepulse.operators.ranking import with_global_position
 from coursepulse.plans.engagement import course_progress
 from coursepulse.sources.tables import read_table
 
@@ -31,24 +32,36 @@ def watched_ratings(views: DataFrame, chapters: DataFrame) -> DataFrame:
     )
 
 
-def fit_ratings(ratings: DataFrame, seed: int = ALS_SEED, blocks: int | None = None) -> ALSModel:
+@dataclass
+class RatingModel:
+    """A fitted factorisation, the numbers that stand for user ids in it, and the ratings it was fitted to."""
+
+    als: ALSModel
+    users: DataFrame  # user_id, user_number
+    ratings: DataFrame  # user_id, user_number, course_id, rating
+
+
+def fit_ratings(ratings: DataFrame, seed: int = ALS_SEED, blocks: int | None = None) -> RatingModel:
     """Explicit-rating ALS, 10 iterations, regularisation 0.1; unknown users and items score nothing.
 
     Users and courses are split into ``blocks`` blocks each (default: the cluster's default
     parallelism), so every iteration runs that many tasks per side instead of ALS's fixed ten.
-    User and course ids must fit a 32-bit integer, as ALS requires.
+    ALS takes 32-bit ids only, so users are numbered from 1 in the order of their ids. The numbered
+    ratings are kept in the shared checkpoint folder: they are computed once for all later steps.
     """
+    users = with_global_position(ratings.select("user_id").distinct(), [F.asc("user_id")], "user_number")
+    numbered = ratings.join(users, "user_id").select("user_id", "user_number", "course_id", "rating").checkpoint()
     n = blocks or max(1, ratings.sparkSession.sparkContext.defaultParallelism)
-    als = ALS(maxIter=ALS_ITERATIONS, regParam=ALS_REGULARISATION, userCol="user_id", itemCol="course_id",
+    als = ALS(maxIter=ALS_ITERATIONS, regParam=ALS_REGULARISATION, userCol="user_number", itemCol="course_id",
               ratingCol="rating", coldStartStrategy="drop", seed=seed, implicitPrefs=False,
               numUserBlocks=n, numItemBlocks=n)
-    return als.fit(ratings)
+    return RatingModel(als.fit(numbered), users, numbered)
 
 
-def _positions(recs: DataFrame) -> DataFrame:
+def _positions(recs: DataFrame, users: DataFrame) -> DataFrame:
     """Flatten ALS recommendation lists and number them by rating, ties by course id."""
-    flat = recs.select("user_id", F.explode("recommendations").alias("r")).select(
-        F.col("user_id").cast("long").alias("user_id"), F.col("r.course_id").alias("course_id"),
+    flat = recs.join(users, "user_number").select("user_id", F.explode("recommendations").alias("r")).select(
+        "user_id", F.col("r.course_id").alias("course_id"),
         F.col("r.rating").alias("rating"),
     )
     # each user holds at most TOP_N rows here
@@ -62,11 +75,11 @@ class Recommendations:
     history: DataFrame  # user_id, course_id, rating: what the requested users watched
 
 
-def recommend_for_users(ratings: DataFrame, model: ALSModel, users: Sequence[int], n: int = TOP_N) -> Recommendations:
+def recommend_for_users(model: RatingModel, users: Sequence[int], n: int = TOP_N) -> Recommendations:
     """Top ``n`` courses for the requested users, flagging courses they already watched."""
-    requested = ratings.select("user_id").where(F.col("user_id").isin(*users)).distinct()
-    recs = _positions(model.recommendForUserSubset(requested, n))
-    history = ratings.where(F.col("user_id").isin(*users))
+    requested = model.users.where(F.col("user_id").isin(*users))
+    recs = _positions(model.als.recommendForUserSubset(requested, n), requested)
+    history = model.ratings.where(F.col("user_id").isin(*users)).select("user_id", "course_id", "rating")
     flagged = recs.join(history.select("user_id", "course_id", F.lit(True).alias("watched")), ["user_id", "course_id"], "left")
     return Recommendations(
         flagged.select("user_id", "position", "course_id", "rating", F.coalesce("watched", F.lit(False)).alias("watched")),
@@ -74,16 +87,15 @@ def recommend_for_users(ratings: DataFrame, model: ALSModel, users: Sequence[int
     )
 
 
-def recommend_for_all(model: ALSModel, n: int = TOP_N) -> DataFrame:
+def recommend_for_all(model: RatingModel, n: int = TOP_N) -> DataFrame:
     """Top ``n`` courses for every user the model knows."""
-    return _positions(model.recommendForAllUsers(n))
+    return _positions(model.als.recommendForAllUsers(n), model.users)
 
 
-def predict_ratings(ratings: DataFrame, model: ALSModel) -> DataFrame:
+def predict_ratings(model: RatingModel) -> DataFrame:
     """The model's score next to each observed rating."""
-    return model.transform(ratings).select(
-        F.col("user_id").cast("long").alias("user_id"), F.col("course_id").cast("int").alias("course_id"),
-        F.col("rating").alias("proportion_watched"), "prediction",
+    return model.als.transform(model.ratings).select(
+        "user_id", F.col("course_id").cast("int").alias("course_id"), F.col("rating").alias("proportion_watched"), "prediction"
     )
 
 
@@ -93,8 +105,7 @@ def _ratings(spark: SparkSession, root: str) -> DataFrame:
 
 def course_recommendations(spark: SparkSession, root: str, users: Sequence[int] = DEFAULT_USERS) -> DataFrame:
     """Five recommended courses for requested users, flagging courses already watched."""
-    ratings = _ratings(spark, root)
-    return recommend_for_users(ratings, fit_ratings(ratings), users).recommendations
+    return recommend_for_users(fit_ratings(_ratings(spark, root)), users).recommendations
 
 
 def recommend_all_users(spark: SparkSession, root: str) -> DataFrame:
@@ -104,5 +115,4 @@ def recommend_all_users(spark: SparkSession, root: str) -> DataFrame:
 
 def course_rating_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Predicted rating for each observed user-course pair."""
-    ratings = _ratings(spark, root)
-    return predict_ratings(ratings, fit_ratings(ratings))
+    return predict_ratings(fit_ratings(_ratings(spark, root)))

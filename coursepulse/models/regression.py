@@ -44,6 +44,18 @@ class RegressionReport:
         """Append predictions to rows prepared like the training rows."""
         return self.model.transform(self.features.transform(df))
 
+    def save(self, path: str) -> None:
+        """Write the model with its category encodings and metrics under ``path``, which must be new."""
+        self.features.save(f"{path}/features")
+        self.model.save(f"{path}/model")
+        self.metrics.write.parquet(f"{path}/metrics")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> RegressionReport:
+        """A saved model, ready to score rows in a later job."""
+        return cls(PipelineModel.load(f"{path}/features"), LinearRegressionModel.load(f"{path}/model"),
+                   spark.read.parquet(f"{path}/metrics"))
+
 
 def _split_metrics(model, features: PipelineModel, training: DataFrame, holdout: DataFrame,
                    reg: float, enet: float) -> DataFrame:

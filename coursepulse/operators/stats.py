@@ -12,15 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def pearson(a: str, b: str) -> Column:
-    """Pearson correlation over rows where both columns are non-null.
-
-    Null when fewer than two such rows exist or either column is constant on them.
-    """
-    x, y = F.col(a).cast("double"), F.col(b).cast("double")
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-
-
 def _long_form(wide: DataFrame, structs: list[Column]) -> DataFrame:
     return wide.select(F.inline(F.array(*structs)))
 

@@ -70,7 +70,8 @@ def watched_share_matrix(views: DataFrame, chapters: DataFrame,
                          courses: Sequence[int] = DEFAULT_MATRIX_COURSES) -> DataFrame:
     """User-by-course matrix of watched share x 100 for the listed courses; column ``course_<id>``."""
     listed = chapters.where(F.col("course_id").isin(*courses))
-    progress = course_progress(views, listed)
+    wanted = join_lookup(views, listed.select("chapter_id"), "chapter_id", "left_semi")
+    progress = course_progress(wanted, listed)
     matrix = (
         progress.groupBy("user_id")
         .pivot("course_id", list(courses))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.functions.numeric import exact_decimal, exact_mean_stddev
+from coursepulse.functions.numeric import exact_mean_stddev, exact_sums
 from coursepulse.functions.rules import exam_passed
 from coursepulse.sources.tables import read_table
 
@@ -33,13 +33,12 @@ def subject_year_pivot(exams: DataFrame, years: Sequence[int] | None = None, pla
     rounded half away from zero from those exact sums, and the small cell table is pivoted.
     ``years`` fixes the pivot columns (else the years present are used).
     """
-    score = exact_decimal(F.col("score"))
     sums = (
         exams.where(F.col("year").isNotNull())
         .groupBy("subject", "year")
-        .agg(F.count(score).alias("n"), F.sum(score).alias("s"), F.sum(score * score).alias("q"))
+        .agg(exact_sums(F.col("score")).alias("sums"))
     )
-    stats = exact_mean_stddev(F.col("n"), F.col("s"), F.col("q"), places)
+    stats = exact_mean_stddev(F.col("sums"), places)
     cells = sums.select(
         "subject", "year", stats.getField("mean").alias("avg_score"), stats.getField("stddev").alias("stddev_score")
     )

@@ -1,14 +1,13 @@
 """Loading raw feeds into clean tables with a quarantine for rows that fail a check.
 
-Each loader writes two Parquet tables under an output folder: ``clean`` and ``quarantine``. Every
-input row lands in exactly one of them. Both writes are map-only scans of the source (the lookup
-is broadcast when proven small), overwrite their own folder, and so can be re-run after a failure
-without leaving duplicates behind.
+Each loader reads its source once, marks every row with its outcome and writes one Parquet table
+partitioned by it: ``outcome=clean`` and ``outcome=quarantine``. A run overwrites its own folder, so it
+can be repeated after a failure without leaving duplicates behind.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.operators.joins import broadcast_if_small
@@ -17,55 +16,51 @@ from coursepulse.session import run_folder
 from coursepulse.sources.tables import read_table
 
 
-def split_chapter_views(views: DataFrame, chapters: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantine): known-chapter views de-duplicated with their course, and unknown-chapter rows."""
-    catalog = broadcast_if_small(chapters.select("chapter_id", "course_id"))
-    clean = (
-        views.dropDuplicates(["user_id", "chapter_id", "viewed_at"])
-        .join(catalog, "chapter_id")
-        .select("user_id", "chapter_id", "course_id", "viewed_at")
-    )
-    quarantine = views.join(catalog, "chapter_id", "left_anti").select("user_id", "chapter_id", "viewed_at")
-    return clean, quarantine
+CLEAN, QUARANTINE = "clean", "quarantine"
 
 
-def split_log_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantine): typed events of valid lines, and invalid lines with their arrival time."""
-    parsed = parse_events(lines)
-    clean = parsed.where(F.col("valid")).select("received_at", "level", "event_time", "message")
-    quarantine = parsed.where(~F.col("valid")).select("received_at", "line")
-    return clean, quarantine
+def _outcome(good: Column) -> Column:
+    return F.when(good, F.lit(CLEAN)).otherwise(F.lit(QUARANTINE)).alias("outcome")
 
 
-def write_split(clean: DataFrame, quarantine: DataFrame, out: str) -> tuple[str, str]:
-    """Write both tables under ``out``; returns their paths."""
-    clean_path, quarantine_path = f"{out}/clean", f"{out}/quarantine"
-    clean.write.mode("overwrite").parquet(clean_path)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
-    return clean_path, quarantine_path
+def sorted_chapter_views(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """Views with their course and outcome.
 
+    Views of known chapters are clean, exact repeats collapsed to one row. Those of unknown chapters are
+    set aside with all their repeats, as they arrived.
+    """
+    catalog = broadcast_if_small(chapters.select("chapter_id", "course_id", F.lit(True).alias("known")))
+    counted = views.groupBy("user_id", "chapter_id", "viewed_at").agg(F.count(F.lit(1)).cast("int").alias("copies"))
+    copies = F.when(F.col("known"), F.lit(1)).otherwise(F.col("copies"))
+    return (counted.join(catalog, "chapter_id", "left")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+            .select("user_id", "chapter_id", "course_id", "viewed_at", _outcome(F.coalesce("known", F.lit(False)))))
 
-def load_chapter_views(spark: SparkSession, root: str, out: str) -> tuple[str, str]:
-    """Read raw chapter views with the declared schema, write the clean and quarantine tables."""
-    views, chapters = read_table(spark, root, "chapter_views"), read_table(spark, root, "course_chapters")
-    return write_split(*split_chapter_views(views, chapters), out)
+
+def sorted_log_lines(lines: DataFrame) -> DataFrame:
+    """Every log line with its outcome: typed fields if it is valid, else the line as it arrived."""
+    typed = [F.when(F.col("valid"), F.col(c)).alias(c) for c in ("level", "event_time", "message")]
+    return parse_events(lines).select("received_at", *typed, F.when(~F.col("valid"), F.col("line")).alias("line"),
+                                      _outcome(F.col("valid")))
 
 
-def load_log_feed(spark: SparkSession, root: str, out: str) -> tuple[str, str]:
-    """Parse the raw log feed and write the typed events and the quarantined lines."""
-    return write_split(*split_log_lines(read_table(spark, root, "log_feed")), out)
+def write_outcomes(rows: DataFrame, out: str) -> DataFrame:
+    """Write rows under ``out``, partitioned by their outcome, and return the written table."""
+    rows.write.mode("overwrite").partitionBy("outcome").parquet(out)
+    return rows.sparkSession.read.schema(rows.schema).parquet(out)
 
 
 def ingest_chapter_views(spark: SparkSession, root: str) -> DataFrame:
     """Load raw chapter views into a clean view table, setting aside views of unknown chapters."""
-    clean_path, _ = load_chapter_views(spark, root, run_folder(spark, "ingest_chapter_views"))
-    return spark.read.parquet(clean_path)
+    views, chapters = read_table(spark, root, "chapter_views"), read_table(spark, root, "course_chapters")
+    written = write_outcomes(sorted_chapter_views(views, chapters), run_folder(spark, "ingest_chapter_views"))
+    return written.where(F.col("outcome") == CLEAN).drop("outcome")
 
 
 def parse_log_feed(spark: SparkSession, root: str) -> DataFrame:
     """Turn raw log lines into typed events, setting aside lines that are not a level and a date."""
-    clean_path, _ = load_log_feed(spark, root, run_folder(spark, "parse_log_feed"))
-    return spark.read.parquet(clean_path)
+    written = write_outcomes(sorted_log_lines(read_table(spark, root, "log_feed")), run_folder(spark, "parse_log_feed"))
+    return written.where(F.col("outcome") == CLEAN).drop("outcome", "line")
 
 
 INGEST_CHAPTER_VIEWS_SQL = """

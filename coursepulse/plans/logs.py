@@ -8,7 +8,7 @@ task before the shuffle by level.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.rules import MONTH_NAMES
@@ -49,11 +49,8 @@ def level_and_month(lines: DataFrame) -> DataFrame:
         fields.getItem(0).alias("level"),
         parse_loose_datetime(F.get(fields, 1)).alias("event_time"),
     )
-    return parsed.select(
-        "level",
-        F.date_format("event_time", "MMMM").alias("month"),
-        F.month("event_time").alias("month_number"),
-    )
+    day = utc_date(F.col("event_time"))
+    return parsed.select("level", F.date_format(day, "MMMM").alias("month"), F.month(day).alias("month_number"))
 
 
 def monthly_report(lines: DataFrame) -> DataFrame:
@@ -115,21 +112,27 @@ def error_bursts(lines: DataFrame, levels: tuple[str, ...] = ERROR_LEVELS, basel
     """Per hour of event time, from the first to the last hour of any valid line: error lines,
     the mean per hour over the (up to) ``baseline_hours`` hours before, and their ratio.
 
-    Lines are parsed by the loader's rules; only valid lines count. The hour grid is dense (hours
-    without errors count as 0 in the baseline) and holds one row per hour of the feed's time
-    span, whatever its volume, so the trailing window over it is small. The ratio is null for the
-    first hour and wherever the baseline is 0.
+    Lines are parsed by the loader's rules; only valid lines count. The result has a row for every hour
+    of the span, also for quiet ones, and a stray date can make that span long, so no task sees it as
+    a whole: days are dealt out and filled with their hours, and every hour with errors adds itself to
+    the baselines of the hours after it. The ratio is null for the first hour and wherever the baseline
+    is 0.
     """
     valid = parse_events(lines).where(F.col("valid"))
-    hour = F.date_trunc("hour", F.col("event_time"))
+    hour = F.floor(F.unix_seconds("event_time") / F.lit(3600))
     counts = valid.groupBy(hour.alias("hour")).agg(F.count_if(F.col("level").isin(*levels)).alias("errors"))
-    grid = counts.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).select(
-        F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 HOUR"))).alias("hour")
+    span = counts.agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
+    days = span.select("first", "last", F.explode(F.expr("sequence(first div 24 - 1, last div 24 + 1)")).alias("day"))
+    grid = days.repartition("day").select(
+        "first", "last", F.explode(F.sequence(F.col("day") * 24, F.col("day") * 24 + 23)).alias("hour")
+    ).where("hour between first and last")
+    after = F.explode(F.sequence(F.col("hour") + 1, F.col("hour") + baseline_hours)).alias("hour")
+    earlier = counts.where("errors > 0").select(after, "errors").groupBy("hour").agg(F.sum("errors").alias("before"))
+    hours_before = F.least(F.col("hour") - F.col("first"), F.lit(baseline_hours))
+    with_baseline = grid.join(counts, "hour", "left").join(earlier, "hour", "left").select(
+        F.timestamp_seconds(F.col("hour") * 3600).alias("hour"), F.coalesce("errors", F.lit(0)).alias("errors"),
+        F.try_divide(F.coalesce("before", F.lit(0)), hours_before).alias("baseline"),
     )
-    dense = grid.join(counts, "hour", "left").fillna(0, ["errors"])
-    before = Window.orderBy("hour").rowsBetween(-baseline_hours, -1)
-    # the grid has one row per hour of the time span (a year is 8,760 rows)
-    with_baseline = dense.select("hour", "errors", F.avg("errors").over(before).alias("baseline"))
     return with_baseline.withColumn("ratio", F.try_divide(F.col("errors"), F.nullif(F.col("baseline"), F.lit(0.0))))
 
 

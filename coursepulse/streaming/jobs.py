@@ -21,7 +21,7 @@ from coursepulse.functions.text import first_field
 from coursepulse.plans.logs import parse_quality
 from coursepulse.plans.records import RECORD_KEY, SECONDS_PER_RECORD, decode_records
 from coursepulse.session import run_folder
-from coursepulse.streaming.ingest import ingest_available, stored_events
+from coursepulse.streaming.ingest import ingest_available, read_events, stored_events
 from coursepulse.streaming.sinks import (
     BATCH_COLUMN,
     all_rows,
@@ -109,10 +109,10 @@ def start_leaderboard(events: DataFrame, path: str, checkpoint: str, k: int = LE
         spark = batch.sparkSession
         batch_folder_writer(minutes)(batch, batch_id)
         changed = spark.read.schema(WATCH_TIME_SCHEMA).parquet(f"{minutes}/{BATCH_COLUMN}={batch_id}")
-        hours = over_windows(changed, "course_name", "seconds_watched", SLIDING_WINDOW, SLIDING_SLIDE)
+        hours = changed.select("window_start").distinct().select(F.window("window_start", SLIDING_WINDOW, SLIDING_SLIDE))
         totals = over_windows(latest_per_key(spark, minutes, WATCH_KEYS, WATCH_TIME_SCHEMA), "course_name",
                               "seconds_watched", SLIDING_WINDOW, SLIDING_SLIDE)
-        ranked = rank_windows(totals.join(hours.select("window_start").distinct(), "window_start", "left_semi"), k)
+        ranked = rank_windows(totals.join(hours.select("window.start").distinct(), F.col("window_start") == F.col("start"), "left_semi"), k)
         ranked.write.mode("overwrite").parquet(f"{rankings}/{BATCH_COLUMN}={batch_id}")
 
     writer = watch_totals(events).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
@@ -142,11 +142,6 @@ def _events(spark: SparkSession, root: str, out: str) -> DataFrame:
     return stored_events(spark, f"{out}/events")
 
 
-def _watch_totals(spark: SparkSession, root: str, job: str) -> DataFrame:
-    out = run_folder(spark, job)
-    return _run_update(spark, watch_totals(_events(spark, root, out)), out, WATCH_TIME_SCHEMA, WATCH_KEYS)
-
-
 def stream_log_level_window_counts(spark: SparkSession, root: str) -> DataFrame:
     """Sliding one-minute counts of log lines per level, every five seconds, over the log feed."""
     out = run_folder(spark, "stream_log_level_window_counts")
@@ -167,12 +162,18 @@ def stream_log_parse_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_watch_time_tumbling(spark: SparkSession, root: str) -> DataFrame:
     """Seconds watched per course name in two-minute tumbling windows of record time."""
-    return over_windows(_watch_totals(spark, root, "stream_watch_time_tumbling"), "course_name", "seconds_watched", TUMBLING_WINDOW)
+    out = run_folder(spark, "stream_watch_time_tumbling")
+    return _run_update(spark, watch_totals(_events(spark, root, out), TUMBLING_WINDOW), out, WATCH_TIME_SCHEMA, WATCH_KEYS)
 
 
 def stream_watch_sliding_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Seconds watched per course name over the last hour, recomputed every minute."""
-    totals = _watch_totals(spark, root, "stream_watch_sliding_totals")
+    """Seconds watched per course name over the last hour, recomputed every minute.
+
+    The stream that never stops is the one filling the event table; each refresh adds up what is there.
+    """
+    out = run_folder(spark, "stream_watch_sliding_totals")
+    _events(spark, root, out)
+    totals = flatten_window(watch_totals(read_events(spark, f"{out}/events")))
     return over_windows(totals, "course_name", "seconds_watched", SLIDING_WINDOW, SLIDING_SLIDE)
 
 

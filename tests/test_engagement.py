@@ -23,17 +23,20 @@ TITLES = "course_id INT, title STRING"
 
 
 def _catalog(spark):
-    chapters = [(96, 1), (97, 1), (98, 1), (99, 2)] + [(c, 3) for c in range(100, 110)]
-    titles = [(1, "How to find a better job"), (2, "Work faster harder smarter until you drop"), (3, "Content Creation is a Mug's Game")]
+    chapters = [(11, 1), (12, 1), (13, 1), (21, 2)] + [(c, 3) for c in range(31, 43)]
+    titles = [(1, "Sourdough at home"), (2, "Tying knots"), (3, "Bicycle repair")]
     return spark.createDataFrame(chapters, CHAPTERS), spark.createDataFrame(titles, TITLES)
 
 
-def test_small_example_scores_10_6_0(spark):
+def test_points_of_several_viewers_add_up(spark):
     chapters, titles = _catalog(spark)
-    pairs = [(14, 96), (14, 97), (13, 96), (13, 96), (13, 96), (14, 99), (13, 100)]
+    # course 1: one viewer saw all 3 chapters (10 points), one saw 2 of 3 (4), one saw 1 of 3 (2);
+    # course 2: two viewers saw its only chapter; course 3: 4 of 12 chapters (2) and 1 of 12 (0)
+    pairs = [(50, 11), (50, 12), (50, 13), (51, 11), (51, 13), (51, 13), (52, 12), (51, 21), (53, 21), (50, 31)]
+    pairs += [(54, c) for c in (31, 35, 36, 42)]
     views = spark.createDataFrame([(u, c, None) for u, c in pairs], VIEWS)
     rows = score_courses(views, chapters, titles).orderBy("rank").collect()
-    assert [(r.course_id, r.score, r.rank) for r in rows] == [(2, 10, 1), (1, 6, 2), (3, 0, 3)]
+    assert [(r.course_id, r.score, r.rank) for r in rows] == [(2, 20, 1), (1, 16, 2), (3, 2, 3)]
 
 
 def test_bands_are_strict(spark):
@@ -68,16 +71,16 @@ def test_ties_rank_by_course_id(spark):
 def test_monthly_scores_ignore_undated_views(spark):
     chapters, titles = _catalog(spark)
     jan, feb = datetime.datetime(2026, 1, 31, 23, 59), datetime.datetime(2026, 2, 1, 0, 0)
-    views = spark.createDataFrame([(1, 99, jan), (1, 99, feb), (2, 99, None)], VIEWS)
+    views = spark.createDataFrame([(1, 21, jan), (1, 21, feb), (2, 21, None)], VIEWS)
     rows = sorted((r.month, r.course_id, r.score) for r in score_courses_monthly(views, chapters, titles).collect())
     assert rows == [(datetime.date(2026, 1, 1), 2, 10), (datetime.date(2026, 2, 1), 2, 10)]
 
 
 def test_share_and_matrix(spark):
     chapters, _ = _catalog(spark)
-    views = spark.createDataFrame([(5, 96, None), (5, 96, None), (5, 100, None), (6, 99, None)], VIEWS)
+    views = spark.createDataFrame([(5, 11, None), (5, 11, None), (5, 31, None), (6, 21, None)], VIEWS)
     share = {(r.user_id, r.course_id): (r.chapters_viewed, r.chapters_total) for r in course_progress(views, chapters).collect()}
-    assert share == {(5, 1): (1, 3), (5, 3): (1, 10), (6, 2): (1, 1)}
+    assert share == {(5, 1): (1, 3), (5, 3): (1, 12), (6, 2): (1, 1)}
     matrix = {r.user_id: r for r in watched_share_matrix(views, chapters, (1, 2)).collect()}
     assert set(matrix) == {5, 6}
     assert abs(matrix[5].course_1 - 100 / 3) < 1e-9 and matrix[5].course_2 is None and matrix[6].course_2 == 100.0

@@ -3,6 +3,7 @@ identities, k-means laws and well-formed recommendations."""
 
 from __future__ import annotations
 
+import datetime
 import random
 
 import numpy as np
@@ -10,12 +11,19 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from coursepulse.models.classification import fit_trial_models
+from coursepulse.models.classification import fit_inactivity_model, fit_trial_models
 from coursepulse.models.clustering import competitor_features, fit_kmeans, profile_segments, sweep
 from coursepulse.models.features import hash_split
 from coursepulse.models.metrics import label_rates, regression_metrics
 from coursepulse.models.recommend import fit_ratings, predict_ratings, recommend_for_all, recommend_for_users, watched_ratings
-from coursepulse.models.regression import fit_price_model, fit_repetitions
+from coursepulse.models.regression import (
+    RegressionReport,
+    fit_engagement_forecast,
+    fit_price_model,
+    fit_repetitions,
+    house_price_rows,
+    subscriber_rows,
+)
 from coursepulse.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -79,7 +87,7 @@ def test_kmeans_laws(spark):
     labels = np.array([r.prediction for r in assigned])
     centres = {c: points[labels == c].mean(axis=0) for c in set(labels)}
     dist = np.stack([((points - centres[c]) ** 2).sum(axis=1) for c in sorted(centres)], axis=1)
-    assert (np.array(sorted(centres))[dist.argmin(axis=1)] == labels).mean() > 0.99
+    assert (np.array(sorted(centres))[dist.argmin(axis=1)] == labels).all()
     profile = profile_segments(features).collect()
     assert sum(r.size for r in profile) == n and all(0 <= r.male_share <= 1 for r in profile)
 
@@ -108,12 +116,66 @@ def test_recommendations_are_distinct_and_sorted(spark):
         assert [r.position for r in rows] == list(range(1, len(rows) + 1))
         assert len({r.course_id for r in rows}) == len(rows)
         assert all(a.rating >= b.rating for a, b in zip(rows, rows[1:]))
-    subset = recommend_for_users(ratings, model, [7])
+    subset = recommend_for_users(model, [7])
     got = subset.recommendations.collect()
     watched = {r.course_id for r in subset.history.collect()}
     assert len(got) == 5 and all(r.watched == (r.course_id in watched) for r in got)
-    scored = predict_ratings(ratings, model).agg(
+    scored = predict_ratings(model).agg(
         F.sqrt(F.avg((F.col("prediction") - F.col("proportion_watched")) ** 2)).alias("rmse"),
         F.stddev_pop("proportion_watched").alias("sd"),
     ).first()
     assert scored.rmse < scored.sd
+
+
+def test_recommendations_take_user_ids_beyond_32_bits(spark):
+    rnd = random.Random(6)
+    users = [3_000_000_000 + i for i in range(20)] + [7]
+    ratings = spark.createDataFrame([(u, c, float(rnd.randint(1, 100))) for u in users for c in range(1, 9) if rnd.random() < 0.7],
+                                    "user_id BIGINT, course_id INT, rating DOUBLE")
+    model = fit_ratings(ratings)
+    assert {r.user_id for r in recommend_for_all(model).collect()} == set(users)
+    got = recommend_for_users(model, users[:1]).recommendations.collect()
+    assert {r.user_id for r in got} == {users[0]} and len(got) == 5
+    assert predict_ratings(model).select("user_id", "course_id").exceptAll(ratings.select("user_id", "course_id")).isEmpty()
+    assert predict_ratings(model).count() == ratings.count()
+
+
+def _subscribers(spark):
+    """Made-up subscriber months: those who watched little last month watch nothing next month."""
+    rnd, rows = random.Random(12), []
+    for i in range(900):
+        views = rnd.choice([0, 1, 2, 30, 40, 50])
+        after = 0 if views < 10 else 2 * views + 5
+        status = rnd.choice([False, False, False, True, None])
+        if status is not False:
+            after = 0 if views >= 10 else 500
+        rows.append((i, datetime.date(2026, 1, 1), rnd.choice(["card", None]), rnd.choice(["NL", "FR"]), rnd.choice([1, 12]),
+                     rnd.randint(0, 9), 30, 100, views, after, status))
+    return spark.createDataFrame(rows, "customer_id BIGINT, observation_date DATE, payment_method_type STRING, country STRING, "
+                                 "rebill_period_in_months INT, firstSub INT, age INT, all_time_views INT, last_month_views INT, "
+                                 "next_month_views INT, is_cancelled BOOLEAN")
+
+
+def test_inactivity_model_finds_a_planted_relation(spark):
+    subscribers = _subscribers(spark)
+    report = fit_inactivity_model(subscribers)
+    cells = report.confusion.collect()
+    _, holdout = hash_split(subscriber_rows(subscribers).withColumn("label", (F.col("next_month_views") == 0).cast("int").cast("double")), 10)
+    assert sum(c.cell_count for c in cells) == holdout.count() > 20
+    assert sum(c.cell_count for c in cells if c.label != c.prediction) == 0
+
+
+def test_forecast_finds_a_planted_relation(spark):
+    subscribers = _subscribers(spark)
+    rows = {r.split: r for r in fit_engagement_forecast(subscribers).metrics.collect()}
+    assert rows["training"].row_count + rows["holdout"].row_count == subscribers.where("is_cancelled = false").count()
+    assert rows["holdout"].r2 > 0.95
+
+
+def test_a_saved_model_gives_the_same_prices(spark, tmp_path):
+    houses = read_table(spark, data_dir("sf0.001"), "house_sales")
+    report = fit_price_model(houses)
+    report.save(f"{tmp_path}/model")
+    rows = house_price_rows(houses)
+    prices = lambda r: sorted(x.prediction for x in r.score(rows).select("prediction").collect())
+    assert prices(RegressionReport.load(spark, f"{tmp_path}/model")) == prices(report)

@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from coursepulse.operators.joins import join_lookup, join_with_default
+from coursepulse.operators.joins import broadcast_if_small, join_lookup, join_with_default, row_bytes
 from coursepulse.operators.ranking import top_k_per_group, with_global_position
 from coursepulse.operators.stats import correlation_pairs, describe_columns
 
@@ -29,13 +29,20 @@ def test_top_k_per_group(spark):
 
 
 def test_joins_with_defaults(spark):
-    visits = spark.createDataFrame([(4, 18), (6, 4), (10, 9)], "user_id INT, visits INT")
-    users = spark.createDataFrame([(i, n) for i, n in enumerate(["john", "bob", "alan", "doris", "marybelle", "raquel"], 1)], "user_id INT, name STRING")
-    assert join_lookup(visits, users, "user_id").count() == 2
-    left = join_with_default(visits, users.withColumn("name", F.upper("name")), "user_id", "left", {"name": "BLANK"})
-    assert {r.user_id: r.name for r in left.collect()} == {4: "DORIS", 6: "RAQUEL", 10: "BLANK"}
-    right = join_with_default(visits, users, "user_id", "right", {"visits": 0})
-    assert sorted((r.user_id, r.visits) for r in right.collect()) == [(1, 0), (2, 0), (3, 0), (4, 18), (5, 0), (6, 4)]
+    stock = spark.createDataFrame([("nut", 7), ("bolt", 0), ("cog", 3)], "part STRING, boxes INT")
+    shelves = spark.createDataFrame([("bolt", "A1"), ("cog", "B2"), ("washer", "C3")], "part STRING, shelf STRING")
+    assert {r.part for r in join_lookup(stock, shelves, "part").collect()} == {"bolt", "cog"}
+    left = join_with_default(stock, shelves, "part", "left", {"shelf": "unplaced"})
+    assert {r.part: r.shelf for r in left.collect()} == {"nut": "unplaced", "bolt": "A1", "cog": "B2"}
+    right = join_with_default(stock, shelves, "part", "right", {"boxes": 0})
+    assert {r.part: r.boxes for r in right.collect()} == {"bolt": 0, "cog": 3, "washer": 0}
+
+
+def test_lookups_are_broadcast_by_size(spark):
+    df = spark.createDataFrame([(i, "é" * 50) for i in range(10)], "id INT, title STRING")
+    assert df.agg(F.sum(row_bytes(df))).first()[0] == 10 * (16 + 100)
+    plan = lambda most: broadcast_if_small(df, most)._jdf.queryExecution().analyzed().toString()
+    assert "strategy=broadcast" in plan(1160) and "strategy=broadcast" not in plan(1159)
 
 
 def _pearson(xs, ys):

@@ -22,7 +22,7 @@ SKEW_SETTINGS = {
 
 @pytest.fixture
 def shuffle_joins_only(spark, monkeypatch):
-    monkeypatch.setattr(joins, "broadcast_if_small", lambda df, max_rows=0: df)
+    monkeypatch.setattr(joins, "broadcast_if_small", lambda df, max_bytes=0: df)
     before = {k: spark.conf.get(k, None) for k in SKEW_SETTINGS}
     for k, v in SKEW_SETTINGS.items():
         spark.conf.set(k, v)
