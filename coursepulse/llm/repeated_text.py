@@ -25,12 +25,12 @@ from pyspark.sql.types import BinaryType, IntegerType, StructType
 
 from coursepulse.llm.pieces import ranges
 from coursepulse.llm.suffixes import Suffixes
-from coursepulse.llm.textarrays import BLOCK_BYTES, BYTE_CODES, blocks, owner, prefix_hashes, span_hashes, text_bytes
+from coursepulse.llm.textarrays import BLOCK_BYTES, BYTE_CODES, blocks, mix, owner, prefix_hashes, span_hashes, text_bytes
 
 WINDOW = 50
 GRAM = 18
 #: Text for each group of hashes that is compared in one task.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 
 #: A stretch: its document, first window, number of windows, hash, and a hash of all its bytes.
 _STRETCH = np.dtype([("doc", "i8"), ("at", "i4"), ("windows", "i4"), ("gram", "u4"), ("whole", "u4")])
@@ -56,7 +56,8 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     first = np.flatnonzero(np.append(True, (least[1:] != least[:-1]) | (np.diff(at) != 1))[:len(at)])
     windows = np.diff(np.append(first, len(at)))
     at = at[first]
-    return at, windows, least[first], span_hashes(prefixes, at, at + windows - 1 + WINDOW)
+    # The smallest of many hashes is small, so it is spread over the whole range again.
+    return at, windows, mix(least[first]), span_hashes(prefixes, at, at + windows - 1 + WINDOW)
 
 
 def _packed(docs: DataFrame, n_parts: int) -> DataFrame:
@@ -184,7 +185,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     Ranges are in order and neither overlap nor touch. Only documents with such ranges have a row.
     ``doc_id`` names a document: repeated rows are one document, and rows without an id take no part.
     """
-    texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
+    texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_parts = max(1, math.ceil(size / GROUP_BYTES))
     marks = (_packed(texts, n_parts).groupBy("part").applyInArrow(_compared, _MARKS)
@@ -216,9 +217,13 @@ def document_repeats(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document repeats earlier ones, and a checksum of the rest. A null text is empty."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     content = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    present = F.col("doc_id").isNotNull() & F.col("text").isNotNull()
     removed = F.coalesce(F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start), F.lit(0))
     kept = F.when(F.col("spans").isNull(), content).otherwise(without_spans(content, F.col("spans")))
-    return docs.join(repeated_spans(docs), "doc_id", "left").select(
+    # Texts are filtered as in ``repeated_spans``, so that one shuffle of them serves both joins.
+    joined_docs = docs.where(present).join(repeated_spans(docs), "doc_id", "left").unionByName(
+        docs.where(~present), allowMissingColumns=True)
+    return joined_docs.select(
         "doc_id", F.octet_length(content).cast("long").alias("n_bytes"), removed.cast("long").alias("n_removed"),
         F.greatest(F.coalesce(F.size("spans"), F.lit(0)), F.lit(0)).cast("long").alias("n_spans"),
         F.sha2(kept, 256).alias("kept_sha256"))

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
-from coursepulse.llm.textarrays import BYTE_CODES, prefix_hashes, span_hashes
+from coursepulse.llm.textarrays import BYTE_CODES, prefix_hashes, shifts
 
 
 @dataclass
@@ -22,19 +22,29 @@ class Suffixes:
     starts: np.ndarray
     depth: int
     prefixes: np.ndarray = field(init=False)
+    shifts: np.ndarray = field(init=False)
 
     def __post_init__(self) -> None:
         self.prefixes = prefix_hashes(BYTE_CODES[self.data])
+        self.shifts = shifts(len(self.data))
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """How many bytes the suffixes ``a`` and ``b`` (numbers into ``starts``) have in common, up to ``depth``."""
         a, b = self.starts[a], self.starts[b]
-        low, high = np.zeros(len(a), np.int64), np.full(len(a), self.depth)
+        common = np.full(len(a), self.depth)
+        differ = np.flatnonzero(self.hashes(a, self.depth) != self.hashes(b, self.depth))
+        a, b = a[differ], b[differ]
+        low, high = np.zeros(len(a), np.int64), np.full(len(a), self.depth - 1)
         while (low < high).any():
             middle = (low + high + 1) // 2
-            same = span_hashes(self.prefixes, a, a + middle) == span_hashes(self.prefixes, b, b + middle)
+            same = self.hashes(a, middle) == self.hashes(b, middle)
             low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
-        return low
+        common[differ] = low
+        return common
+
+    def hashes(self, starts: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        """Hashes of the ``length`` bytes from each position; good for comparisons, though not evenly spread."""
+        return (self.prefixes[starts + length] - self.prefixes[starts]) * self.shifts[starts]
 
     def before(self, a: np.ndarray, b: np.ndarray, ties: np.ndarray) -> np.ndarray:
         """Whether each suffix ``a`` sorts before ``b``; ``ties`` decides where they are equal."""
@@ -44,12 +54,14 @@ class Suffixes:
         return np.where(equal, ties, self.data[self.starts[a] + at] < self.data[self.starts[b] + at])
 
     def order(self) -> np.ndarray:
-        """The suffixes in order. Their first eight bytes are sorted as numbers, and ties of these by merging."""
-        heads = np.zeros(len(self.starts), np.uint64)
-        for step in range(min(8, self.depth)):
-            heads = heads << np.uint64(8) | self.data[self.starts + step]
-        order = np.argsort(heads, kind="stable")
-        first = np.flatnonzero(np.append(True, heads[order][1:] != heads[order][:-1])[:len(order)])
+        """The suffixes in order. Their first bytes are sorted as numbers of eight each, and ties of these by merging."""
+        heads = np.zeros((min(3, self.depth // 8), len(self.starts)), np.uint64)
+        for word, head in enumerate(heads):
+            for step in range(8 * word, 8 * word + 8):
+                head[:] = head << np.uint64(8) | self.data[self.starts + step]
+        order = np.lexsort(heads[::-1]) if len(heads) else np.arange(len(self.starts))
+        new = (heads[:, order[1:]] != heads[:, order[:-1]]).any(0)
+        first = np.flatnonzero(np.append(True, new)[:len(order)])
         sizes = np.diff(np.append(first, len(order)))
         group, size = np.repeat(first, sizes), np.repeat(sizes, sizes)
         width = 1

@@ -110,7 +110,12 @@ def prefix_hashes(codes: np.ndarray) -> np.ndarray:
 
 def span_hashes(prefixes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of spans, from ``prefix_hashes``. Equal spans have equal hashes wherever they lie."""
-    return mix((prefixes[ends] - prefixes[starts]) * _power_tables(len(prefixes))[1][starts])
+    return mix((prefixes[ends] - prefixes[starts]) * shifts(len(prefixes))[starts])
+
+
+def shifts(size: int) -> np.ndarray:
+    """What the difference of two prefix hashes is multiplied with, by its start, to be comparable."""
+    return _power_tables(size)[1]
 
 
 def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
