@@ -14,6 +14,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +66,26 @@ def fit_inactivity_model(subscribers: DataFrame) -> InactivityReport:
     return InactivityReport(features, tuned.model, confusion_matrix(scored), tuned.reg_param, tuned.elastic_net_param)
 
 
+def latest_open_months(subscribers: DataFrame) -> DataFrame:
+    """One row per customer from their latest month, if any row of that month is uncancelled."""
+    rank = F.struct("observation_date", F.coalesce(~F.col("is_cancelled"), F.lit(False)).alias("open"), F.struct("*").alias("row"))
+    latest = subscribers.groupBy("customer_id").agg(F.max(rank).alias("latest"))
+    return latest.where("latest.open").select("latest.row.*")
+
+
+def score_inactivity(subscribers: DataFrame, report: InactivityReport) -> DataFrame:
+    """The probability that a customer watches nothing next month, for every current subscriber."""
+    rows = report.features.transform(subscriber_rows(latest_open_months(subscribers)))
+    return report.model.transform(rows).select("customer_id", "observation_date",
+                                               vector_to_array("probability")[1].alias("inactivity_probability"))
+
+
+def subscriber_inactivity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every current subscriber with the probability of watching nothing next month."""
+    subscribers = read_table(spark, root, "subscriber_months")
+    return score_inactivity(subscribers, fit_inactivity_model(subscribers))
+
+
 @dataclass
 class TrialReport:
     indexer: PipelineModel

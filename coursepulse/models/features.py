@@ -21,11 +21,16 @@ def split_bucket(columns: Sequence[str], salt: str = SPLIT_SALT) -> Column:
     return F.pmod(F.xxhash64(F.lit(salt), *[F.col(c) for c in columns]), F.lit(100))
 
 
+def in_holdout(holdout_percent: int, columns: Sequence[str], salt: str = SPLIT_SALT) -> Column:
+    """Whether ``hash_split`` on ``columns`` puts a row into the holdout."""
+    return split_bucket(columns, salt) < holdout_percent
+
+
 def hash_split(df: DataFrame, holdout_percent: int, columns: Sequence[str] | None = None,
                salt: str = SPLIT_SALT) -> tuple[DataFrame, DataFrame]:
     """(training, holdout) with about ``holdout_percent`` % of rows in the holdout."""
-    bucket = split_bucket(columns or df.columns, salt)
-    return df.where(bucket >= holdout_percent), df.where(bucket < holdout_percent)
+    held = in_holdout(holdout_percent, columns or df.columns, salt)
+    return df.where(~held), df.where(held)
 
 
 def one_hot_pipeline(categorical: Sequence[str], numeric_before: Sequence[str] = (),

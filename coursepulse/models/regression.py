@@ -10,9 +10,10 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.models.features import hash_split, one_hot_pipeline
+from coursepulse.models.features import hash_split, in_holdout, one_hot_pipeline
 from coursepulse.models.metrics import regression_metrics
 from coursepulse.models.tuning import tune_regularisation
+from coursepulse.session import run_folder
 from coursepulse.sources.tables import read_table
 
 PRICE_REG_PARAMS = (0.01, 0.1, 0.5)
@@ -144,6 +145,20 @@ def price_model(spark: SparkSession, root: str) -> DataFrame:
     return fit_price_model(read_table(spark, root, "house_sales")).metrics
 
 
+def price_with_saved_model(houses: DataFrame, path: str) -> DataFrame:
+    """Price house sales with a saved model. ``holdout`` marks rows that were kept from its training."""
+    rows = house_price_rows(houses).withColumn("holdout", in_holdout(HOLDOUT_PERCENT, house_price_rows(houses).columns))
+    scored = RegressionReport.load(houses.sparkSession, path).score(rows)
+    return scored.select("id", "date", F.col("label").alias("price"), F.col("prediction").alias("predicted_price"), "holdout")
+
+
+def house_price_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Fit and save the house-price model, then price all sales with the saved copy."""
+    houses, path = read_table(spark, root, "house_sales"), run_folder(spark, "house_price_model")
+    fit_price_model(houses).save(path)
+    return price_with_saved_model(houses, path)
+
+
 def engagement_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Tuned linear forecast of a subscriber's next-month views, with training and holdout metrics."""
     return fit_engagement_forecast(read_table(spark, root, "subscriber_months")).metrics

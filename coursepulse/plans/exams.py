@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.numeric import exact_mean_stddev, exact_sums
 from coursepulse.functions.rules import exam_passed
+from coursepulse.operators.joins import join_lookup
 from coursepulse.sources.tables import read_table
 
 EXAM_COLUMNS = ("student_id", "subject", "year", "score", "grade")
@@ -67,6 +68,32 @@ def _exams(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "exam_results")
 
 
+def grade_mismatches(exams: DataFrame, bands: DataFrame) -> DataFrame:
+    """Per subject and year: exams, and those whose letter grade is not the one that their score earns.
+
+    A score earns the grade with the highest ``min_score`` that it reaches; bands may share one.
+    Subjects and grades are compared without regard to case and outer spaces. Exams that lack a value,
+    or whose subject has no bands, are left out.
+    """
+    plain = lambda name: F.lower(F.trim(F.col(name)))
+    by_subject = bands.groupBy(plain("subject").alias("subject")).agg(
+        F.collect_list(F.struct("min_score", plain("grade").alias("grade"))).alias("bands"))
+    complete = exams.dropna(subset=["subject", "year", "score", "grade"]).where(~F.isnan("score"))
+    counted = complete.groupBy(plain("subject").alias("subject"), "year", "score", plain("grade").alias("grade")).agg(
+        F.count(F.lit(1)).alias("exams"))
+    reached = F.filter("bands", lambda b: b.min_score <= F.col("score"))
+    best = F.array_max(F.transform(reached, lambda b: b.min_score))
+    earned = F.exists("bands", lambda b: (b.min_score == best) & (b.grade == F.col("grade")))
+    return join_lookup(counted, by_subject, "subject").withColumn("earned", F.coalesce(earned, F.lit(False))).groupBy(
+        "subject", "year").agg(F.sum("exams").alias("exams"),
+                               F.sum(F.when(F.col("earned"), 0).otherwise(F.col("exams"))).alias("mismatches"))
+
+
+def exam_score_grade_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Exams per subject and year whose grade disagrees with the subject's score bands."""
+    return grade_mismatches(read_table(spark, root, "exam_results"), read_table(spark, root, "grade_bands"))
+
+
 def exam_pass_flags(spark: SparkSession, root: str) -> DataFrame:
     """Mark each exam as passed or failed by the subject's grade rule."""
     return with_pass_flag(_exams(spark, root))
@@ -123,3 +150,16 @@ EXAM_YEAR_PIVOT_SQL = "SELECT subject, " + ", ".join(
     f"round(stddev_samp(score) FILTER (WHERE year = {y}), 2) AS \"{y}_stddev_score\""
     for y in range(2005, 2021)
 ) + " FROM exam_results WHERE year IS NOT NULL GROUP BY subject"
+
+EXAM_SCORE_GRADE_MISMATCH_SQL = """
+WITH b AS (SELECT lower(trim(subject)) AS subject, lower(trim(grade)) AS grade, min_score FROM grade_bands),
+e AS (
+    SELECT row_number() OVER () AS id, lower(trim(subject)) AS subject, year, score, lower(trim(grade)) AS grade FROM exam_results
+    WHERE subject IS NOT NULL AND year IS NOT NULL AND score IS NOT NULL AND NOT isnan(score) AND grade IS NOT NULL
+),
+m AS (SELECT e.id, max(min_score) AS best FROM e JOIN b ON e.subject = b.subject AND b.min_score <= e.score GROUP BY e.id)
+SELECT subject, year, CAST(count(*) AS BIGINT) AS exams,
+       CAST(count(*) FILTER (WHERE NOT EXISTS (
+           SELECT 1 FROM b WHERE b.subject = e.subject AND b.grade = e.grade AND b.min_score = m.best)) AS BIGINT) AS mismatches
+FROM e LEFT JOIN m USING (id) WHERE subject IN (SELECT subject FROM b) GROUP BY subject, year
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from coursepulse.functions.decode import utf8_text
 from coursepulse.operators.arrival import with_prior_max
 from coursepulse.plans.lateness import LATENESS_THRESHOLDS
+from coursepulse.session import run_folder
 from coursepulse.sources.tables import read_table
 
 RECORD_KEY = ("topic", "kafka_partition", "record_offset")
@@ -81,6 +82,48 @@ def view_record_totals(spark: SparkSession, root: str) -> DataFrame:
     return topic_totals(read_table(spark, root, "view_records"))
 
 
+def attributed_watch_time(records: DataFrame, titles: DataFrame, seconds_per_record: int = SECONDS_PER_RECORD) -> DataFrame:
+    """Seconds watched per name that records carry, with the one course whose title it fits, if there is one.
+
+    Names and titles are compared in lower case without outer spaces and tabs. A title that several
+    courses share fits none of them. Payloads that are null, blank or not valid UTF-8 are the null name.
+    """
+    plain = lambda text: F.lower(F.trim(text, F.lit(" \t")))
+    payload = F.col("payload").cast("string")
+    name = F.nullif(F.when(F.is_valid_utf8(payload), plain(payload)), F.lit(""))
+    watched = records.dropDuplicates(list(RECORD_KEY)).groupBy(name.alias("name")).agg(
+        (F.count(F.lit(1)) * seconds_per_record).alias("seconds_watched"))
+    unique = titles.groupBy(plain(F.col("title")).alias("name")).agg(
+        F.count(F.lit(1)).alias("courses"), F.first("course_id").alias("course_id"), F.first("title").alias("title")
+    ).where("courses = 1").drop("courses")
+    return watched.join(unique, "name", "left")
+
+
+def course_watch_time(spark: SparkSession, root: str) -> DataFrame:
+    """Watch time of the view topic per course of the catalog.
+
+    The names that fit no single course are written, with their seconds, to the review table
+    ``set_aside`` in the run's folder.
+    """
+    out = run_folder(spark, "course_watch_time")
+    named = attributed_watch_time(read_table(spark, root, "view_records"), read_table(spark, root, "course_titles"))
+    named.write.parquet(f"{out}/names")
+    named = spark.read.schema(named.schema).parquet(f"{out}/names")
+    named.where("course_id is null").select("name", "seconds_watched").write.parquet(f"{out}/set_aside")
+    return named.where("course_id is not null").select("course_id", "title", "seconds_watched")
+
+
+COURSE_WATCH_TIME_SQL = """
+WITH r AS (SELECT DISTINCT topic, kafka_partition, record_offset, payload FROM view_records),
+n AS (SELECT lower(trim(try(decode(payload)), chr(32) || chr(9))) AS name FROM r),
+t AS (
+    SELECT lower(trim(title, chr(32) || chr(9))) AS name, any_value(course_id) AS course_id, any_value(title) AS title
+    FROM course_titles GROUP BY 1 HAVING count(*) = 1
+)
+SELECT course_id, title, CAST(5 * count(*) AS BIGINT) AS seconds_watched
+FROM n JOIN t USING (name) WHERE name <> '' GROUP BY course_id, title
+"""
+
 VIEW_RECORD_TOTALS_SQL = """
 WITH per_record AS (
     SELECT topic, kafka_partition, record_offset, count(*) AS copies,

@@ -10,14 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.text import clean_words
+from coursepulse.operators.arrival import with_prior_max
 from coursepulse.operators.joins import join_lookup
 from coursepulse.operators.ranking import top_k, top_k_per_group
 from coursepulse.sources.tables import read_table
 
+# A cue's time range, as caption files write it.
+TIME_LINE = r"^[0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3} --> [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}$"
 # Default stop words: common English function words that carry no topic.
 STOP_WORDS: tuple[str, ...] = (
     "the", "of", "and", "to", "in", "a", "is", "that", "it", "we", "you", "this", "for", "on", "with",
@@ -84,6 +87,39 @@ def keyword_cooccurrence(lines: DataFrame, keywords: int = 100, partners: int =
     return ranked.select("keyword", "keyword_rank", "rank", "word", "lines")
 
 
+def timed_cues(lines: DataFrame) -> DataFrame:
+    """One row per time line of a caption file, with its times in milliseconds and its speech.
+
+    Speech is the trimmed lines after the time line up to the next blank line or time line, joined by
+    spaces. Each line looks up the last time line before it along blocks of lines, so that a long file
+    is never ordered in one task.
+    """
+    text = F.trim(F.col("line"), F.lit(" \t"))
+    lines = lines.select("source_file", "line_no", text.alias("text")).withColumn(
+        "time_no", F.when(F.col("text").rlike(TIME_LINE), F.col("line_no")))
+    placed = with_prior_max(lines, "time_no", "cue_no", group=("source_file",), order="line_no", across_groups=False)
+    placed = placed.withColumn("cue_no", F.coalesce("time_no", "cue_no")).where("cue_no is not null")
+    is_speech = F.col("time_no").isNull()
+    cues = placed.groupBy("source_file", "cue_no").agg(
+        F.min(F.when(is_speech & (F.col("text") == ""), F.col("line_no"))).alias("blank_no"),
+        F.max(F.when(~is_speech, F.col("text"))).alias("time"),
+        F.array_sort(F.collect_list(F.when(is_speech, F.struct("line_no", "text")))).alias("speech"),
+    )
+    spoken = F.filter("speech", lambda s: F.col("blank_no").isNull() | (s.line_no < F.col("blank_no")))
+
+    def millis(at: int) -> Column:
+        hours, minutes, seconds, rest = (F.substring("time", at + step, size).cast("long") for step, size in ((0, 2), (3, 2), (6, 2), (9, 3)))
+        return ((hours * 60 + minutes) * 60 + seconds) * 1000 + rest
+
+    return cues.select("source_file", F.col("cue_no").alias("line_no"), millis(1).alias("start_ms"), millis(18).alias("end_ms"),
+                       F.array_join(F.transform(spoken, lambda s: s.text), " ").alias("text"))
+
+
+def caption_cues(spark: SparkSession, root: str) -> DataFrame:
+    """Timed cues of all caption files."""
+    return timed_cues(read_table(spark, root, "subtitle_lines"))
+
+
 def keyword_ranking(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The most frequent meaningful words across all subtitle text."""
     return rank_keywords(read_table(spark, root, "subtitle_lines"), k)
@@ -158,3 +194,25 @@ ranked AS (
 )
 SELECT * FROM ranked WHERE rank <= 10
 """
+
+CAPTION_CUES_SQL = """
+WITH l AS (SELECT source_file, line_no, trim(line, chr(32) || chr(9)) AS text FROM subtitle_lines),
+t AS (
+    SELECT *, regexp_full_match(text, '[0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3} --> [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}') AS is_time
+    FROM l
+),
+c AS (SELECT *, max(CASE WHEN is_time THEN line_no END) OVER w AS cue FROM t WINDOW w AS (PARTITION BY source_file ORDER BY line_no)),
+b AS (
+    SELECT *, max(CASE WHEN text = '' THEN 1 ELSE 0 END) OVER (PARTITION BY source_file, cue ORDER BY line_no) AS ended
+    FROM c WHERE cue IS NOT NULL
+),
+g AS (
+    SELECT source_file, cue, max(CASE WHEN is_time THEN text END) AS t,
+           coalesce(string_agg(text, ' ' ORDER BY line_no) FILTER (WHERE NOT is_time AND ended = 0), '') AS text
+    FROM b GROUP BY source_file, cue
+)
+SELECT source_file, cue AS line_no,
+       CAST(((t[1:2]::INT * 60 + t[4:5]::INT) * 60 + t[7:8]::INT) * 1000 + t[10:12]::INT AS BIGINT) AS start_ms,
+       CAST(((t[18:19]::INT * 60 + t[21:22]::INT) * 60 + t[24:25]::INT) * 1000 + t[27:29]::INT AS BIGINT) AS end_ms, text
+FROM g
+"""

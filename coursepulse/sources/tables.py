@@ -20,6 +20,7 @@ TABLE_SCHEMAS: dict[str, str] = {
     "log_feed": "received_at TIMESTAMP, line STRING",
     "subtitle_lines": "source_file STRING, line_no INT, line STRING",
     "exam_results": "student_id BIGINT, subject STRING, year INT, score DOUBLE, grade STRING",
+    "grade_bands": "subject STRING, grade STRING, min_score INT",
     "house_sales": (
         "id BIGINT, date STRING, price DOUBLE, bedrooms INT, bathrooms DOUBLE, sqft_living INT, "
         "sqft_lot INT, floors DOUBLE, waterfront INT, view INT, condition INT, grade INT, "

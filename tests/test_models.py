@@ -11,7 +11,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from coursepulse.models.classification import fit_inactivity_model, fit_trial_models
+from coursepulse.models.classification import fit_inactivity_model, fit_trial_models, score_inactivity
 from coursepulse.models.clustering import competitor_features, fit_kmeans, profile_segments, sweep
 from coursepulse.models.features import hash_split
 from coursepulse.models.metrics import label_rates, regression_metrics
@@ -22,6 +22,7 @@ from coursepulse.models.regression import (
     fit_price_model,
     fit_repetitions,
     house_price_rows,
+    house_price_scoring,
     subscriber_rows,
 )
 from coursepulse.sources.tables import read_table
@@ -179,3 +180,24 @@ def test_a_saved_model_gives_the_same_prices(spark, tmp_path):
     rows = house_price_rows(houses)
     prices = lambda r: sorted(x.prediction for x in r.score(rows).select("prediction").collect())
     assert prices(RegressionReport.load(spark, f"{tmp_path}/model")) == prices(report)
+
+
+def test_saved_price_model_scores_every_sale(spark):
+    houses = read_table(spark, data_dir("sf0.001"), "house_sales")
+    scored = house_price_scoring(spark, data_dir("sf0.001"))
+    assert scored.count() == house_price_rows(houses).count()
+    expected = {r.split: r for r in fit_price_model(houses).metrics.collect()}["holdout"]
+    held = regression_metrics(scored.where("holdout").selectExpr("price as label", "predicted_price as prediction")).first()
+    assert held.row_count == expected.row_count and abs(held.rmse / expected.rmse - 1) < 1e-6 and abs(held.r2 - expected.r2) < 1e-6
+
+
+def test_only_current_subscribers_are_scored(spark):
+    subscribers = _subscribers(spark)
+    later = subscribers.where("customer_id < 40").withColumn("observation_date", F.lit(datetime.date(2026, 2, 1)))
+    changed = later.withColumn("is_cancelled", F.when(F.col("customer_id") < 20, F.lit(True)).otherwise(F.lit(False)))
+    rows = subscribers.unionByName(changed)
+    scores = {r.customer_id: r for r in score_inactivity(rows, fit_inactivity_model(subscribers)).collect()}
+    current = {r.customer_id: r.last_month_views for r in subscribers.where("is_cancelled = false or customer_id < 40").collect()}
+    assert set(scores) == {c for c in current if c >= 20}
+    assert all((scores[c].inactivity_probability > 0.5) == (current[c] < 10) for c in scores)
+    assert scores[25].observation_date == datetime.date(2026, 2, 1)
