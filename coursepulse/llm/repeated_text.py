@@ -19,9 +19,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, StructType
 
 from coursepulse.llm.pieces import ranges
 from coursepulse.llm.suffixes import Suffixes
@@ -32,11 +31,34 @@ GRAM = 18
 #: Text for each group of hashes that is compared in one task.
 GROUP_BYTES = 8 << 20
 
-#: A stretch: its document, first window, number of windows, hash, and a hash of all its bytes.
-_STRETCH = np.dtype([("doc", "i8"), ("at", "i4"), ("windows", "i4"), ("gram", "u4"), ("whole", "u4")])
-_PACKED = StructType().add("part", IntegerType()).add("stretches", BinaryType())
-_MARKS = "doc_id long, start array<int>, end array<int>, key array<long>"
-_SNIPPETS = "part int, doc_id long, start int, end int, bytes binary"
+#: A stretch: its document and the document's group, first window, number of windows, hash, and a hash of all its bytes.
+_STRETCH = np.dtype([("doc", "i8"), ("group", "i4"), ("at", "i4"), ("windows", "i4"), ("gram", "u4"), ("whole", "u4")])
+#: A marked range of a document. Key -1: removed. Others are open, and share the key with what they are compared with.
+_MARK = np.dtype([("doc", "i8"), ("start", "i4"), ("end", "i4"), ("key", "i8")])
+_PACKED = "part int, packed binary"
+_SNIPPETS = "part int, group int, doc_id long, start int, end int, bytes binary"
+_CLEANED = "doc_id long, spans array<struct<start:int,end:int>>, kept binary"
+
+
+def _packed_by(part: np.ndarray, rows: np.ndarray) -> pa.Table:
+    """The rows of each part in one binary value, column by column, which compresses well."""
+    order = np.argsort(part, kind="stable")
+    found, first = np.unique(part[order], return_index=True)
+    packed = [b"".join(rows[name][one].tobytes() for name in rows.dtype.names) for one in np.split(order, first[1:])] if len(found) else []
+    return pa.table({"part": pa.array(found, pa.int32()), "packed": pa.array(packed, pa.binary())})
+
+
+def _unpacked(packed: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    values = [value.as_buffer() for value in packed]
+    sizes = [value.size // kind.itemsize for value in values]
+    rows, done = np.empty(sum(sizes), kind), 0
+    for value, size in zip(values, sizes, strict=True):
+        at = 0
+        for name in kind.names:
+            rows[name][done:done + size] = np.frombuffer(value, kind[name], size, at)
+            at += size * kind[name].itemsize
+        done += size
+    return rows
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -60,7 +82,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return at, windows, mix(least[first]), span_hashes(prefixes, at, at + windows - 1 + WINDOW)
 
 
-def _packed(docs: DataFrame, n_parts: int) -> DataFrame:
+def _stretches_by_hash(docs: DataFrame, n_parts: int) -> DataFrame:
     """The stretches of all texts, those of a block of texts and a part of the hashes together in one row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,35 +91,19 @@ def _packed(docs: DataFrame, n_parts: int) -> DataFrame:
                 at, windows, gram, whole = stretches(data, offsets)
                 text = owner(at, offsets)
                 rows = np.empty(len(at), _STRETCH)
-                rows["doc"], rows["at"], rows["windows"] = block["doc_id"].to_numpy()[text], at - offsets[text], windows
+                rows["doc"], rows["group"] = block["doc_id"].to_numpy()[text], block["group"].to_numpy()[text]
+                rows["at"], rows["windows"] = at - offsets[text], windows
                 rows["gram"], rows["whole"] = gram & np.uint64(0xFFFFFFFF), whole >> np.uint64(32)
                 part = ((gram >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype(np.int32)
-                order = np.argsort(part, kind="stable")
-                found, first = np.unique(part[order], return_index=True)
-                packed = [b"".join(rows[name][one].tobytes() for name in _STRETCH.names)
-                          for one in np.split(order, first[1:])] if len(found) else []
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(packed, pa.binary())], names=_PACKED.names)
-
-    return docs.select("doc_id", "text").mapInArrow(run, _PACKED)
+                yield from _packed_by(part, rows).to_batches()
 
-
-def _unpacked(packed: pa.ChunkedArray) -> np.ndarray:
-    values = [value.as_buffer() for value in packed if value.is_valid]
-    sizes = [value.size // _STRETCH.itemsize for value in values]
-    rows, done = np.empty(sum(sizes), _STRETCH), 0
-    for value, size in zip(values, sizes, strict=True):
-        at = 0
-        for name in _STRETCH.names:
-            rows[name][done:done + size] = np.frombuffer(value, _STRETCH[name], size, at)
-            at += size * _STRETCH[name].itemsize
-        done += size
-    return rows
+    return docs.mapInArrow(run, _PACKED)
 
 
 def _compared(table: pa.Table) -> pa.Table:
-    """For each document its removed stretches (key -1) and its open ones (key: what their hash has in common)."""
+    """The removed and the open stretches among those of one part of the hashes, by groups of documents."""
     part = table["part"][0].as_py()
-    rows = _unpacked(table["stretches"])
+    rows = _unpacked(table["packed"], _STRETCH)
     both = rows["gram"].astype(np.uint64) << np.uint64(32) | rows["whole"]
     order = np.lexsort((rows["doc"], both))
     rows, both = rows[order], both[order]
@@ -108,45 +114,41 @@ def _compared(table: pa.Table) -> pa.Table:
     shared = np.minimum.reduceat(rows["doc"], gram) < np.maximum.reduceat(rows["doc"], gram)
     varied = np.diff(np.append(np.searchsorted(same, gram), len(same))) > 1
     removed = rows["doc"] > earliest
-    open_ = ~removed & np.repeat(shared & varied, sizes)
-    key = np.where(removed, -1, np.int64(part) << np.int64(32) | rows["gram"])
-    chosen = np.flatnonzero(removed | open_)
+    chosen = np.flatnonzero(removed | np.repeat(shared & varied, sizes))
     chosen = chosen[np.argsort(rows["doc"][chosen], kind="stable")]
-    rows, key = rows[chosen], key[chosen]
-    doc, first = np.unique(rows["doc"], return_index=True)
-    lists = pa.array(np.append(first, len(rows)), pa.int32())
-    listed = lambda values, kind: pa.ListArray.from_arrays(lists, pa.array(values, kind))
-    return pa.table({"doc_id": pa.array(doc, pa.int64()), "start": listed(rows["at"], pa.int32()),
-                     "end": listed(rows["at"] + rows["windows"] - 1 + WINDOW, pa.int32()), "key": listed(key, pa.int64())})
-
-
-def _snippets(marked: DataFrame, n_parts: int) -> DataFrame:
-    """The bytes of each open stretch, and the removed stretches, joined where they meet, without bytes."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch, "text", BLOCK_BYTES):
-                data, offsets = text_bytes(block["text"])
-                marks = block["marks"]
-                each = marks.flatten()
-                start, end, key = (each.field(name).flatten().to_numpy() for name in ("start", "end", "key"))
-                of_mark = np.repeat(np.arange(len(marks)), marks.value_lengths().to_numpy())
-                text = np.repeat(of_mark, each.field("start").value_lengths().to_numpy())
-                gone, start, end = key == -1, start + offsets[text], end + offsets[text]
-                a, b = joined(start[gone], end[gone], offsets)
-                start, end = np.concatenate((start[~gone], a)), np.concatenate((end[~gone], b))
-                size = np.concatenate((end[:len(end) - len(a)] - start[:len(end) - len(a)], np.zeros(len(a), np.int64)))
-                text = owner(start, offsets)
-                doc = block["doc_id"].to_numpy()[text]
-                part = np.concatenate((key[~gone], doc[len(doc) - len(a):])) % n_parts
-                content = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(size), [
-                    None, pa.py_buffer(np.concatenate(([0], np.cumsum(size))).astype(np.int64)),
-                    pa.py_buffer(data[ranges(start, size)].tobytes())])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(part, pa.int32()), pa.array(doc), pa.array(start - offsets[text], pa.int32()),
-                     pa.array(end - offsets[text], pa.int32()), content.cast(pa.binary())],
-                    names=["part", "doc_id", "start", "end", "bytes"])
-
-    return marked.mapInArrow(run, _SNIPPETS)
+    rows, removed = rows[chosen], removed[chosen]
+    marks = np.empty(len(rows), _MARK)
+    marks["doc"], marks["start"], marks["end"] = rows["doc"], rows["at"], rows["at"] + rows["windows"] - 1 + WINDOW
+    marks["key"] = np.where(removed, -1, np.int64(part) << np.int64(32) | rows["gram"])
+    return _packed_by(rows["group"], marks)
+
+
+def _placed(docs: np.ndarray, offsets: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Marks of documents as positions in the bytes of their texts, in which a repeated row counts each time."""
+    marks = marks[np.argsort(marks["doc"], kind="stable")]
+    first, last = np.searchsorted(marks["doc"], docs), np.searchsorted(marks["doc"], docs, "right")
+    each = ranges(first, last - first)
+    shift = np.repeat(offsets[:-1], last - first)
+    return marks["start"][each] + shift, marks["end"][each] + shift, marks["key"][each]
+
+
+def _snippets(texts: pa.Table, packed: pa.Table, n_parts: int) -> pa.Table:
+    """The bytes of each open stretch of a group of documents, and the removed ranges, joined, without bytes."""
+    data, offsets = text_bytes(texts["text"].combine_chunks())
+    docs = texts["doc_id"].to_numpy()
+    start, end, key = _placed(docs, offsets, _unpacked(packed["packed"], _MARK))
+    gone = key == -1
+    a, b = joined(start[gone], end[gone], offsets)
+    start, end, n_open = np.concatenate((start[~gone], a)), np.concatenate((end[~gone], b)), int((~gone).sum())
+    size = np.where(np.arange(len(start)) < n_open, end - start, 0)
+    text = owner(start, offsets)
+    group = np.full(len(start), texts["group"][0].as_py() if len(texts) else 0)
+    part = np.concatenate((key[~gone] % n_parts, group[n_open:]))
+    content = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(size), [
+        None, pa.py_buffer(np.concatenate(([0], np.cumsum(size))).astype(np.int64)), pa.py_buffer(data[ranges(start, size)].tobytes())])
+    return pa.table({"part": pa.array(part, pa.int32()), "group": pa.array(group, pa.int32()), "doc_id": docs[text],
+                     "start": pa.array(start - offsets[text], pa.int32()), "end": pa.array(end - offsets[text], pa.int32()),
+                     "bytes": content.cast(pa.binary())})
 
 
 def joined(start: np.ndarray, end: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,8 +161,8 @@ def joined(start: np.ndarray, end: np.ndarray, offsets: np.ndarray) -> tuple[np.
 
 
 def _sorted(table: pa.Table) -> pa.Table:
-    """The spans of open stretches whose windows an earlier document has; spans without bytes pass."""
-    doc, start, end = (table[name].to_numpy() for name in ("doc_id", "start", "end"))
+    """The ranges of open stretches whose windows an earlier document has; ranges without bytes pass."""
+    doc, group, start, end = (table[name].to_numpy() for name in ("doc_id", "group", "start", "end"))
     data, offsets = text_bytes(table["bytes"].combine_chunks())
     given = np.diff(offsets) == 0
     windows = np.maximum(np.diff(offsets) - WINDOW + 1, 0)
@@ -173,57 +175,56 @@ def _sorted(table: pa.Table) -> pa.Table:
     found = np.sort(order[ids > earliest])
     a, b = joined(suffixes.starts[found], suffixes.starts[found] + WINDOW, offsets)
     of = owner(a, offsets)
-    shift = start[of] - offsets[of]
-    return pa.table({"doc_id": np.concatenate((doc[given], doc[of])),
-                     "start": pa.array(np.concatenate((start[given], a + shift)), pa.int32()),
-                     "end": pa.array(np.concatenate((end[given], b + shift)), pa.int32())})
+    marks = np.empty(int(given.sum()) + len(of), _MARK)
+    marks["doc"], marks["key"] = np.concatenate((doc[given], doc[of])), -1
+    marks["start"] = np.concatenate((start[given], a - offsets[of] + start[of]))
+    marks["end"] = np.concatenate((end[given], b - offsets[of] + start[of]))
+    return _packed_by(np.concatenate((group[given], group[of])), marks)
+
+
+def _cleaned(texts: pa.Table, packed: pa.Table) -> pa.Table:
+    """Each text of a group of documents without its marked ranges, and these ranges, joined where they meet."""
+    data, offsets = text_bytes(texts["text"].combine_chunks())
+    start, end, _ = _placed(texts["doc_id"].to_numpy(), offsets, _unpacked(packed["packed"], _MARK))
+    start, end = joined(start, end, offsets)
+    text = owner(start, offsets)
+    keep = np.ones(len(data), bool)
+    keep[ranges(start, end - start)] = False
+    kept = np.concatenate(([0], np.cumsum(keep)))[offsets].astype(np.int64)
+    content = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(kept), pa.py_buffer(data[keep].tobytes())])
+    spans = pa.StructArray.from_arrays([pa.array(x - offsets[text], pa.int32()) for x in (start, end)], names=["start", "end"])
+    lists = pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32())
+    return pa.table({"doc_id": texts["doc_id"], "spans": pa.ListArray.from_arrays(lists, spans), "kept": content.cast(pa.binary())})
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``spans``, the byte ranges (end exclusive) covered by strings of earlier documents.
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``spans`` and ``kept`` for each row of ``docs``.
 
-    Ranges are in order and neither overlap nor touch. Only documents with such ranges have a row.
-    ``doc_id`` names a document: repeated rows are one document, and rows without an id take no part.
+    ``spans`` are the byte ranges (end exclusive) covered by 50-byte strings of documents with smaller
+    ids; they are in order and neither overlap nor touch. ``kept`` holds the other bytes; as ranges may
+    cut a character, it is binary. ``doc_id`` names a document: repeated rows are one document. Rows
+    without an id take no part, and a null text is empty.
+
+    Documents are dealt into groups of about ``GROUP_BYTES`` of text by their ids, and hashes into as
+    many parts. One shuffle of the texts serves both steps that need them.
     """
-    texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    docs = docs.select("doc_id", "text")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_parts = max(1, math.ceil(size / GROUP_BYTES))
-    marks = (_packed(texts, n_parts).groupBy("part").applyInArrow(_compared, _MARKS)
-             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "key")).alias("marks")))
-    spans = _snippets(texts.join(marks, "doc_id"), n_parts).groupBy("part").applyInArrow(_sorted, "doc_id long, start int, end int")
-    ordered = F.array_sort(F.collect_set(F.struct("start", "end")))
-    return spans.groupBy("doc_id").agg(_merged(ordered).alias("spans"))
-
-
-def _merged(spans: Column) -> Column:
-    def add(done: Column, span: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        longer = F.array(F.struct(last.start.alias("start"), F.greatest(last.end, span.end).alias("end")))
-        return (F.when(last.end >= span.start, F.concat(F.slice(done, 1, F.size(done) - 1), longer))
-                .otherwise(F.concat(done, F.array(span))))
-
-    return F.aggregate(spans, F.slice(spans, 1, 0), add)
-
-
-def without_spans(content: Column, spans: Column) -> Column:
-    """The bytes of ``content`` outside ``spans``; some may cut a character, so the result is binary."""
-    starts = F.concat(F.array(F.lit(0)), F.transform(spans, lambda s: s.end))
-    ends = F.concat(F.transform(spans, lambda s: s.start), F.array(F.octet_length(content)))
-    kept = F.zip_with(starts, ends, lambda a, b: F.substring(content, a + 1, b - a))
-    return F.aggregate(kept, F.lit(b""), lambda done, piece: F.concat(done, piece))
+    known = F.col("doc_id").isNotNull()
+    texts = docs.where(known).withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(n_parts)).cast("int"))
+    by_group = lambda marks: texts.groupBy("group").cogroup(marks.withColumnRenamed("part", "group").groupBy("group"))
+    marks = _stretches_by_hash(texts, n_parts).groupBy("part").applyInArrow(_compared, _PACKED)
+    snippets = by_group(marks).applyInArrow(lambda texts, marks: _snippets(texts, marks, n_parts), _SNIPPETS)
+    removed = snippets.groupBy("part").applyInArrow(_sorted, _PACKED)
+    nothing = F.array().cast("array<struct<start:int,end:int>>")
+    return by_group(removed).applyInArrow(_cleaned, _CLEANED).unionByName(docs.where(~known).select(
+        "doc_id", nothing.alias("spans"), F.coalesce("text", F.lit("")).cast("binary").alias("kept")))
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
-    """How much of every document repeats earlier ones, and a checksum of the rest. A null text is empty."""
-    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    content = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    present = F.col("doc_id").isNotNull() & F.col("text").isNotNull()
-    removed = F.coalesce(F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start), F.lit(0))
-    kept = F.when(F.col("spans").isNull(), content).otherwise(without_spans(content, F.col("spans")))
-    # Texts are filtered as in ``repeated_spans``, so that one shuffle of them serves both joins.
-    joined_docs = docs.where(present).join(repeated_spans(docs), "doc_id", "left").unionByName(
-        docs.where(~present), allowMissingColumns=True)
-    return joined_docs.select(
-        "doc_id", F.octet_length(content).cast("long").alias("n_bytes"), removed.cast("long").alias("n_removed"),
-        F.greatest(F.coalesce(F.size("spans"), F.lit(0)), F.lit(0)).cast("long").alias("n_spans"),
-        F.sha2(kept, 256).alias("kept_sha256"))
+    """How much of every document repeats earlier ones, and a checksum of the rest."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    return without_repeats(spark.read.parquet(f"{root}/documents.parquet")).select(
+        "doc_id", (F.octet_length("kept") + removed).cast("long").alias("n_bytes"), removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
