@@ -85,6 +85,11 @@ class WordModel:
         chosen = np.sort(chosen[differs[chosen] >= evidence]).astype(np.int32)
         if not len(chosen):
             return cls(chosen, np.zeros(0), bias)
+        # Every feature bounds the share of toxic text: unlabelled text has it at least that share times as
+        # often as toxic text does. This matters where toxic documents are labelled more often than others.
+        telling = np.argsort(-np.where(p > u, differs, 0), kind="stable")[:20]
+        bound = ((u + 2 * np.sqrt(u / sizes[1])) / np.maximum(p, 1e-9))[telling].min()
+        prior = float(np.clip(min(prior, bound), 1e-3, 0.999))
 
         def rows(features: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             at = np.minimum(np.searchsorted(chosen, features), len(chosen) - 1)
@@ -116,7 +121,7 @@ class WordModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", where: Column | None = None) -> WordModel:
     """Fit to the documents labelled 1 and to a bounded choice of all documents, whose labels are not read.
 
-    The share of toxic text is that among the labelled rows. ``where`` is a condition on ``doc_id``
+    The share of toxic text is at most that among the labelled rows. ``where`` is a condition on ``doc_id``
     for every label that is used.
     """
     labels = labels.where(F.lit(True) if where is None else where)
