@@ -120,7 +120,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     own, and rows without an id have no group.
     """
     sketches = durable(map_texts(docs.where("doc_id is not null"), sketch, SKETCH, "sketch").select("doc_id", "sketch.*"))
-    distinct = sketches.where("code is not null").groupBy("code").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
+    # Kept apart from the joins with it, so that these can split a text that very many documents have.
+    distinct = durable(sketches.where("code is not null").groupBy("code").agg(
+        F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
     members = distinct.select("node", F.explode("bands").alias("band"))
     ends = members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     met = members.join(ends, "band").select("node", F.explode(F.array("low", "high")).alias("end")).where("node <> end")
