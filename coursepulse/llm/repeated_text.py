@@ -31,9 +31,14 @@ GRAM = 18
 #: Text for each group of hashes that is compared in one task.
 GROUP_BYTES = 8 << 20
 
+#: Stretches with one hash are compared in one task, unless there are more different ones than this. A
+#: string that so many documents have in different surroundings is compared window by window instead.
+COMMON_STRETCHES = 100_000
+
 #: A stretch: its document and the document's group, first window, number of windows, hash, and a hash of all its bytes.
 _STRETCH = np.dtype([("doc", "i8"), ("group", "i4"), ("at", "i4"), ("windows", "i4"), ("gram", "u4"), ("whole", "u4")])
-#: A marked range of a document. Key -1: removed. Others are open, and share the key with what they are compared with.
+#: A marked range of a document. Key -1: removed; key -2: open, with a very common hash.
+#: Others are open, and share the key with what they are compared with.
 _MARK = np.dtype([("doc", "i8"), ("start", "i4"), ("end", "i4"), ("key", "i8")])
 _PACKED = "part int, packed binary"
 _SNIPPETS = "part int, group int, doc_id long, start int, end int, bytes binary"
@@ -100,7 +105,7 @@ def _stretches_by_hash(docs: DataFrame, n_parts: int) -> DataFrame:
     return docs.mapInArrow(run, _PACKED)
 
 
-def _compared(table: pa.Table) -> pa.Table:
+def _compared(table: pa.Table, common_stretches: int) -> pa.Table:
     """The removed and the open stretches among those of one part of the hashes, by groups of documents."""
     part = table["part"][0].as_py()
     rows = _unpacked(table["packed"], _STRETCH)
@@ -112,14 +117,15 @@ def _compared(table: pa.Table) -> pa.Table:
     sizes = np.diff(np.append(gram, len(rows)))
     earliest = np.repeat(rows["doc"][same], np.diff(np.append(same, len(rows))))
     shared = np.minimum.reduceat(rows["doc"], gram) < np.maximum.reduceat(rows["doc"], gram)
-    varied = np.diff(np.append(np.searchsorted(same, gram), len(same))) > 1
+    variants = np.diff(np.append(np.searchsorted(same, gram), len(same)))
     removed = rows["doc"] > earliest
-    chosen = np.flatnonzero(removed | np.repeat(shared & varied, sizes))
+    chosen = np.flatnonzero(removed | np.repeat(shared & (variants > 1), sizes))
     chosen = chosen[np.argsort(rows["doc"][chosen], kind="stable")]
+    common = np.repeat(variants > common_stretches, sizes)[chosen]
     rows, removed = rows[chosen], removed[chosen]
     marks = np.empty(len(rows), _MARK)
     marks["doc"], marks["start"], marks["end"] = rows["doc"], rows["at"], rows["at"] + rows["windows"] - 1 + WINDOW
-    marks["key"] = np.where(removed, -1, np.int64(part) << np.int64(32) | rows["gram"])
+    marks["key"] = np.where(removed, -1, np.where(common, -2, np.int64(part) << np.int64(32) | rows["gram"]))
     return _packed_by(rows["group"], marks)
 
 
@@ -132,11 +138,34 @@ def _placed(docs: np.ndarray, offsets: np.ndarray, marks: np.ndarray) -> tuple[n
     return marks["start"][each] + shift, marks["end"][each] + shift, marks["key"][each]
 
 
+def _single_windows(data: np.ndarray, docs: np.ndarray, offsets: np.ndarray, start: np.ndarray, end: np.ndarray,
+                    key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The marks with very common stretches cut into their windows, which are keyed by their own bytes.
+
+    Of equal windows in this group of documents only those of the smallest id stay open, so however
+    common a window is, a group sends it once.
+    """
+    common = key == -2
+    if not common.any():
+        return start, end, key
+    window = np.unique(ranges(start[common], (end - start)[common] - WINDOW + 1))
+    code = span_hashes(prefix_hashes(BYTE_CODES[data]), window, window + WINDOW)
+    doc = docs[owner(window, offsets)]
+    order = np.lexsort((doc, code))
+    window, code, doc = window[order], code[order], doc[order]
+    first = np.flatnonzero(np.append(True, code[1:] != code[:-1]))
+    earliest = np.repeat(doc[first], np.diff(np.append(first, len(doc))))
+    keys = np.where(doc > earliest, -1, (code >> np.uint64(1)).astype(np.int64))
+    return (np.concatenate((start[~common], window)), np.concatenate((end[~common], window + WINDOW)),
+            np.concatenate((key[~common], keys)))
+
+
 def _snippets(texts: pa.Table, packed: pa.Table, n_parts: int) -> pa.Table:
     """The bytes of each open stretch of a group of documents, and the removed ranges, joined, without bytes."""
     data, offsets = text_bytes(texts["text"].combine_chunks())
     docs = texts["doc_id"].to_numpy()
     start, end, key = _placed(docs, offsets, _unpacked(packed["packed"], _MARK))
+    start, end, key = _single_windows(data, docs, offsets, start, end, key)
     gone = key == -1
     a, b = joined(start[gone], end[gone], offsets)
     start, end, n_open = np.concatenate((start[~gone], a)), np.concatenate((end[~gone], b)), int((~gone).sum())
@@ -197,7 +226,7 @@ def _cleaned(texts: pa.Table, packed: pa.Table) -> pa.Table:
     return pa.table({"doc_id": texts["doc_id"], "spans": pa.ListArray.from_arrays(lists, spans), "kept": content.cast(pa.binary())})
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, group_bytes: int = GROUP_BYTES, common_stretches: int = COMMON_STRETCHES) -> DataFrame:
     """``doc_id``, ``spans`` and ``kept`` for each row of ``docs``.
 
     ``spans`` are the byte ranges (end exclusive) covered by 50-byte strings of documents with smaller
@@ -205,16 +234,17 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     cut a character, it is binary. ``doc_id`` names a document: repeated rows are one document. Rows
     without an id take no part, and a null text is empty.
 
-    Documents are dealt into groups of about ``GROUP_BYTES`` of text by their ids, and hashes into as
+    Documents are dealt into groups of about ``group_bytes`` of text by their ids, and hashes into as
     many parts. One shuffle of the texts serves both steps that need them.
     """
     docs = docs.select("doc_id", "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_parts = max(1, math.ceil(size / GROUP_BYTES))
+    n_parts = max(1, math.ceil(size / group_bytes))
     known = F.col("doc_id").isNotNull()
     texts = docs.where(known).withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(n_parts)).cast("int"))
     by_group = lambda marks: texts.groupBy("group").cogroup(marks.withColumnRenamed("part", "group").groupBy("group"))
-    marks = _stretches_by_hash(texts, n_parts).groupBy("part").applyInArrow(_compared, _PACKED)
+    marks = _stretches_by_hash(texts, n_parts).groupBy("part").applyInArrow(
+        lambda table: _compared(table, common_stretches), _PACKED)
     snippets = by_group(marks).applyInArrow(lambda texts, marks: _snippets(texts, marks, n_parts), _SNIPPETS)
     removed = snippets.groupBy("part").applyInArrow(_sorted, _PACKED)
     nothing = F.array().cast("array<struct<start:int,end:int>>")
