@@ -14,7 +14,7 @@ from coursepulse.functions.rules import country_group, exam_passed, month_number
 from coursepulse.functions.sql import register_rule_functions, run_sql
 from coursepulse.plans.exams import subject_since
 from coursepulse.sources.tables import read_table
-from coursepulse.streaming.jobs import LEVEL_COUNTS_SCHEMA, level_window_counts
+from coursepulse.streaming.jobs import LEVEL_COUNTS_SCHEMA, LOG_SLIDE, LOG_WINDOW, level_counts, over_windows
 from coursepulse.streaming.sinks import flatten_window, latest_per_key, run_available
 from coursepulse.streaming.sources import replayed_log_lines
 from tests.conftest import data_dir
@@ -61,7 +61,8 @@ def test_sql_text_over_a_stream(spark):
     run_available(stream, f"{out}/changes", f"{out}/cp", "update")
     keys = ["window_start", "window_end", "level"]
     streamed = latest_per_key(spark, f"{out}/changes", keys, LEVEL_COUNTS_SCHEMA)
-    batch = flatten_window(level_window_counts(read_table(spark, src, "log_feed")))
+    steps = flatten_window(level_counts(read_table(spark, src, "log_feed")))
+    batch = over_windows(steps, "level", "line_count", LOG_WINDOW, LOG_SLIDE)
     cols = [*keys, "line_count"]
     assert normalise(streamed.select(cols).collect()) == normalise(batch.select(cols).collect())
 
