@@ -97,13 +97,13 @@ def learn_rules(columns: dict[str, np.ndarray], low: np.ndarray, most_rules: int
 
 def passes(rules: list[Rule], statistics: Column) -> Column:
     """The decision list as a conditional expression: false at the first rule that holds, else true."""
-    verdict = F
+    verdict = F.when(F.lit(False), F.lit(False))
     for rule in rules:
         holds = F.lit(True)
         for condition in rule:
             holds = holds & condition.column(statistics)
         verdict = verdict.when(holds, F.lit(False))
-    return verdict.otherwise(F.lit(True)) if rules else F.lit(True)
+    return verdict.otherwise(F.lit(True))
 
 
 def fit_rules(docs: DataFrame, labels: DataFrame, label: str = "quality", where: Column | None = None,

@@ -76,13 +76,14 @@ def scan(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), repository: str =
 
     Spans of the known forms are always there. Opaque tokens are there if fewer than
     ``example_owners`` owners have them and they overlap no known form. The texts are read once; what
-    was found in them is kept in the shared folder for the counts.
+    was found in them is kept in the shared folder for the counts, with hashes in place of the values.
     """
     rows = find_spans(docs.select(*keep, F.col(repository).alias("__repository"), F.col(owner).alias("__owner"),
                                   F.col("text").alias("__text")), "__spans", "__text").drop("__text")
-    rows = durable(rows).withColumn("__row", F.monotonically_increasing_id())
+    hashed = F.transform("__spans", lambda s: s.withField("value", F.sha2(s.value, 256)))
+    rows = durable(rows.withColumn("__spans", hashed)).withColumn("__row", F.monotonically_increasing_id())
     each = rows.where(F.size("__spans") > 0).select("__row", "__repository", "__owner", F.explode("__spans").alias("span"))
-    each = each.withColumn("value", F.sha2("span.value", 256))
+    each = each.withColumn("value", F.col("span.value"))
     counted = each.join(ownership(each, "__repository", "__owner"), "value")
     judged = counted.groupBy("__row").agg(F.array_sort(F.collect_list(F.struct(
         "span.start", "span.rank", "span.end", "span.kind", "owners", "repositories",
@@ -94,7 +95,7 @@ def scan(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), repository: str =
     return rows.select(*keep, F.coalesce(found, F.array()).alias(result))
 
 
-def redact(docs: DataFrame, keep_examples: bool = False) -> DataFrame:
+def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``<secret>``, or ``<example secret>`` if widely copied.
 
     Overlapping spans become one. The text is cut at the spans' borders, so the rest stays as it is;
