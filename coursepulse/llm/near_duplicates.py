@@ -8,8 +8,9 @@ with a probability equal to their weighted Jaccard similarity, and the work foll
 text, not its length times that of the signature.
 
 Texts that agree in a whole band of coordinates are candidates, whose similarity is then computed
-exactly. Exact copies are one text throughout, and a band that very many texts share is never paired
-out: each of its texts meets the band's first and last text.
+exactly. Exact copies are one text throughout. A band's texts first meet its first and last text only,
+which mostly puts them all in one group. Where it doesn't, those outside the band's largest group are
+compared with all its texts, many at a time, and only the groups that this joins leave the task.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 
 from coursepulse.llm.components import components
 from coursepulse.llm.storage import durable
-from coursepulse.llm.textarrays import BLOCK_BYTES, blocks, map_texts, mix, span_hashes
+from coursepulse.llm.textarrays import BLOCK_BYTES, blocks, map_texts, mix, span_hashes, text_bytes
 from coursepulse.llm.words import Words
 
 SHINGLE_WORDS = 5
@@ -33,7 +34,11 @@ SIMILARITY = 0.8
 BANDS = 30
 BAND_ROWS = 5
 
-SKETCH = StructType().add("code", LongType()).add("bands", ArrayType(LongType()))
+#: Texts of a band that are compared with as many others at a time, and their bytes.
+CELL_TEXTS = 1000
+CELL_BYTES = 2 << 20
+
+SKETCH = StructType().add("code", LongType()).add("size", LongType()).add("bands", ArrayType(LongType()))
 _CODE_BITS = np.uint64(44)
 
 
@@ -77,14 +82,14 @@ def darts(doc: np.ndarray, codes: np.ndarray, counts: np.ndarray, n_docs: int, s
 
 
 def sketch(texts: pa.Array) -> list[pa.Array]:
-    """A code for the whole sequence of words, and one for each band of the signature."""
+    """A code for the whole sequence of words, the size in bytes, and a code for each band of the signature."""
     doc, codes, counts, words = shingles(texts)
     signature = darts(doc, codes, counts, len(texts), BANDS * BAND_ROWS).reshape(len(texts), BANDS, BAND_ROWS)
     bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(texts), BANDS))
     for row in range(BAND_ROWS):
         bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + signature[:, :, row])
     whole = span_hashes(words.prefixes, words.offsets[:-1], words.offsets[1:])
-    return [pa.array(whole.view(np.int64), mask=np.diff(words.offsets) == 0),
+    return [pa.array(whole.view(np.int64), mask=np.diff(words.offsets) == 0), pa.array(np.diff(text_bytes(texts)[1])),
             pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * BANDS, pa.int32()), pa.array(bands.ravel().view(np.int64)))]
 
 
@@ -112,6 +117,72 @@ def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
     return shared / np.maximum(total - shared, 1)
 
 
+def shared_units(texts: pa.Array, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weight that each text of ``rows`` shares with each of ``columns``, and the whole weight of every text."""
+    doc, codes, counts, _ = shingles(texts)
+    weights = np.bincount(doc, counts, len(texts))
+    # The first, second, ... occurrence of a sequence are units of their own, so that shared ones can be counted.
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    unit = np.repeat(np.unique(codes, return_inverse=True)[1], counts) << 32 | nth
+    doc, unit = np.repeat(doc, counts), np.unique(unit, return_inverse=True)[1]
+    common = np.bincount(unit) > 1
+    doc, unit = doc[common[unit]], (np.cumsum(common) - 1)[unit[common[unit]]]
+    order = np.argsort(unit, kind="stable")
+    doc, unit = doc[order], unit[order]
+    shared = np.zeros((len(rows), len(columns)), np.float32)
+    for start in range(0, int(common.sum()), 1024):
+        part = slice(*np.searchsorted(unit, (start, start + 1024)))
+        has = np.zeros((len(texts), 1024), np.float32)
+        has[doc[part], unit[part] - start] = 1
+        shared += has[rows] @ has[columns].T
+    return shared, weights
+
+
+def joined_groups(cell: pa.Table) -> pa.Table:
+    """Links between the groups of a cell's texts that similar texts join, each to the smallest it is joined with."""
+    few = cell["few"].to_numpy()
+    rows, columns = np.flatnonzero(few), np.flatnonzero(~few)
+    shared, weights = shared_units(cell["text"].combine_chunks(), rows, columns)
+    total = weights[rows][:, None] + weights[columns]
+    names, group = np.unique(cell["group"].to_numpy(), return_inverse=True)
+    row, column = np.nonzero((shared / np.maximum(total - shared, 1) >= SIMILARITY) & (group[rows][:, None] != group[columns]))
+    a, b = group[rows[row]], group[columns[column]]
+    least, last = np.arange(len(names)), None
+    while last is None or (least != last).any():
+        last = least.copy()
+        both = np.minimum(least[a], least[b])
+        np.minimum.at(least, a, both)
+        np.minimum.at(least, b, both)
+        least = least[least]
+    moved = np.flatnonzero(least != np.arange(len(names)))
+    return pa.table({"x": names[moved], "y": names[least[moved]]})
+
+
+def crowded_links(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``x``, ``y`` between groups that have similar texts in one band.
+
+    ``members`` has the ``band``, ``node``, ``size`` and ``group`` of texts. Those outside the largest
+    group of their band are dealt into rows, all texts of the band into columns, and each cell of this
+    table is compared in one task.
+    """
+    blocks_of = lambda n, size: F.ceil(F.greatest(n / CELL_TEXTS, size / CELL_BYTES, F.lit(1))).cast("int")
+    groups = members.groupBy("band", "group").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
+    largest = F.max(F.struct("n", "size", "group"))
+    bands = groups.groupBy("band").agg(largest.alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"),
+                                       F.count(F.lit(1)).alias("groups")).where("groups > 1").select(
+        "band", F.col("main.group").alias("main"), blocks_of(F.col("n"), F.col("size")).alias("columns"),
+        blocks_of(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("rows"))
+    dealt = members.select("band", "node", "group").join(bands, "band")
+    place = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    few = dealt.where("group <> main").select("band", "node", "group", F.lit(True).alias("few"), place("rows").alias("row"),
+                                             every("columns").alias("column"))
+    cells = few.unionByName(dealt.select("band", "node", "group", F.lit(False).alias("few"), every("rows").alias("row"),
+                                         place("columns").alias("column")))
+    return (cells.join(texts.toDF("node", "text"), "node").groupBy("band", "row", "column")
+            .applyInArrow(joined_groups, "x long, y long"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``group_id``, the smallest id among a document's near-duplicates, for each row of ``docs``.
 
@@ -122,9 +193,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketches = durable(map_texts(docs.where("doc_id is not null"), sketch, SKETCH, "sketch").select("doc_id", "sketch.*"))
     # Kept apart from the joins with it, so that these can split a text that very many documents have.
     distinct = durable(sketches.where("code is not null").groupBy("code").agg(
-        F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
+        F.min("doc_id").alias("node"), F.first("size").alias("size"), F.first("bands").alias("bands")))
     members = distinct.select("node", F.explode("bands").alias("band"))
-    ends = members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    ends = members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"),
+                                       F.count(F.lit(1)).alias("n")).where("low < high")
     met = members.join(ends, "band").select("node", F.explode(F.array("low", "high")).alias("end")).where("node <> end")
     pairs = durable(met.groupBy(F.least("node", "end").alias("x"), F.greatest("node", "end").alias("y"))
                     .agg(F.count(F.lit(1)).alias("shared")))
@@ -141,9 +213,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                   .join(root.toDF("x", "root_x"), "x", "left").join(root.toDF("y", "root_y"), "y", "left")
                   .where("coalesce(root_x, x) <> coalesce(root_y, y)"))
     groups = components(found.unionByName(similar(open_pairs, texts)))
+
+    # Up to three texts of a band have all met by now.
+    crowded = durable(members.join(ends.where("n > 3").select("band"), "band").join(distinct.select("node", "size"), "node")
+                      .join(groups, "node", "left").select("band", "node", "size", F.coalesce("component", "node").alias("group")))
+    wider = components(crowded_links(crowded, texts)).toDF("component", "wider")
     return (sketches.select("doc_id", "code").join(distinct.select("code", "node"), "code", "left")
-            .join(groups, "node", "left")
-            .select("doc_id", F.coalesce("component", "node", "doc_id").alias("group_id"))
+            .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+            .join(wider, "component", "left")
+            .select("doc_id", F.coalesce("wider", "component", "doc_id").alias("group_id"))
             .unionByName(docs.where("doc_id is null").selectExpr("doc_id", "doc_id as group_id")))
 
 
