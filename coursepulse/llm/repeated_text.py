@@ -6,14 +6,17 @@ up by the smallest hash among its 18-byte sequences. Neighbouring windows mostly
 falls into stretches of windows with one hash each, and equal windows always lie in stretches with equal
 hashes. Then, in turn:
 
-1. Stretches meet by hash. One that an earlier document has in full is removed. Where documents have
-   different stretches with one hash, a passage may begin or end, so these stretches stay open.
+1. Stretches meet by hash. One that an earlier document has in full is to be removed: the last document
+   before it that has the stretch sends a digest of the bytes, and it goes if its own have the same.
+   Where documents have different stretches with one hash, a passage may begin or end, so these
+   stretches stay open.
 2. Only the bytes of open stretches are fetched. Their windows are sorted as suffixes, equal ones come
    to lie side by side, and the smallest id among them decides.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 
@@ -36,33 +39,34 @@ GROUP_BYTES = 8 << 20
 COMMON_STRETCHES = 100_000
 
 #: A stretch: its document and the document's group, first window, number of windows, hash, and a hash of all its bytes.
-_STRETCH = np.dtype([("doc", "i8"), ("group", "i4"), ("at", "i4"), ("windows", "i4"), ("gram", "u4"), ("whole", "u4")])
-#: A marked range of a document. Key -1: removed; key -2: open, with a very common hash.
-#: Others are open, and share the key with what they are compared with.
-_MARK = np.dtype([("doc", "i8"), ("start", "i4"), ("end", "i4"), ("key", "i8")])
+_STRETCH = np.dtype([("doc", "i8"), ("group", "i4"), ("at", "i4"), ("windows", "i4"), ("gram", "u4"), ("whole", "u8")])
+#: A marked range of a document. Key -1: the document ``to`` of the group ``into`` has the same at ``at``, to be
+#: removed there; key -2: open, with a very common hash. Others are open, and share the key with what they are compared with.
+_MARK = np.dtype([("doc", "i8"), ("start", "i4"), ("end", "i4"), ("key", "i8"), ("to", "i8"), ("into", "i4"), ("at", "i4")])
+#: A range to be removed, if its bytes have this digest; 0: they have been compared.
+_GONE = np.dtype([("doc", "i8"), ("start", "i4"), ("end", "i4"), ("digest", "V16")])
+_COMPARED = bytes(16)
 _PACKED = "part int, packed binary"
-_SNIPPETS = "part int, group int, doc_id long, start int, end int, bytes binary"
+_SNIPPETS = "part int, group int, doc_id long, start int, end int, bytes binary, digest binary"
 _CLEANED = "doc_id long, spans array<struct<start:int,end:int>>, kept binary"
 
 
 def _packed_by(part: np.ndarray, rows: np.ndarray) -> pa.Table:
-    """The rows of each part in one binary value, column by column, which compresses well."""
+    """The rows of each part in one binary value: first bytes first, then the second ones and so on, which compresses well."""
     order = np.argsort(part, kind="stable")
     found, first = np.unique(part[order], return_index=True)
-    packed = [b"".join(rows[name][one].tobytes() for name in rows.dtype.names) for one in np.split(order, first[1:])] if len(found) else []
+    planes = np.ascontiguousarray(rows[order]).view(np.uint8).reshape(len(rows), rows.dtype.itemsize).T.copy()
+    packed = [planes[:, a:b].tobytes() for a, b in zip(first, np.append(first[1:], len(rows)), strict=True)] if len(found) else []
     return pa.table({"part": pa.array(found, pa.int32()), "packed": pa.array(packed, pa.binary())})
 
 
 def _unpacked(packed: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
-    values = [value.as_buffer() for value in packed]
-    sizes = [value.size // kind.itemsize for value in values]
-    rows, done = np.empty(sum(sizes), kind), 0
-    for value, size in zip(values, sizes, strict=True):
-        at = 0
-        for name in kind.names:
-            rows[name][done:done + size] = np.frombuffer(value, kind[name], size, at)
-            at += size * kind[name].itemsize
-        done += size
+    values = [np.frombuffer(value.as_buffer(), np.uint8).reshape(kind.itemsize, -1) for value in packed]
+    rows, done = np.empty(sum(value.shape[1] for value in values), kind), 0
+    flat = rows.view(np.uint8).reshape(len(rows), kind.itemsize)
+    for value in values:
+        flat[done:done + value.shape[1]] = value.T
+        done += value.shape[1]
     return rows
 
 
@@ -98,7 +102,7 @@ def _stretches_by_hash(docs: DataFrame, n_parts: int) -> DataFrame:
                 rows = np.empty(len(at), _STRETCH)
                 rows["doc"], rows["group"] = block["doc_id"].to_numpy()[text], block["group"].to_numpy()[text]
                 rows["at"], rows["windows"] = at - offsets[text], windows
-                rows["gram"], rows["whole"] = gram & np.uint64(0xFFFFFFFF), whole >> np.uint64(32)
+                rows["gram"], rows["whole"] = gram & np.uint64(0xFFFFFFFF), whole
                 part = ((gram >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype(np.int32)
                 yield from _packed_by(part, rows).to_batches()
 
@@ -109,33 +113,53 @@ def _compared(table: pa.Table, common_stretches: int) -> pa.Table:
     """The removed and the open stretches among those of one part of the hashes, by groups of documents."""
     part = table["part"][0].as_py()
     rows = _unpacked(table["packed"], _STRETCH)
-    both = rows["gram"].astype(np.uint64) << np.uint64(32) | rows["whole"]
-    order = np.lexsort((rows["doc"], both))
-    rows, both = rows[order], both[order]
-    same = np.flatnonzero(np.append(True, both[1:] != both[:-1]))
+    rows = rows[np.lexsort((rows["doc"], rows["whole"], rows["gram"]))]
+    new = np.append(True, (rows["gram"][1:] != rows["gram"][:-1]) | (rows["whole"][1:] != rows["whole"][:-1]))
+    same = np.flatnonzero(new)
+    of_doc = np.flatnonzero(new | np.append(True, rows["doc"][1:] != rows["doc"][:-1]))
+    before = np.repeat(of_doc, np.diff(np.append(of_doc, len(rows)))) - 1
     gram = np.flatnonzero(np.append(True, rows["gram"][1:] != rows["gram"][:-1]))
     sizes = np.diff(np.append(gram, len(rows)))
     earliest = np.repeat(rows["doc"][same], np.diff(np.append(same, len(rows))))
     shared = np.minimum.reduceat(rows["doc"], gram) < np.maximum.reduceat(rows["doc"], gram)
     variants = np.diff(np.append(np.searchsorted(same, gram), len(same)))
     removed = rows["doc"] > earliest
-    chosen = np.flatnonzero(removed | np.repeat(shared & (variants > 1), sizes))
-    chosen = chosen[np.argsort(rows["doc"][chosen], kind="stable")]
-    common = np.repeat(variants > common_stretches, sizes)[chosen]
-    rows, removed = rows[chosen], removed[chosen]
-    marks = np.empty(len(rows), _MARK)
-    marks["doc"], marks["start"], marks["end"] = rows["doc"], rows["at"], rows["at"] + rows["windows"] - 1 + WINDOW
-    marks["key"] = np.where(removed, -1, np.where(common, -2, np.int64(part) << np.int64(32) | rows["gram"]))
-    return _packed_by(rows["group"], marks)
+    still = np.flatnonzero(~removed & np.repeat(shared & (variants > 1), sizes))
+    common = np.repeat(variants > common_stretches, sizes)[still]
+    removed = np.flatnonzero(removed)
+    held, gone = rows[np.concatenate((still, before[removed]))], rows[removed]
+    marks = np.zeros(len(held), _MARK)
+    marks["doc"], marks["start"], marks["end"] = held["doc"], held["at"], held["at"] + held["windows"] - 1 + WINDOW
+    marks["key"] = -1
+    marks["key"][:len(still)] = np.where(common, -2, np.int64(part) << np.int64(32) | rows["gram"][still])
+    for name, of in (("to", "doc"), ("into", "group"), ("at", "at")):
+        marks[name][len(still):] = gone[of]
+    order = np.lexsort((marks["start"], marks["doc"]))
+    return _packed_by(held["group"][order], marks[order])
 
 
 def _placed(docs: np.ndarray, offsets: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Marks of documents as positions in the bytes of their texts, in which a repeated row counts each time."""
+    """Starts and ends of marks in the bytes of all texts, and the marks; those of a repeated row count each time."""
     marks = marks[np.argsort(marks["doc"], kind="stable")]
     first, last = np.searchsorted(marks["doc"], docs), np.searchsorted(marks["doc"], docs, "right")
-    each = ranges(first, last - first)
+    marks = marks[ranges(first, last - first)]
     shift = np.repeat(offsets[:-1], last - first)
-    return marks["start"][each] + shift, marks["end"][each] + shift, marks["key"][each]
+    return marks["start"] + shift, marks["end"] + shift, marks
+
+
+def _digests(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[bytes]:
+    view = memoryview(np.ascontiguousarray(data))
+    return [hashlib.blake2b(view[a:b], digest_size=16).digest() for a, b in zip(start.tolist(), end.tolist(), strict=True)]
+
+
+def _sent(data: np.ndarray, start: np.ndarray, end: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Group, document, start, end and digest of what other documents have from these; neighbouring ranges are joined."""
+    shift = start - marks["at"]
+    order = np.lexsort((start, shift, marks["to"]))
+    start, end, shift, marks = start[order], end[order], shift[order], marks[order]
+    new = np.append(True, (start[1:] > end[:-1]) | (shift[1:] != shift[:-1]) | (marks["to"][1:] != marks["to"][:-1]))[:len(start)]
+    start, end, shift, marks = start[new], end[np.append(new[1:], True)[:len(end)]], shift[new], marks[new]
+    return marks["into"], marks["to"], start - shift, end - shift, _digests(data, start, end)
 
 
 def _single_windows(data: np.ndarray, docs: np.ndarray, offsets: np.ndarray, start: np.ndarray, end: np.ndarray,
@@ -154,8 +178,13 @@ def _single_windows(data: np.ndarray, docs: np.ndarray, offsets: np.ndarray, sta
     order = np.lexsort((doc, code))
     window, code, doc = window[order], code[order], doc[order]
     first = np.flatnonzero(np.append(True, code[1:] != code[:-1]))
-    earliest = np.repeat(doc[first], np.diff(np.append(first, len(doc))))
-    keys = np.where(doc > earliest, -1, (code >> np.uint64(1)).astype(np.int64))
+    earliest, as_first = (np.repeat(x[first], np.diff(np.append(first, len(doc)))) for x in (doc, window))
+    later = np.flatnonzero(doc > earliest)
+    for at in range(WINDOW):
+        later = later[data[window[later] + at] == data[as_first[later] + at]]
+    gone = np.zeros(len(doc), bool)
+    gone[later] = True
+    keys = np.where(gone, -1, (code >> np.uint64(1)).astype(np.int64))
     return (np.concatenate((start[~common], window)), np.concatenate((end[~common], window + WINDOW)),
             np.concatenate((key[~common], keys)))
 
@@ -164,20 +193,26 @@ def _snippets(texts: pa.Table, packed: pa.Table, n_parts: int) -> pa.Table:
     """The bytes of each open stretch of a group of documents, and the removed ranges, joined, without bytes."""
     data, offsets = text_bytes(texts["text"].combine_chunks())
     docs = texts["doc_id"].to_numpy()
-    start, end, key = _placed(docs, offsets, _unpacked(packed["packed"], _MARK))
-    start, end, key = _single_windows(data, docs, offsets, start, end, key)
+    start, end, marks = _placed(docs, offsets, _unpacked(packed["packed"], _MARK))
+    sent = marks["key"] == -1
+    into, to, sent_start, sent_end, digests = _sent(data, start[sent], end[sent], marks[sent])
+    start, end, key = _single_windows(data, docs, offsets, start[~sent], end[~sent], marks["key"][~sent])
     gone = key == -1
     a, b = joined(start[gone], end[gone], offsets)
     start, end, n_open = np.concatenate((start[~gone], a)), np.concatenate((end[~gone], b)), int((~gone).sum())
-    size = np.where(np.arange(len(start)) < n_open, end - start, 0)
     text = owner(start, offsets)
     group = np.full(len(start), texts["group"][0].as_py() if len(texts) else 0)
-    part = np.concatenate((key[~gone] % n_parts, group[n_open:]))
+    part = np.concatenate((key[~gone] % n_parts, group[n_open:], into))
+    size = np.zeros(len(part), np.int64)
+    size[:n_open] = (end - start)[:n_open]
     content = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(size), [
-        None, pa.py_buffer(np.concatenate(([0], np.cumsum(size))).astype(np.int64)), pa.py_buffer(data[ranges(start, size)].tobytes())])
-    return pa.table({"part": pa.array(part, pa.int32()), "group": pa.array(group, pa.int32()), "doc_id": docs[text],
-                     "start": pa.array(start - offsets[text], pa.int32()), "end": pa.array(end - offsets[text], pa.int32()),
-                     "bytes": content.cast(pa.binary())})
+        None, pa.py_buffer(np.concatenate(([0], np.cumsum(size)))),
+        pa.py_buffer(data[ranges(start[:n_open], size[:n_open])].tobytes())])
+    return pa.table({"part": pa.array(part, pa.int32()), "group": pa.array(np.concatenate((group, into)), pa.int32()),
+                     "doc_id": np.concatenate((docs[text], to)),
+                     "start": pa.array(np.concatenate((start - offsets[text], sent_start)), pa.int32()),
+                     "end": pa.array(np.concatenate((end - offsets[text], sent_end)), pa.int32()),
+                     "bytes": content.cast(pa.binary()), "digest": pa.array([_COMPARED] * len(start) + digests, pa.binary())})
 
 
 def joined(start: np.ndarray, end: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -204,8 +239,9 @@ def _sorted(table: pa.Table) -> pa.Table:
     found = np.sort(order[ids > earliest])
     a, b = joined(suffixes.starts[found], suffixes.starts[found] + WINDOW, offsets)
     of = owner(a, offsets)
-    marks = np.empty(int(given.sum()) + len(of), _MARK)
-    marks["doc"], marks["key"] = np.concatenate((doc[given], doc[of])), -1
+    marks = np.zeros(int(given.sum()) + len(of), _GONE)
+    marks["doc"] = np.concatenate((doc[given], doc[of]))
+    marks["digest"][:int(given.sum())] = np.frombuffer(b"".join(table["digest"].filter(pa.array(given)).to_pylist()), "V16")
     marks["start"] = np.concatenate((start[given], a - offsets[of] + start[of]))
     marks["end"] = np.concatenate((end[given], b - offsets[of] + start[of]))
     return _packed_by(np.concatenate((group[given], group[of])), marks)
@@ -214,7 +250,12 @@ def _sorted(table: pa.Table) -> pa.Table:
 def _cleaned(texts: pa.Table, packed: pa.Table) -> pa.Table:
     """Each text of a group of documents without its marked ranges, and these ranges, joined where they meet."""
     data, offsets = text_bytes(texts["text"].combine_chunks())
-    start, end, _ = _placed(texts["doc_id"].to_numpy(), offsets, _unpacked(packed["packed"], _MARK))
+    start, end, marks = _placed(texts["doc_id"].to_numpy(), offsets, _unpacked(packed["packed"], _GONE))
+    given = [digest.tobytes() for digest in marks["digest"]]
+    right = np.array([digest == _COMPARED for digest in given], bool)
+    claimed = np.flatnonzero(~right)
+    right[claimed] = [given[i] == own for i, own in zip(claimed.tolist(), _digests(data, start[claimed], end[claimed]), strict=True)]
+    start, end = start[right], end[right]
     start, end = joined(start, end, offsets)
     text = owner(start, offsets)
     keep = np.ones(len(data), bool)
