@@ -1,9 +1,10 @@
 """SentencePiece encoding with seeded merge-dropout, and decoding.
 
 Encoding merges neighbouring pieces, the best-scored merge of a chunk first. With dropout each candidate
-merge is skipped when a hash of the seed, the chunk and the two pieces' borders is small, so a model
-sees a word in several spellings, and the same seed always gives the same ones. Whatever is skipped,
-the pieces still spell the text.
+merge is skipped when a hash of the seed, the text, the chunk's place in it and the two pieces' borders
+is small, so every occurrence of a word is spelled anew, and the same seed always gives the same
+spellings. Occurrences in which no merge is skipped share their pieces. Whatever is skipped, the pieces
+still spell the text.
 """
 
 from __future__ import annotations
@@ -21,8 +22,6 @@ from coursepulse.llm.textarrays import map_texts, mix, text_bytes
 
 DROPOUT = 0.1
 SEED = 1
-#: A word has up to this many spellings under one seed; each text always takes the same.
-VARIANTS = 4
 BLOCK_BYTES = 2 << 20
 ENCODED = StructType().add("pieces", ArrayType(IntegerType())).add("lossless", BooleanType())
 
@@ -34,7 +33,6 @@ class Encoder:
     vocabulary: Vocabulary
     dropout: float = DROPOUT
     seed: int = SEED
-    variants: int = VARIANTS
 
     def __post_init__(self) -> None:
         texts = self.vocabulary.texts
@@ -59,23 +57,44 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The piece ids of each text; a null or empty text has none."""
         chunks = Chunks.of(texts, self.vocabulary.char_ids)
-        keys = chunks.codes
-        if self.dropout and self.variants > 1 and len(keys):
-            n_chunks = np.diff(chunks.text_chunks)
-            sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(keys)))
-            of_text = mix(np.diff(sums[chunks.text_chunks]) + np.uint64(self.seed))
-            within = np.arange(len(keys)) - np.repeat(chunks.text_chunks[:-1], n_chunks)
-            variant = mix(np.repeat(of_text, n_chunks) + within.astype(np.uint64)) % np.uint64(self.variants)
-            keys = mix(keys + variant)
-        _, sample, which = np.unique(keys, return_index=True, return_inverse=True)
-        pieces, starts = self._merge(chunks, sample, mix(keys[sample] + np.uint64(self.seed)))
-        lengths = np.diff(starts)
+        _, sample, which = np.unique(chunks.codes, return_index=True, return_inverse=True)
+        pieces, starts, word, span = self._merge(chunks, sample)
+        lengths, starts = np.diff(starts), starts[:-1]
+        if self.dropout and len(word):
+            keys = self._occurrences(chunks)
+            order = np.argsort(word, kind="stable")
+            merges = np.bincount(word, minlength=len(sample))
+            first = np.cumsum(merges) - merges
+            each = order[ranges(first[which], merges[which])]
+            at = np.repeat(np.arange(len(which)), merges[which])
+            varied = np.zeros(len(which), bool)
+            varied[at[self._skipped(keys[at], span[each])]] = True
+            varied = np.flatnonzero(varied)
+            own, own_starts, _, _ = self._merge(chunks, varied, keys[varied])
+            which[varied] = len(sample) + np.arange(len(varied))
+            starts = np.concatenate((starts, own_starts[:-1] + len(pieces)))
+            lengths, pieces = np.concatenate((lengths, np.diff(own_starts))), np.concatenate((pieces, own))
         ids = pieces[ranges(starts[which], lengths[which])]
         ends = np.concatenate(([0], np.cumsum(lengths[which])))
         return pa.ListArray.from_arrays(pa.array(ends[chunks.text_chunks], pa.int32()), pa.array(ids, pa.int32()))
 
-    def _merge(self, chunks: Chunks, sample: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pieces of the chunks ``sample``, end to end, and where each chunk's begin."""
+    def _occurrences(self, chunks: Chunks) -> np.ndarray:
+        """A hash for each chunk of the seed, its text and its place there."""
+        n_chunks = np.diff(chunks.text_chunks)
+        within = (np.arange(len(chunks.codes)) - np.repeat(chunks.text_chunks[:-1], n_chunks)).astype(np.uint64)
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(chunks.codes + within))))
+        of_text = mix(np.diff(sums[chunks.text_chunks]) + np.uint64(self.seed))
+        return mix(np.repeat(of_text, n_chunks) + within)
+
+    def _skipped(self, keys: np.ndarray, spans: np.ndarray) -> np.ndarray:
+        return mix(keys + spans) < np.uint64(min(int(self.dropout * 2**64), 2**64 - 1))
+
+    def _merge(self, chunks: Chunks, sample: np.ndarray, keys: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+        """The pieces of the chunks ``sample``, end to end, and where each chunk's begin.
+
+        Merges are skipped only if there are ``keys``. Without them, the merges made follow: the index of
+        the chunk and the borders of the two pieces. Skipping others than these changes nothing.
+        """
         size = (chunks.ends - chunks.starts)[sample]
         at = ranges(chunks.starts[sample], size)
         chunk = np.repeat(np.arange(len(sample)), size)
@@ -84,17 +103,24 @@ class Encoder:
         begin = np.arange(len(ids)) - np.repeat(np.cumsum(size) - size, size)
         end = begin + 1
         done_chunk, done_begin, done_ids = [], [], []
+        borders = lambda i: (begin[i] << 40 | end[i] << 20 | end[i + 1]).astype(np.uint64)
+        made_chunk, made_span = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        merged, changed = np.full(len(ids), -1), np.ones(len(ids), bool)
         while len(ids):
-            last = np.append(chunk[1:] != chunk[:-1], True)
-            pair = np.where(last, -1, ids << 32 | np.append(ids[1:], 0))
+            head = np.append(True, chunk[1:] != chunk[:-1])
+            # Only next to a new piece are there new candidates.
+            changed[:-1] |= changed[1:]
+            merged[changed] = -1
+            try_ = np.flatnonzero(changed[:-1] & ~head[1:])
+            pair = ids[try_] << 32 | ids[try_ + 1]
             near = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-            merged = np.where(self.pairs[near] == pair, self.merged[near], -1)
-            if self.dropout:
-                try_ = np.flatnonzero(merged >= 0)
-                span = (begin[try_] << 40 | end[try_] << 20 | np.append(end[1:], 0)[try_]).astype(np.uint64)
-                skip = mix(keys[chunk[try_]] + span) < np.uint64(min(int(self.dropout * 2**64), 2**64 - 1))
-                merged[try_[skip]] = -1
-            first = np.flatnonzero(np.append(True, chunk[1:] != chunk[:-1]))
+            found = self.pairs[near] == pair
+            try_, near = try_[found], near[found]
+            if keys is not None:
+                taken = ~self._skipped(keys[chunk[try_]], borders(try_))
+                try_, near = try_[taken], near[taken]
+            merged[try_] = self.merged[near]
+            first = np.flatnonzero(head)
             size = np.diff(np.append(first, len(ids)))
             rank = np.where(merged >= 0, self.rank[merged], len(self.single))
             best = np.minimum.reduceat(rank, first)
@@ -103,16 +129,20 @@ class Encoder:
             run = np.maximum.accumulate(np.where(np.append(True, np.diff(left) != 1), np.arange(len(left)), 0)) if len(left) else left
             left = left[(np.arange(len(left)) - run) % 2 == 0]
             left = left[~self.single[rank[left]] | np.append(True, np.diff(chunk[left]) != 0)[:len(left)]]
+            if keys is None and self.dropout:
+                made_chunk.append(chunk[left])
+                made_span.append(borders(left))
             ids[left], end[left] = merged[left], end[left + 1]
-            stay = np.ones(len(ids), bool)
-            stay[left + 1] = False
+            stay, changed = np.ones(len(ids), bool), np.zeros(len(ids), bool)
+            stay[left + 1], changed[left] = False, True
             active = np.repeat(live, size)
             for kept, values in zip((done_chunk, done_begin, done_ids), (chunk, begin, ids), strict=True):
                 kept.append(values[~active])
-            stay &= active
-            chunk, begin, end, ids = chunk[stay], begin[stay], end[stay], ids[stay]
+            stay = np.flatnonzero(stay & active)
+            chunk, begin, end, ids, merged, changed = (x[stay] for x in (chunk, begin, end, ids, merged, changed))
+        made = np.concatenate(made_chunk), np.concatenate(made_span)
         if not done_ids:
-            return np.zeros(0, np.int64), np.zeros(1, np.int64)
+            return np.zeros(0, np.int64), np.zeros(1, np.int64), *made
         chunk, begin, ids = (np.concatenate(x) for x in (done_chunk, done_begin, done_ids))
         order = np.argsort(chunk, kind="stable")
         chunk, ids = chunk[order], ids[order]
@@ -123,7 +153,7 @@ class Encoder:
             copies[lacking] = [len(s) for s in spelled]
             ids, chunk = np.repeat(ids, copies), np.repeat(chunk, copies)
             ids[ids < 0] = self.vocabulary.byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
-        return ids, np.searchsorted(chunk, np.arange(len(sample) + 1))
+        return ids, np.searchsorted(chunk, np.arange(len(sample) + 1)), *made
 
     def decode(self, pieces: pa.ListArray) -> pa.Array:
         """The texts that lists of piece ids spell, without the space that encoding puts in front."""

@@ -2,12 +2,13 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
 
 from coursepulse.llm.piece_encoding import Encoder, document_pieces, encode
-from coursepulse.llm.pieces import Vocabulary, default_model
+from coursepulse.llm.pieces import Chunks, Vocabulary, default_model
 from coursepulse.llm.token_counts import UnigramCounter, count_tokens
 
 TEXTS = ["Hello  world\n a b ", " x", "a　ﬁ  \t", "", "   ", "日本語 été 𝄞𝄞 done", None, "<s> </s> <unk> <0x0A>", "a\0b",
@@ -47,6 +48,19 @@ def test_seed_decides_the_spelling(vocabulary):
     assert len(many) > len(Encoder(vocabulary, 0).encode(pa.array(["understanding " * 40])).to_pylist()[0])
 
 
+def test_every_occurrence_varies_by_itself(vocabulary):
+    texts = pa.array(["a " * 2000 + str(i) for i in range(5)])
+    for seed in (1, 2, 3):
+        for pieces in Encoder(vocabulary, 0.1, seed).encode(texts).to_pylist():
+            split = pieces.count(vocabulary.texts.index("a"))
+            assert 140 < split < 260
+    text = pa.array(["several understandings of one word " * 30])
+    encoder = Encoder(vocabulary, 0.1)
+    chunks = Chunks.of(text, vocabulary.char_ids)
+    alone = encoder._merge(chunks, np.arange(len(chunks.codes)), encoder._occurrences(chunks))[0]
+    assert encoder.encode(text).to_pylist() == [alone.tolist()]
+
+
 def fewest_cost_tokens(text, costs):
     text = "▁" + text.replace(" ", "▁") if text else ""
     best = [(0, 0)]
