@@ -130,3 +130,35 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
             tables.append(np.multiply.accumulate(table))
         _powers = tuple(tables)
     return _powers
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of many ranges, one range after another."""
+    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+
+
+def distinct_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One span of each kind of equal spans of ``values``, and for every span the number of its kind.
+
+    ``codes`` holds a hash for each span. Spans with one hash are compared value by value, and those
+    that differ become kinds of their own.
+    """
+    _, sample, kind = np.unique(codes, return_index=True, return_inverse=True)
+    lengths = ends - starts
+    like = sample[kind]
+    odd = lengths != lengths[like]
+    alike = np.flatnonzero(~odd & (like != np.arange(len(like))))
+    size = lengths[alike]
+    differ = values[ranges(starts[alike], size)] != values[ranges(starts[like[alike]], size)]
+    if differ.any():
+        odd[alike[np.searchsorted(np.cumsum(size), np.flatnonzero(differ), "right")]] = True
+    if odd.any():
+        own, added = {}, []
+        for i in np.flatnonzero(odd).tolist():
+            span = values[starts[i]:ends[i]].tobytes()
+            if span not in own:
+                own[span] = len(sample) + len(added)
+                added.append(i)
+            kind[i] = own[span]
+        sample = np.concatenate((sample, np.array(added, sample.dtype)))
+    return sample, kind
