@@ -13,6 +13,7 @@ import os
 import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,10 @@ MODEL_FILE = "byte_bpe_50k.json"
 #: Words in the lexicon, and the longest that may enter it, in bytes.
 LEXICON_WORDS = 50_000
 LEXICON_WORD_BYTES = 64
-BLOCK_BYTES = 2 << 20
+#: Words merged all at once are no longer than this, in bytes; time for these grows with the square of it.
+SHORT_WORD_BYTES = 64
+#: The lexicon's words are found at least once in so many documents, on average.
+DOCUMENTS_PER_WORD = 10_000
 OTHER, LETTER, NUMBER, SPACE = range(4)
 # What a word may end with after an apostrophe, by the pattern that the vocabulary was made with.
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -173,18 +177,73 @@ class BytePairs:
                     heapq.heappush(found, (self.merges[pair][0], left))
         return [i for i in ids if i >= 0]
 
+    def merge_short(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of many words at once, end to end, and how many each word has. The same as ``merge`` gives.
+
+        In every round each word makes its first merge in rank, wherever it occurs. A pair with a merged id
+        always ranks behind that merge, so the order is that of one merge after another.
+        """
+        pairs, merged = self._ranked
+        none = len(merged)
+        size = ends - starts
+        word, ids = np.repeat(np.arange(len(starts)), size), np.array(self.byte_ids)[data[ranges(starts, size)]]
+        rank, changed = np.full(len(ids), none), np.ones(len(ids), bool)
+        done_words, done_ids = [word[:0]], [ids[:0]]
+        while len(ids):
+            rank[changed] = none
+            look = np.flatnonzero(changed[:-1] & (word[1:] == word[:-1]))
+            pair = ids[look] << 32 | ids[look + 1]
+            near = np.minimum(np.searchsorted(pairs[0], pair), none - 1)
+            rank[look] = np.where(pairs[0][near] == pair, pairs[1][near], none)
+            first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            count = np.diff(np.append(first, len(ids)))
+            best = np.minimum.reduceat(rank, first)
+            left = np.flatnonzero((rank == np.repeat(best, count)) & (rank < none))
+            # Of pairs that overlap, every second one.
+            run = np.maximum.accumulate(np.where(np.diff(left, prepend=-2) != 1, np.arange(len(left)), 0))
+            left = left[(np.arange(len(left)) - run) % 2 == 0]
+            stay = np.repeat(best < none, count)
+            done_words.append(word[~stay])
+            done_ids.append(ids[~stay])
+            ids[left] = merged[rank[left]]
+            changed[:] = False
+            changed[left] = changed[left - 1] = True
+            stay[left + 1] = False
+            word, ids, rank, changed = word[stay], ids[stay], rank[stay], changed[stay]
+        word = np.concatenate(done_words)
+        return np.concatenate(done_ids)[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(starts))
+
+    @cached_property
+    def _ranked(self) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of ids in order, each with its rank, and what the merge of each rank gives."""
+        pairs = sorted((left << 32 | right, rank) for (left, right), (rank, _) in self.merges.items())
+        return np.array(pairs, np.int64).T.copy(), np.array([merged for _, merged in sorted(self.merges.values())])
+
+    def spell(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words of any length, end to end, and how many each word has."""
+        one_by_one = ends - starts > SHORT_WORD_BYTES
+        for i in np.flatnonzero(np.isin(ends - starts, [len(token) for token in self.special])).tolist():
+            one_by_one[i] |= data[starts[i]:ends[i]].tobytes() in self.special
+        alone = np.flatnonzero(one_by_one)
+        short = np.setdiff1d(np.arange(len(starts)), alone)
+        ids, counts = self.merge_short(data, starts[short], ends[short])
+        merged = [self.merge(data[starts[i]:ends[i]].tobytes()) for i in alone.tolist()]
+        counts = np.concatenate((counts, np.array([len(one) for one in merged], np.int64)))
+        ids = np.concatenate((ids, np.fromiter((i for one in merged for i in one), np.int64)))
+        order = np.argsort(np.concatenate((short, alone)))
+        return ids[ranges((np.cumsum(counts) - counts)[order], counts[order])], counts[order]
+
     def encode(self, texts: pa.Array, lexicon: Lexicon) -> pa.ListArray:
         """The ids of each text. A null or empty text has none."""
         data, offsets = text_bytes(texts)
         starts, ends, sample, kind = self.distinct(data, offsets)
         number = lexicon.find(data, starts[sample], ends[sample])
         unseen = np.flatnonzero(number < 0)
-        spelled = [self.merge(data[starts[i]:ends[i]].tobytes()) for i in sample[unseen].tolist()]
-        bounds = np.concatenate(([0], np.cumsum([len(ids) for ids in spelled], dtype=np.int64)))
-        ids = np.concatenate((lexicon.ids, np.fromiter((i for ids in spelled for i in ids), np.int64, bounds[-1])))
+        spelled, counts = self.spell(data, starts[sample[unseen]], ends[sample[unseen]])
+        ids = np.concatenate((lexicon.ids, spelled))
         begins = lexicon.starts[number]
         sizes = lexicon.starts[np.minimum(number + 1, len(lexicon.starts) - 1)] - begins
-        begins[unseen], sizes[unseen] = len(lexicon.ids) + bounds[:-1], np.diff(bounds)
+        begins[unseen], sizes[unseen] = len(lexicon.ids) + np.cumsum(counts) - counts, counts
         sizes = sizes[kind]
         borders = np.concatenate(([0], np.cumsum(sizes)))[np.searchsorted(starts, offsets)]
         return pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(ids[ranges(begins[kind], sizes)], pa.int32()))
@@ -204,7 +263,11 @@ class BytePairs:
 
 
 def frequent_words(docs: DataFrame, pairs: BytePairs, limit: int = LEXICON_WORDS, longest: int = LEXICON_WORD_BYTES) -> list[bytes]:
-    """The ``limit`` most frequent words of all texts, sorted; of equally frequent ones the first in order."""
+    """The ``limit`` most frequent words of all texts, sorted; of equally frequent ones the first in order.
+
+    Words that are rarer than one in ``DOCUMENTS_PER_WORD`` documents are left out before the rest is ranked,
+    so that what reaches the driver doesn't grow with the corpus.
+    """
     fields = StructType().add("words", ArrayType(BinaryType())).add("counts", ArrayType(LongType()))
 
     def count(texts: pa.Array) -> list[pa.Array]:
@@ -218,9 +281,10 @@ def frequent_words(docs: DataFrame, pairs: BytePairs, limit: int = LEXICON_WORDS
         return [pa.ListArray.from_arrays(borders, pa.array(words, pa.binary())),
                 pa.ListArray.from_arrays(borders, pa.array(counts[short], pa.int64()))]
 
-    counted = map_texts(docs, count, fields, "found", keep=(), block_bytes=BLOCK_BYTES)
+    counted = map_texts(docs, count, fields, "found", keep=())
     each = counted.select(F.explode(F.arrays_zip("found.words", "found.counts"))).select("col.words", "col.counts")
-    top = each.groupBy("words").agg(F.sum("counts").alias("n")).orderBy(F.desc("n"), "words").limit(limit)
+    counted = each.groupBy("words").agg(F.sum("counts").alias("n"))
+    top = counted.where(F.col("n") * DOCUMENTS_PER_WORD >= docs.count()).orderBy(F.desc("n"), "words").limit(limit)
     return sorted(bytes(row.words) for row in top.collect())
 
 
@@ -234,7 +298,7 @@ def encode(docs: DataFrame, pairs: BytePairs, lexicon: SharedLexicon, result: st
            keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` and a struct with the ``ids`` of each whole text. A null text is read as empty."""
     return map_texts(docs, lambda texts: [pairs.encode(texts, lexicon.open())], StructType().add("ids", ArrayType(IntegerType())),
-                     result, keep, block_bytes=BLOCK_BYTES)
+                     result, keep)
 
 
 def decode(pairs: BytePairs, ids: Column) -> Column:

@@ -63,6 +63,15 @@ def test_one_very_long_word(pairs):
     assert pairs.merge(word.encode()) == expected
 
 
+def test_words_merged_together_are_merged_alike(pairs):
+    rng = random.Random(9)
+    words = [bytes(rng.choice(b"aaab intherg\xc3\xa9\n") for _ in range(rng.randrange(1, 30))) for _ in range(3000)] + [b"a" * 64]
+    data = np.frombuffer(b"".join(words), np.uint8)
+    ends = np.cumsum([len(word) for word in words])
+    ids, counts = pairs.merge_short(data, np.concatenate(([0], ends[:-1])), ends)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [pairs.merge(word) for word in words]
+
+
 def test_lexicon_is_a_dictionary_and_shares_endings():
     rng = random.Random(8)
     words = sorted({bytes(rng.choice(b"abc") for _ in range(rng.randrange(1, 8))) for _ in range(2000)})
