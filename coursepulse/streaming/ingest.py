@@ -5,6 +5,9 @@ state, which lives in the query checkpoint with the source offsets: a stopped qu
 the last committed offsets and still recognises every record it has already stored. Without a
 lateness limit the state holds every key seen; with one, keys are forgotten once the watermark
 passes their record time (a redelivery later than that would be stored again).
+
+The table is written with Spark's file sink. Its log names the files that count, so neither a batch that is
+written again after a crash nor a file left behind by one reaches those who read the table, streams included.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coursepulse.plans.records import RECORD_KEY, SECONDS_PER_RECORD, decode_records
 from coursepulse.session import run_folder
-from coursepulse.streaming.sinks import all_rows, run_available, start_stream
+from coursepulse.streaming.sinks import append_available, start_append
 from coursepulse.streaming.sources import replayed_view_records
 
 EVENT_SCHEMA = (
@@ -36,21 +39,21 @@ def view_events(records: DataFrame, lateness: str | None = None,
 def start_event_ingest(records: DataFrame, table: str, checkpoint: str, lateness: str | None = None,
                        processing_time: str = "10 seconds") -> StreamingQuery:
     """Append new view events to ``table`` on each trigger until stopped; resumable from ``checkpoint``."""
-    return start_stream(view_events(records, lateness), table, checkpoint, "append", processing_time=processing_time)
+    return start_append(view_events(records, lateness), table, checkpoint, processing_time)
 
 
 def ingest_available(records: DataFrame, table: str, checkpoint: str, lateness: str | None = None) -> None:
     """Append the view events of every record available now, then stop."""
-    run_available(view_events(records, lateness), table, checkpoint, "append")
+    append_available(view_events(records, lateness), table, checkpoint)
 
 
 def read_events(spark: SparkSession, table: str) -> DataFrame:
-    return all_rows(spark, table, EVENT_SCHEMA)
+    return spark.read.schema(EVENT_SCHEMA).parquet(table)
 
 
 def stored_events(spark: SparkSession, table: str) -> DataFrame:
     """The event table as a stream: every event once, as ingestion adds them."""
-    return spark.readStream.schema(EVENT_SCHEMA).parquet(f"{table}/*")
+    return spark.readStream.schema(EVENT_SCHEMA).parquet(table)
 
 
 def decode_view_records(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Windowed stream aggregates over the log feed and the view-record topic.
 
-Windows are half-open ``[start, end)``, aligned to the epoch in UTC. The streams keep totals of short
-steps only (a minute, five seconds), and overlapping windows are added up from these when they are
-read, so a record is never copied into each of its windows.
+Windows are half-open ``[start, end)``, aligned to the epoch in UTC. The state of the streams holds totals of
+short steps only (a minute, five seconds). Each trigger adds up the overlapping windows whose steps it has
+changed and publishes them (``start_windows``), so a record is never copied into each of its windows, and
+a trigger reads the days around its changes, however long the stream has been running.
 
 Watch time is counted from the event table (see ``coursepulse.streaming.ingest``), which holds every
 record once however often it was delivered; only the stream that fills it has to remember records.
@@ -13,22 +14,27 @@ Without a watermark (the default) every record counts, however late, and the sta
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coursepulse.functions.text import first_field
+from coursepulse.functions.time import utc_date
 from coursepulse.plans.logs import parse_quality
 from coursepulse.plans.records import RECORD_KEY, SECONDS_PER_RECORD, decode_records
 from coursepulse.session import run_folder
-from coursepulse.streaming.ingest import ingest_available, read_events, stored_events
+from coursepulse.streaming.ingest import ingest_available, stored_events
 from coursepulse.streaming.sinks import (
     BATCH_COLUMN,
     all_rows,
-    batch_folder_writer,
     flatten_window,
     latest_per_key,
+    latest_rows,
+    read_days,
     run_available,
+    store_by_day,
     write_empty_batch,
 )
 from coursepulse.streaming.sources import replayed_log_lines, replayed_view_records
@@ -93,36 +99,52 @@ def rank_windows(totals: DataFrame, k: int = LEADERBOARD_SIZE) -> DataFrame:
     return ranked.select("window_start", "window_end", "rank", "course_name", "seconds_watched")
 
 
-def start_leaderboard(events: DataFrame, path: str, checkpoint: str, k: int = LEADERBOARD_SIZE,
-                      processing_time: str = "1 minute", available_now: bool = False) -> StreamingQuery:
-    """Publish the top ``k`` of every sliding hour whose totals a trigger has changed.
+def start_windows(steps: DataFrame, path: str, checkpoint: str, key: str, value: str, length: str, slide: str,
+                  shape: Callable[[DataFrame], DataFrame] = lambda totals: totals,
+                  processing_time: str = "1 minute", available_now: bool = False) -> StreamingQuery:
+    """Publish under ``<path>/windows`` all overlapping windows whose totals a trigger has changed.
 
-    A late record changes hours that were published before, and these are published again. The
-    changed one-minute totals of each trigger are kept under ``path``; the rankings are made from the
-    latest total of each minute, so a trigger that is run again after a failure publishes the same.
+    ``steps`` are running totals of steps as long as ``slide``. The changed ones are kept by day under
+    ``<path>/steps``, and windows are added up from the latest total of each step in them. ``shape`` makes the
+    rows to publish from the whole totals of the changed windows. A late record changes windows that were published
+    before, and these are published again. A trigger that is run again after a failure replaces its output.
     """
-    minutes, rankings = f"{path}/minutes", f"{path}/rankings"
-    write_empty_batch(events.sparkSession, minutes, WATCH_TIME_SCHEMA)
-    write_empty_batch(events.sparkSession, rankings, RANKING_SCHEMA)
+    schema = f"window_start TIMESTAMP, window_end TIMESTAMP, {key} STRING, {value} BIGINT"
+    spark = steps.sparkSession
+    write_empty_batch(spark, f"{path}/windows", shape(spark.createDataFrame([], schema)).schema)
+    reach = F.expr(f"interval {length}") - F.expr(f"interval {slide}")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch_folder_writer(minutes)(batch, batch_id)
-        changed = spark.read.schema(WATCH_TIME_SCHEMA).parquet(f"{minutes}/{BATCH_COLUMN}={batch_id}")
-        hours = changed.select("window_start").distinct().select(F.window("window_start", SLIDING_WINDOW, SLIDING_SLIDE))
-        totals = over_windows(latest_per_key(spark, minutes, WATCH_KEYS, WATCH_TIME_SCHEMA), "course_name",
-                              "seconds_watched", SLIDING_WINDOW, SLIDING_SLIDE)
-        ranked = rank_windows(totals.join(hours.select("window.start").distinct(), F.col("window_start") == F.col("start"), "left_semi"), k)
-        ranked.write.mode("overwrite").parquet(f"{rankings}/{BATCH_COLUMN}={batch_id}")
-
-    writer = watch_totals(events).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
+        changes = flatten_window(batch).persist()
+        store_by_day(changes, "window_start", f"{path}/steps", batch_id)
+        changed = changes.select("window_start").distinct()
+        near = changed.select(F.explode(F.sequence(
+            F.col("window_start") - reach, F.col("window_start") + reach, F.expr(f"interval {slide}"))).alias("window_start")).distinct()
+        days = [row.day for row in near.select(utc_date(F.col("window_start")).alias("day")).distinct().collect()]
+        if days:
+            latest = latest_rows(read_days(spark, f"{path}/steps", days, schema), ["window_start", "window_end", key])
+            totals = over_windows(latest.join(near, "window_start", "left_semi"), key, value, length, slide)
+            windows = changed.select(F.window("window_start", length, slide).start.alias("window_start")).distinct()
+            shape(totals.join(windows, "window_start", "left_semi")).write.mode("overwrite").parquet(
+                f"{path}/windows/{BATCH_COLUMN}={batch_id}")
+        changes.unpersist()
+
+    writer = steps.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
+def start_leaderboard(events: DataFrame, path: str, checkpoint: str, k: int = LEADERBOARD_SIZE,
+                      processing_time: str = "1 minute", available_now: bool = False) -> StreamingQuery:
+    """Publish the top ``k`` of every sliding hour whose totals a trigger has changed."""
+    return start_windows(watch_totals(events), path, checkpoint, "course_name", "seconds_watched", SLIDING_WINDOW,
+                         SLIDING_SLIDE, lambda totals: rank_windows(totals, k), processing_time, available_now)
+
+
 def latest_rankings(spark: SparkSession, path: str) -> DataFrame:
     """The last ranking published for each window. Totals only grow, so a window never loses a rank."""
-    found = latest_per_key(spark, f"{path}/rankings", ["window_start", "window_end", "rank"], RANKING_SCHEMA)
+    found = latest_per_key(spark, f"{path}/windows", ["window_start", "window_end", "rank"], RANKING_SCHEMA)
     return found.select("window_start", "window_end", "rank", "course_name", "seconds_watched")
 
 
@@ -145,9 +167,9 @@ def _events(spark: SparkSession, root: str, out: str) -> DataFrame:
 def stream_log_level_window_counts(spark: SparkSession, root: str) -> DataFrame:
     """Sliding one-minute counts of log lines per level, every five seconds, over the log feed."""
     out = run_folder(spark, "stream_log_level_window_counts")
-    steps = _run_update(spark, level_counts(replayed_log_lines(spark, root)), out, LEVEL_COUNTS_SCHEMA,
-                        ["window_start", "window_end", "level"])
-    return over_windows(steps, "level", "line_count", LOG_WINDOW, LOG_SLIDE)
+    start_windows(level_counts(replayed_log_lines(spark, root)), out, f"{out}/checkpoint", "level", "line_count",
+                  LOG_WINDOW, LOG_SLIDE, available_now=True).awaitTermination()
+    return latest_per_key(spark, f"{out}/windows", ["window_start", "window_end", "level"], LEVEL_COUNTS_SCHEMA)
 
 
 def stream_log_parse_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -167,14 +189,11 @@ def stream_watch_time_tumbling(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_watch_sliding_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Seconds watched per course name over the last hour, recomputed every minute.
-
-    The stream that never stops is the one filling the event table; each refresh adds up what is there.
-    """
+    """Seconds watched per course name over the last hour, recomputed every minute."""
     out = run_folder(spark, "stream_watch_sliding_totals")
-    _events(spark, root, out)
-    totals = flatten_window(watch_totals(read_events(spark, f"{out}/events")))
-    return over_windows(totals, "course_name", "seconds_watched", SLIDING_WINDOW, SLIDING_SLIDE)
+    start_windows(watch_totals(_events(spark, root, out)), out, f"{out}/checkpoint", "course_name", "seconds_watched",
+                  SLIDING_WINDOW, SLIDING_SLIDE, available_now=True).awaitTermination()
+    return latest_per_key(spark, f"{out}/windows", WATCH_KEYS, WATCH_TIME_SCHEMA)
 
 
 def stream_watch_leaderboard(spark: SparkSession, root: str) -> DataFrame:

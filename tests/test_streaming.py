@@ -11,6 +11,7 @@ import time
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from coursepulse.plans.logs import parse_quality
 from coursepulse.sources.tables import read_table
@@ -21,17 +22,18 @@ from coursepulse.streaming.jobs import (
     WATCH_TIME_SCHEMA,
     latest_rankings,
     level_counts,
-    over_windows,
     start_leaderboard,
+    start_windows,
     stream_log_level_window_counts,
     stream_log_parse_quality,
     stream_watch_leaderboard,
     stream_watch_sliding_totals,
     stream_watch_time_tumbling,
     stream_watch_time_watermarked,
+    watch_totals,
     watermarked_watch_time,
 )
-from coursepulse.streaming.sinks import all_rows, latest_per_key, run_available
+from coursepulse.streaming.sinks import all_rows, latest_per_key, read_batches, run_available
 from coursepulse.streaming.sources import replayed_log_lines, replayed_view_records
 from tests.conftest import data_dir
 from tests.oracle import normalise
@@ -65,9 +67,9 @@ def test_level_counts_of_sliding_minutes_across_a_restart(spark):
         table = pa.table({"received_at": [start + s * second for s, _ in part], "line": [x for _, x in part]},
                          schema=pa.schema([("received_at", pa.timestamp("us", tz="UTC")), ("line", pa.string())]))
         pq.write_table(table, f"{feed}/log_feed-{n}.parquet")
-        run_available(level_counts(replayed_log_lines(spark, feed, 1)), f"{out}/changes", f"{out}/cp", "update")
-    steps = latest_per_key(spark, f"{out}/changes", [*WINDOW_KEYS, "level"], LEVEL_COUNTS_SCHEMA)
-    counts = over_windows(steps, "level", "line_count", "1 minute", "5 seconds")
+        start_windows(level_counts(replayed_log_lines(spark, feed, 1)), out, f"{out}/cp", "level", "line_count", "1 minute",
+                      "5 seconds", available_now=True).awaitTermination()
+    counts = latest_per_key(spark, f"{out}/windows", [*WINDOW_KEYS, "level"], LEVEL_COUNTS_SCHEMA)
     got = {(int((r.window_start - start.replace(tzinfo=None)).total_seconds()), r.level): r.line_count for r in counts.collect()}
     assert got[0, "INFO"] == 4 and got[5, "INFO"] == 2 and got[10, "INFO"] == 1 and got[55, "INFO"] == 1
     assert got[-55, "INFO"] == 2 and got[-50, "INFO"] == 3 and (60, "INFO") not in got and (-60, "INFO") not in got
@@ -130,6 +132,49 @@ def test_late_records_republish_rankings(spark):
     assert got[t + datetime.timedelta(days=1)] == "One"
 
 
+@pytest.mark.parametrize("published", [True, False])
+def test_a_batch_written_again_after_a_crash_changes_no_total(spark, published):
+    """The ingest stops before it notes its last batch as done: after publishing the files, or before."""
+    topic, out = _topic(spark), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def refresh():
+        ingest_available(replayed_view_records(spark, topic), f"{out}/events", f"{out}/cp")
+        events = stored_events(spark, f"{out}/events")
+        run_available(watch_totals(events, "2 minutes"), f"{out}/tumbling", f"{out}/tumbling_cp")
+        start_leaderboard(events, f"{out}/board", f"{out}/board_cp", available_now=True).awaitTermination()
+        return (_minutes(latest_per_key(spark, f"{out}/tumbling", [*WINDOW_KEYS, "course_name"], WATCH_TIME_SCHEMA).collect()),
+                normalise(latest_rankings(spark, f"{out}/board").collect()))
+
+    if published:
+        refresh()
+    else:
+        ingest_available(replayed_view_records(spark, topic), f"{out}/events", f"{out}/cp")
+    for folder in ["cp/commits"] if published else ["cp/commits", "events/_spark_metadata"]:
+        for name in ("0", ".0.crc"):
+            os.remove(f"{out}/{folder}/{name}")
+    tumbling, board = refresh()
+    assert tumbling == {(0, "Beta"): 10, (2, "Beta"): 5, (0, "alpha"): 10, (-2, "alpha"): 5, (0, None): 10, (0, "Zeta"): 5}
+    assert board == normalise(stream_watch_leaderboard(spark, topic).collect())
+
+
+def test_each_trigger_publishes_only_the_windows_it_changed(spark):
+    topic, out = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t, minute = datetime.datetime(2026, 3, 2, 23, 59, 0), datetime.timedelta(minutes=1)
+    published = []
+    for n, (at, name) in enumerate([(t, b"One"), (t + 2 * minute, b"Two"), (t + 600 * minute, b"One"), (t, b"One")]):
+        _records(spark, topic, str(n), [("v", 0, n, at, name)])
+        ingest_available(replayed_view_records(spark, topic), f"{out}/events", f"{out}/events_cp")
+        start_windows(watch_totals(stored_events(spark, f"{out}/events")), out, f"{out}/cp", "course_name", "seconds_watched",
+                      "60 minutes", "1 minute", available_now=True).awaitTermination()
+        rows = read_batches(spark, f"{out}/windows").where(F.col("batch") == n).collect()
+        published.append({((r.window_start - t) // minute, r.course_name): r.seconds_watched for r in rows})
+    first = {(m, "One"): 5 for m in range(-59, 1)}
+    second = {(m, "Two"): 5 for m in range(-57, 3)} | {(m, "One"): 5 for m in range(-57, 1)}
+    assert published[0] == first and published[1] == second
+    assert published[2] == {(m, "One"): 5 for m in range(541, 601)}
+    assert published[3] == {(m, "One"): 10 for m in range(-59, 1)} | {(m, "Two"): 5 for m in range(-57, 1)}
+
+
 @pytest.mark.parametrize("job", [
     decode_view_records, stream_log_level_window_counts, stream_log_parse_quality, stream_watch_leaderboard,
     stream_watch_sliding_totals, stream_watch_time_tumbling, stream_watch_time_watermarked])
