@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 # Decimals of a value's coarse part, and of all of it, in exact sums.
 COARSE_SCALE = 6
 EXACT_SCALE = 17
+LARGEST_EXACT = 1e10
 
 
 def exact_sums(value: Column) -> Column:
@@ -19,20 +20,25 @@ def exact_sums(value: Column) -> Column:
 
     A double counts as the decimal of its shortest text (``0.1`` is exactly 0.1). Squares of 17
     decimals don't fit a Spark decimal, so each value is the sum of a part with 6 decimals and a small
-    rest, whose products are summed apart. Values must stay below a million.
+    rest, whose products are summed apart. Values from ten billion on, infinite ones and NaN are only
+    counted (``beyond``); the plain mean and deviation stand in for groups that hold any.
     """
-    whole = value.cast(f"decimal(38,{EXACT_SCALE})")
-    coarse = whole.cast(f"decimal(12,{COARSE_SCALE})")
+    exact = F.when(F.abs(value) < LARGEST_EXACT, value)
+    whole = exact.cast(f"decimal(38,{EXACT_SCALE})")
+    coarse = whole.cast(f"decimal(16,{COARSE_SCALE})")
     rest = (whole - coarse).cast(f"decimal({EXACT_SCALE},{EXACT_SCALE})")
     return F.struct(F.count(value).alias("n"), F.sum(coarse).alias("c"), F.sum(rest).alias("r"),
-                    F.sum(coarse * coarse).alias("cc"), F.sum(coarse * rest).alias("cr"), F.sum(rest * rest).alias("rr"))
+                    F.sum(coarse * coarse).alias("cc"), F.sum(coarse * rest).alias("cr"), F.sum(rest * rest).alias("rr"),
+                    F.count_if(value.isNotNull() & exact.isNull()).alias("beyond"),
+                    F.avg(value).alias("mean"), F.stddev_samp(value).alias("stddev"))
 
 
 def exact_mean_stddev(sums: Column, places: int = 2) -> Column:
     """Mean and sample standard deviation from ``exact_sums``, each rounded half away from zero at
     ``places`` decimals of its exact value.
 
-    Returns a struct ``(mean, stddev)``: mean is null when n = 0, stddev when n < 2. The inputs
+    Returns a struct ``(mean, stddev)``: mean is null when n = 0, stddev when n < 2. With a NaN among
+    the values both are NaN. Values too large for exact sums are rounded from doubles. The inputs
     are per-group aggregates, so this vectorised pandas step touches one row per group.
     """
 
@@ -50,7 +56,7 @@ def exact_mean_stddev(sums: Column, places: int = 2) -> Column:
         means, sds = [], []
         for count, *parts in groups[["n", "c", "r", "cc", "cr", "rr"]].itertuples(index=False):
             count = int(count)
-            if count == 0:
+            if count == 0 or pd.isna(parts[0]):
                 means.append(None)
                 sds.append(None)
                 continue
@@ -67,4 +73,5 @@ def exact_mean_stddev(sums: Column, places: int = 2) -> Column:
                 sds.append(_round_decimal(root))
         return pd.DataFrame({"mean": means, "stddev": sds})
 
-    return _stats(sums)
+    plain = F.struct(F.round(sums["mean"], places).alias("mean"), F.round(sums["stddev"], places).alias("stddev"))
+    return F.when(sums["beyond"] > 0, plain).otherwise(_stats(sums))

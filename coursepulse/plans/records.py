@@ -8,7 +8,7 @@ so the shuffle it needs is even however hot a course is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.decode import utf8_text
@@ -82,21 +82,28 @@ def view_record_totals(spark: SparkSession, root: str) -> DataFrame:
     return topic_totals(read_table(spark, root, "view_records"))
 
 
+def plain_name(text: Column) -> Column:
+    """A course name as it is compared: in lower case, without outer spaces and tabs."""
+    return F.lower(F.trim(text, F.lit(" \t")))
+
+
+def watch_time_by_name(records: DataFrame, seconds_per_record: int = SECONDS_PER_RECORD) -> DataFrame:
+    """Seconds watched per plain name. Payloads that are null, blank or not valid UTF-8 are the null name."""
+    payload = F.col("payload").cast("string")
+    name = F.nullif(F.when(F.is_valid_utf8(payload), plain_name(payload)), F.lit(""))
+    return records.dropDuplicates(list(RECORD_KEY)).groupBy(name.alias("name")).agg(
+        (F.count(F.lit(1)) * seconds_per_record).alias("seconds_watched"))
+
+
 def attributed_watch_time(records: DataFrame, titles: DataFrame, seconds_per_record: int = SECONDS_PER_RECORD) -> DataFrame:
     """Seconds watched per name that records carry, with the one course whose title it fits, if there is one.
 
-    Names and titles are compared in lower case without outer spaces and tabs. A title that several
-    courses share fits none of them. Payloads that are null, blank or not valid UTF-8 are the null name.
+    Names and titles are compared as ``plain_name`` has them. A title that several courses share fits none of them.
     """
-    plain = lambda text: F.lower(F.trim(text, F.lit(" \t")))
-    payload = F.col("payload").cast("string")
-    name = F.nullif(F.when(F.is_valid_utf8(payload), plain(payload)), F.lit(""))
-    watched = records.dropDuplicates(list(RECORD_KEY)).groupBy(name.alias("name")).agg(
-        (F.count(F.lit(1)) * seconds_per_record).alias("seconds_watched"))
-    unique = titles.groupBy(plain(F.col("title")).alias("name")).agg(
+    unique = titles.groupBy(plain_name(F.col("title")).alias("name")).agg(
         F.count(F.lit(1)).alias("courses"), F.first("course_id").alias("course_id"), F.first("title").alias("title")
     ).where("courses = 1").drop("courses")
-    return watched.join(unique, "name", "left")
+    return watch_time_by_name(records, seconds_per_record).join(unique, "name", "left")
 
 
 def course_watch_time(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from coursepulse.operators.ranking import top_k, top_k_per_group
 from coursepulse.sources.tables import read_table
 
 # A cue's time range, as caption files write it.
-TIME_LINE = r"^[0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3} --> [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}$"
+TIME_LINE = r"^[0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3} --> [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}\z"
 # Default stop words: common English function words that carry no topic.
 STOP_WORDS: tuple[str, ...] = (
     "the", "of", "and", "to", "in", "a", "is", "that", "it", "we", "you", "this", "for", "on", "with",
@@ -91,28 +91,30 @@ def timed_cues(lines: DataFrame) -> DataFrame:
     """One row per time line of a caption file, with its times in milliseconds and its speech.
 
     Speech is the trimmed lines after the time line up to the next blank line or time line, joined by
-    spaces. Each line looks up the last time line before it along blocks of lines, so that a long file
+    spaces. Each line looks up the last such line before it along blocks of lines, so that a long file
     is never ordered in one task.
     """
     text = F.trim(F.col("line"), F.lit(" \t"))
     lines = lines.select("source_file", "line_no", text.alias("text")).withColumn(
         "time_no", F.when(F.col("text").rlike(TIME_LINE), F.col("line_no")))
-    placed = with_prior_max(lines, "time_no", "cue_no", group=("source_file",), order="line_no", across_groups=False)
-    placed = placed.withColumn("cue_no", F.coalesce("time_no", "cue_no")).where("cue_no is not null")
-    is_speech = F.col("time_no").isNull()
-    cues = placed.groupBy("source_file", "cue_no").agg(
-        F.min(F.when(is_speech & (F.col("text") == ""), F.col("line_no"))).alias("blank_no"),
+    # The last time line or blank line before a line says whether it is speech, and of which cue.
+    starts = F.col("time_no").isNotNull()
+    mark_no = F.when(starts | (F.col("text") == ""), 2 * F.col("line_no").cast("long") + starts.cast("int"))
+    lines = lines.withColumn("mark_no", mark_no)
+    placed = with_prior_max(lines, "mark_no", "last_mark", group=("source_file",), order="line_no", across_groups=False)
+    is_speech = F.col("mark_no").isNull()
+    mark = F.coalesce("mark_no", "last_mark")
+    cues = placed.where(mark % 2 == 1).groupBy("source_file", F.floor(mark / 2).cast("int").alias("cue_no")).agg(
         F.max(F.when(~is_speech, F.col("text"))).alias("time"),
         F.array_sort(F.collect_list(F.when(is_speech, F.struct("line_no", "text")))).alias("speech"),
     )
-    spoken = F.filter("speech", lambda s: F.col("blank_no").isNull() | (s.line_no < F.col("blank_no")))
 
     def millis(at: int) -> Column:
         hours, minutes, seconds, rest = (F.substring("time", at + step, size).cast("long") for step, size in ((0, 2), (3, 2), (6, 2), (9, 3)))
         return ((hours * 60 + minutes) * 60 + seconds) * 1000 + rest
 
     return cues.select("source_file", F.col("cue_no").alias("line_no"), millis(1).alias("start_ms"), millis(18).alias("end_ms"),
-                       F.array_join(F.transform(spoken, lambda s: s.text), " ").alias("text"))
+                       F.array_join(F.transform("speech", lambda s: s.text), " ").alias("text"))
 
 
 def caption_cues(spark: SparkSession, root: str) -> DataFrame:
