@@ -8,7 +8,7 @@ only where the counts show that they belong to few owners.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursepulse.llm.storage import durable
@@ -22,42 +22,28 @@ KINDS = {
     "assign": (_ASSIGN, 2, 6),
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
-    "opaque": (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,64}[0-9])(?=[0-9a-z+/_=-]{0,64}[A-Z])[A-Za-z0-9+/_=-]{32,}", 0, 32),
+    "opaque": (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9a-z+/_=-]*+[A-Z])[A-Za-z0-9+/_=-]{32,}", 0, 32),
 }
 BASE_KINDS = ("assign", "access", "hex")
 
 
-def find_spans(docs: DataFrame, result: str, text: str = "text") -> DataFrame:
-    """Add an array of all matches in ``text``: start, rank of the kind, end, kind and value.
+def matches(text: Column) -> Column:
+    """All matches in ``text`` of all kinds: rank of the kind, place among its matches, characters since the last, length,
+    whether the value is long enough, and a digest of the value.
 
-    Positions are code points, the end exclusive. Matches of one kind don't overlap, and those whose
-    value is too short are dropped. Null and empty texts have none.
+    Matches of one kind don't overlap. Null and empty texts have none.
     """
-    content = F.coalesce(F.col(text), F.lit(""))
-    docs = docs.withColumns({f"__{kind}": F.regexp_extract_all(content, F.lit(pattern), F.lit(0))
-                             for kind, (pattern, _, _) in KINDS.items()})
-    spans = [_placed(content, kind, rank) for rank, kind in enumerate(KINDS)]
-    return (docs.withColumn(result, F.array_sort(F.concat(*spans)))
-            .drop(*(f"__{kind}" for kind in KINDS)))
+    text = F.coalesce(text, F.lit(""))
 
+    def of_kind(rank: int, pattern: str, group: int, least: int) -> Column:
+        # What lies between matches is the text split at the pattern.
+        pairs = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"), F.split(text, pattern, -1).alias("between"))
+        value = lambda match: F.regexp_extract(match, pattern, group) if group else match
+        return F.transform(F.filter(pairs, lambda pair: pair["match"].isNotNull()), lambda pair, place: F.struct(
+            F.lit(rank).alias("rank"), place.alias("place"), F.length(pair["between"]).alias("before"), F.length(pair["match"]).alias("length"),
+            (F.length(value(pair["match"])) >= least).alias("fits"), F.sha2(value(pair["match"]), 256).alias("value")))
 
-def _placed(content: Column, kind: str, rank: int) -> Column:
-    """Matches with their positions: what lies between them is the text split at the pattern."""
-    pattern, group, least = KINDS[kind]
-    found, between = F.col(f"__{kind}"), F.split(content, pattern, -1)
-    span = lambda start, match: F.struct(
-        start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(match)).alias("end"), F.lit(kind).alias("kind"),
-        (F.regexp_extract(match, pattern, group) if group else match).alias("value"))
-    none = F.filter(F.array(span(F.lit(0), F.lit(""))), lambda s: F.lit(False))
-
-    def add(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["between"])
-        return F.struct((start + F.length(part["match"])).alias("at"),
-                        F.concat(done["spans"], F.array(span(start, part["match"]))).alias("spans"))
-
-    parts = F.arrays_zip(found.alias("match"), F.slice(between, 1, F.size(found)).alias("between"))
-    placed = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
-    return F.when(F.size(found) == 0, none).otherwise(F.filter(placed, lambda s: F.length(s.value) >= least))
+    return F.concat(*[of_kind(rank, *kind) for rank, kind in enumerate(KINDS.values())])
 
 
 def ownership(found: DataFrame, repository: str, owner: str) -> DataFrame:
@@ -78,45 +64,57 @@ def scan(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), repository: str =
     ``example_owners`` owners have them and they overlap no known form. The texts are read once; what
     was found in them is kept in the shared folder for the counts, with hashes in place of the values.
     """
-    rows = find_spans(docs.select(*keep, F.col(repository).alias("__repository"), F.col(owner).alias("__owner"),
-                                  F.col("text").alias("__text")), "__spans", "__text").drop("__text")
-    hashed = F.transform("__spans", lambda s: s.withField("value", F.sha2(s.value, 256)))
-    rows = durable(rows.withColumn("__spans", hashed)).withColumn("__row", F.monotonically_increasing_id())
-    each = rows.where(F.size("__spans") > 0).select("__row", "__repository", "__owner", F.explode("__spans").alias("span"))
-    each = each.withColumn("value", F.col("span.value"))
+    rows = durable(docs.select(*keep, F.col(repository).alias("__repository"), F.col(owner).alias("__owner"),
+                               matches(F.col("text")).alias("__found"))).withColumn("__row", F.monotonically_increasing_id())
+    each = rows.select("__row", "__repository", "__owner", F.explode("__found").alias("match")).select(
+        "__row", "__repository", "__owner", "match.*")
+    of_kind = Window.partitionBy("__row", "rank").orderBy("place")
+    end = F.sum(F.col("before") + F.col("length")).over(of_kind).cast("int")
+    each = each.withColumn("end", end).withColumn("start", F.col("end") - F.col("length")).where("fits")
     counted = each.join(ownership(each, "__repository", "__owner"), "value")
-    judged = counted.groupBy("__row").agg(F.array_sort(F.collect_list(F.struct(
-        "span.start", "span.rank", "span.end", "span.kind", "owners", "repositories",
-        (F.col("owners") >= example_owners).alias("example")))).alias("__judged"))
-    known = F.filter("__judged", lambda s: s.kind != "opaque")
-    added = lambda s: ~s.example & ~F.exists(known, lambda k: (k.start < s.end) & (s.start < k.end))
-    rows = rows.join(judged, "__row", "left")
-    found = F.filter("__judged", lambda s: (s.kind != "opaque") | added(s))
-    return rows.select(*keep, F.coalesce(found, F.array()).alias(result))
+
+    known = F.col("rank") != list(KINDS).index("opaque")
+    # Both frames start at the first row of their order, so that they grow row by row.
+    of_text, backwards = (Window.partitionBy("__row").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+                          for order in (("start", "rank"), (F.desc("start"), F.desc("rank"))))
+    before = F.max(F.when(known, F.col("end"))).over(of_text)
+    after = F.min(F.when(known, F.col("start"))).over(backwards)
+    apart = (F.coalesce(before, F.lit(0)) <= F.col("start")) & (F.coalesce(after, F.col("end")) >= F.col("end"))
+    example = F.col("owners") >= example_owners
+    kind = F.element_at(F.array(*map(F.lit, KINDS)), F.col("rank") + 1)
+    judged = counted.withColumn("apart", apart).where(known | (F.col("apart") & ~example)).groupBy("__row").agg(
+        F.array_sort(F.collect_list(F.struct("start", "rank", "end", kind.alias("kind"), "owners", "repositories",
+                                             example.alias("example")))).alias("__judged"))
+    return rows.join(judged, "__row", "left").select(*keep, F.coalesce("__judged", F.array()).alias(result))
 
 
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``<secret>``, or ``<example secret>`` if widely copied.
 
-    Overlapping spans become one. The text is cut at the spans' borders, so the rest stays as it is;
-    ``n_chars`` follows the new text if the column is there.
+    Overlapping spans become one, marked as the first. The text is cut at the spans' borders, so the rest stays
+    as it is; ``n_chars`` follows the new text if the column is there.
     """
     columns = docs.columns
     docs = docs.withColumn("__key", F.xxhash64("doc_id", "text"))
-    found = scan(docs, keep=("__key",)).where(F.size("secrets") > 0).groupBy("__key").agg(F.first("secrets").alias("__secrets"))
-    docs = docs.join(found, "__key", "left")
-
-    def cut(done: Column, span: Column) -> Column:
-        mark = F.when(span.example, F.lit("<example secret>")).otherwise(F.lit("<secret>"))
-        before = F.col("text").substr(done["at"] + 1, span.start - done["at"])
-        return F.struct(F.greatest(done["at"], span.end).alias("at"),
-                        F.when(span.start >= done["at"], F.concat(done["text"], before, mark)).otherwise(done["text"]).alias("text"))
-
-    clean = F.aggregate("__secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut,
-                        lambda done: F.concat(done["text"], F.col("text").substr(done["at"] + 1, F.length("text"))))
-    docs = docs.withColumn("text", F.when(F.col("__secrets").isNull(), F.col("text")).otherwise(clean))
+    spans = scan(docs, keep=("__key",)).where(F.size("secrets") > 0).groupBy("__key").agg(F.first("secrets").alias("secrets"))
+    spans = spans.select("__key", F.explode("secrets").alias("span")).select("__key", "span.*")
+    of_text = Window.partitionBy("__key").orderBy("start", "rank")
+    done = F.coalesce(F.max("end").over(of_text.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    mark = F.when(F.col("example"), F.lit("<example secret>")).otherwise(F.lit("<secret>"))
+    # A cut takes the text since the end of all spans before it, and a mark where a new span starts.
+    cuts = spans.select("__key", done.alias("done"), "start", "rank", "end", mark.alias("mark")).where("start >= done or end > done")
+    cuts = cuts.groupBy("__key").agg(F.max("end").alias("__end"), F.array_sort(F.collect_list(F.when(
+        F.col("start") >= F.col("done"), F.struct("start", "rank", "done", "mark")))).alias("__cuts"))
+    docs = docs.join(cuts, "__key", "left")
+
+    joined = lambda chars, start, end: F.array_join(F.slice(chars, start + 1, end - start), "")
+    # The characters are bound to a name, so that the text is taken apart once and not for every cut.
+    clean = F.transform(F.array(F.split("text", "")), lambda chars: F.concat(
+        F.array_join(F.transform("__cuts", lambda cut: F.concat(joined(chars, cut.done, cut.start), cut.mark)), ""),
+        joined(chars, F.col("__end"), F.size(chars))))[0]
+    docs = docs.withColumn("text", F.when(F.col("__cuts").isNull(), F.col("text")).otherwise(clean))
     if "n_chars" in columns:
-        docs = docs.withColumn("n_chars", F.when(F.col("__secrets").isNull(), F.col("n_chars"))
+        docs = docs.withColumn("n_chars", F.when(F.col("__cuts").isNull(), F.col("n_chars"))
                                .otherwise(F.length("text").cast(docs.schema["n_chars"].dataType)))
     return docs.select(*columns)
 
