@@ -8,7 +8,7 @@ training step goes back up, which keeps the model from learning the examples by
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,10 +19,11 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from coursepulse.llm.quality_classifier import SCORE, held_out
 from coursepulse.llm.text_statistics import labelled_texts
-from coursepulse.llm.textarrays import BYTE_CODES, map_texts, mix, owner, prefix_hashes, runs, span_hashes, text_bytes
+from coursepulse.llm.textarrays import BLOCK_BYTES, BYTE_CODES, blocks, map_texts, mix, owner, prefix_hashes, runs, span_hashes, text_bytes
 from coursepulse.llm.words import IN_WORD, LOWER
 
-#: At most so many toxic examples and unlabelled documents are used to fit.
+#: At most so many toxic examples are used to fit, and so many unlabelled documents in the steps of training.
+#: How common words are is counted over all documents.
 TOXIC_ROWS = 4_000
 UNLABELLED_ROWS = 8_000
 #: Words also count by their beginnings of these lengths, which inflected forms share.
@@ -63,11 +64,14 @@ class WordModel:
         return self.bias + np.diff(np.concatenate(([0.0], np.cumsum(values)))[offsets])
 
     @classmethod
-    def fit(cls, toxic: tuple[np.ndarray, np.ndarray], unlabelled: tuple[np.ndarray, np.ndarray], prior: float,
+    def fit(cls, toxic: tuple[np.ndarray, np.ndarray], unlabelled: tuple[np.ndarray, np.ndarray],
+            common: tuple[np.ndarray, int], prior: float,
             n_features: int = 2_000, evidence: float = 4.0, steps: int = 300, rate: float = 0.1,
             ridge: float = 1e-4) -> WordModel:
         """Minimise the non-negative risk for a share ``prior`` of toxic text among the unlabelled.
 
+        ``common`` says how many of how many documents have each feature.
+
         Only the ``n_features`` features whose document frequencies differ most between the two sets
         get weights, and of those only the ones that differ by ``evidence`` standard errors, so that
         a few examples can't be told apart by their rare words. Without toxic examples every text
@@ -78,8 +82,8 @@ class WordModel:
         bias = float(np.log(prior / (1 - prior)))
         if not min(sizes):
             return cls(np.zeros(0, np.int32), np.zeros(0), bias)
-        p, u = (np.bincount(x[0], minlength=1 << FEATURE_BITS) / n for x, n in zip((toxic, unlabelled), sizes, strict=True))
-        spread = np.sqrt(np.maximum(p * (1 - p), 1 / sizes[0]) / sizes[0] + np.maximum(u * (1 - u), 1 / sizes[1]) / sizes[1])
+        p, u, n_all = np.bincount(toxic[0], minlength=1 << FEATURE_BITS) / sizes[0], common[0] / common[1], common[1]
+        spread = np.sqrt(np.maximum(p * (1 - p), 1 / sizes[0]) / sizes[0] + np.maximum(u * (1 - u), 1 / n_all) / n_all)
         differs = np.abs(p - u) / spread
         chosen = np.argsort(-differs, kind="stable")[:n_features]
         chosen = np.sort(chosen[differs[chosen] >= evidence]).astype(np.int32)
@@ -88,7 +92,7 @@ class WordModel:
         # Every feature bounds the share of toxic text: unlabelled text has it at least that share times as
         # often as toxic text does. This matters where toxic documents are labelled more often than others.
         telling = np.argsort(-np.where(p > u, differs, 0), kind="stable")[:20]
-        bound = ((u + 2 * np.sqrt(u / sizes[1])) / np.maximum(p, 1e-9))[telling].min()
+        bound = ((u + 2 * np.sqrt(u / n_all)) / np.maximum(p, 1e-9))[telling].min()
         prior = float(np.clip(min(prior, bound), 1e-3, 0.999))
 
         def rows(features: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,8 +122,29 @@ class WordModel:
         return cls(chosen, weights[:-1], float(weights[-1]))
 
 
+def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """How many documents have each feature, and how many documents there are.
+
+    A task counts all of its documents before it passes anything on. There are 2 ** ``FEATURE_BITS`` features at most.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, n_docs = np.zeros(1 << FEATURE_BITS, np.int64), 0
+        for batch in batches:
+            for block in blocks(batch, "text", BLOCK_BYTES):
+                np.add.at(found, word_features(block.column("text"))[0], 1)
+                n_docs += block.num_rows
+        there = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(there, -1)), pa.array(np.append(found[there], n_docs))], names=["feature", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
+    feature, n = (counts.column(name).to_numpy() for name in ("feature", "n"))
+    total = np.zeros(1 << FEATURE_BITS, np.int64)
+    total[feature[feature >= 0]] = n[feature >= 0]
+    return total, int(n[feature < 0].sum())
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", where: Column | None = None) -> WordModel:
-    """Fit to the documents labelled 1 and to a bounded choice of all documents, whose labels are not read.
+    """Fit to documents labelled 1 and to unlabelled text: word counts of all documents, and a bounded choice of them to train on.
 
     The share of toxic text is at most that among the labelled rows. ``where`` is a condition on ``doc_id``
     for every label that is used.
@@ -134,7 +159,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", where
         return lists.flatten().to_numpy(), np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy()))).astype(np.int64)
 
     return WordModel.fit(features(labels.where(F.col(label) == 1), TOXIC_ROWS),
-                         features(docs.select("doc_id", F.lit(0).alias(label)), UNLABELLED_ROWS), prior)
+                         features(docs.select("doc_id", F.lit(0).alias(label)), UNLABELLED_ROWS), document_frequencies(docs), prior)
 
 
 def _feature_lists(texts: pa.Array) -> list[pa.Array]:
