@@ -9,16 +9,18 @@ still spell the text.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructType
 
-from coursepulse.llm.pieces import Chunks, Vocabulary, ranges, utf8_of
-from coursepulse.llm.textarrays import map_texts, mix, text_bytes
+from coursepulse.llm.pieces import Chunks, Vocabulary, utf8_of
+from coursepulse.llm.textarrays import map_texts, mix, mix_one, ranges, text_bytes
 
 DROPOUT = 0.1
 SEED = 1
@@ -57,25 +59,32 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The piece ids of each text; a null or empty text has none."""
         chunks = Chunks.of(texts, self.vocabulary.char_ids)
-        _, sample, which = np.unique(chunks.codes, return_index=True, return_inverse=True)
+        short, sample, which = chunks.short()
+        keys = self._occurrences(chunks) if self.dropout else None
         pieces, starts, word, span = self._merge(chunks, sample)
         lengths, starts = np.diff(starts), starts[:-1]
         if self.dropout and len(word):
-            keys = self._occurrences(chunks)
+            own_keys = keys[short]
             order = np.argsort(word, kind="stable")
             merges = np.bincount(word, minlength=len(sample))
             first = np.cumsum(merges) - merges
             each = order[ranges(first[which], merges[which])]
             at = np.repeat(np.arange(len(which)), merges[which])
             varied = np.zeros(len(which), bool)
-            varied[at[self._skipped(keys[at], span[each])]] = True
+            varied[at[self._skipped(own_keys[at], span[each])]] = True
             varied = np.flatnonzero(varied)
-            own, own_starts, _, _ = self._merge(chunks, varied, keys[varied])
+            own, own_starts, _, _ = self._merge(chunks, short[varied], own_keys[varied])
             which[varied] = len(sample) + np.arange(len(varied))
             starts = np.concatenate((starts, own_starts[:-1] + len(pieces)))
             lengths, pieces = np.concatenate((lengths, np.diff(own_starts))), np.concatenate((pieces, own))
-        ids = pieces[ranges(starts[which], lengths[which])]
-        ends = np.concatenate(([0], np.cumsum(lengths[which])))
+        begins, sizes = np.zeros(len(chunks.starts), np.int64), np.zeros(len(chunks.starts), np.int64)
+        begins[short], sizes[short] = starts[which], lengths[which]
+        parts = [pieces]
+        for i in chunks.long():
+            parts.append(self._merge_long(chunks.points[chunks.starts[i]:chunks.ends[i]], None if keys is None else int(keys[i])))
+            begins[i], sizes[i] = sum(map(len, parts[:-1])), len(parts[-1])
+        ids = np.concatenate(parts)[ranges(begins, sizes)]
+        ends = np.concatenate(([0], np.cumsum(sizes)))
         return pa.ListArray.from_arrays(pa.array(ends[chunks.text_chunks], pa.int32()), pa.array(ids, pa.int32()))
 
     def _occurrences(self, chunks: Chunks) -> np.ndarray:
@@ -87,7 +96,11 @@ class Encoder:
         return mix(np.repeat(of_text, n_chunks) + within)
 
     def _skipped(self, keys: np.ndarray, spans: np.ndarray) -> np.ndarray:
-        return mix(keys + spans) < np.uint64(min(int(self.dropout * 2**64), 2**64 - 1))
+        return mix(keys + spans) < np.uint64(self._least_kept)
+
+    @property
+    def _least_kept(self) -> int:
+        return min(int(self.dropout * 2**64), 2**64 - 1)
 
     def _merge(self, chunks: Chunks, sample: np.ndarray, keys: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
         """The pieces of the chunks ``sample``, end to end, and where each chunk's begin.
@@ -155,6 +168,44 @@ class Encoder:
             ids[ids < 0] = self.vocabulary.byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
         return ids, np.searchsorted(chunk, np.arange(len(sample) + 1)), *made
 
+    @cached_property
+    def _merges(self) -> dict[int, int]:
+        return dict(zip(self.pairs.tolist(), self.merged.tolist(), strict=True))
+
+    def _merge_long(self, points: np.ndarray, key: int | None) -> np.ndarray:
+        """The pieces of one chunk of known characters, merge by merge from a heap. With a ``key`` merges may be skipped."""
+        merges, rank = self._merges, self.rank.tolist()
+        ids = self.vocabulary.char_ids[points].tolist()
+        size = len(ids)
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        found: list[tuple[int, int, int, int]] = []
+
+        def offer(i: int) -> None:
+            """Put the merge of the piece at ``i`` and the next on the heap, unless it is skipped."""
+            j = after[i]
+            merged = merges.get(ids[i] << 32 | ids[j]) if j < size else None
+            if merged is None:
+                return
+            if key is not None and mix_one(key + (i << 40 | j << 20 | after[j])) < self._least_kept:
+                return
+            heapq.heappush(found, (rank[merged], i, after[j], merged))
+
+        for i in range(size - 1):
+            offer(i)
+        while found:
+            _, i, end, merged = heapq.heappop(found)
+            j = after[i]
+            # What was offered is still there if the same pieces reach from here to the same end.
+            if ids[i] < 0 or j == size or after[j] != end or merges.get(ids[i] << 32 | ids[j]) != merged:
+                continue
+            ids[i], ids[j], after[i] = merged, -1, end
+            if end < size:
+                before[end] = i
+            offer(i)
+            if before[i] >= 0:
+                offer(before[i])
+        return np.array([i for i in ids if i >= 0], np.int64)
+
     def decode(self, pieces: pa.ListArray) -> pa.Array:
         """The texts that lists of piece ids spell, without the space that encoding puts in front."""
         ids = pieces.flatten().to_numpy()

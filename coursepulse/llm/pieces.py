@@ -9,11 +9,13 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 
-from coursepulse.llm.textarrays import mix, prefix_hashes, span_hashes, text_bytes
+from coursepulse.llm.textarrays import distinct_spans, mix, prefix_hashes, span_hashes, text_bytes
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = 0x2581
 _CODE_POINTS = 0x110000
+#: Chunks of more characters are worked on one by one, in time that grows little faster than their length.
+LONG_CHUNK = 1000
 
 
 def default_model() -> str:
@@ -84,10 +86,16 @@ class Chunks:
         codes = span_hashes(prefix_hashes(mix(points.astype(np.uint64) + np.uint64(1) + (~known).astype(np.uint64) * np.uint64(1 << 32))), starts, ends)
         return cls(points, known, starts, ends, np.searchsorted(starts, begins), codes)
 
+    def short(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The chunks of ordinary length, one of each different kind of them, and the number of that for each."""
+        short = np.flatnonzero(self.ends - self.starts <= LONG_CHUNK)
+        values = self.points | (~self.known).astype(np.int64) << 32
+        sample, kind = distinct_spans(values, self.starts[short], self.ends[short], self.codes[short])
+        return short, short[sample], kind
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions of many ranges, one range after another."""
-    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+    def long(self) -> list[int]:
+        """The chunks that are longer. They consist of characters that the vocabulary has."""
+        return np.flatnonzero(self.ends - self.starts > LONG_CHUNK).tolist()
 
 
 def utf8_of(point: int) -> bytes:

@@ -101,6 +101,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def mix_one(value: int) -> int:
+    """``mix`` for a single number."""
+    value %= 1 << 64
+    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % (1 << 64)
+    value = (value ^ value >> 27) * 0x94D049BB133111EB % (1 << 64)
+    return value ^ value >> 31
+
+
 def prefix_hashes(codes: np.ndarray) -> np.ndarray:
     """Polynomial hashes, modulo 2**64, of all prefixes of a sequence of 64-bit codes."""
     sums = np.zeros(len(codes) + 1, np.uint64)

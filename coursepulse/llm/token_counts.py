@@ -21,6 +21,7 @@ from coursepulse.llm.textarrays import map_texts, mix, totals
 BLOCK_BYTES = 2 << 20
 COUNTED = StructType().add("n_tokens", LongType()).add("n_chunks", LongType())
 #: Costs hold the number of tokens in their lowest bits, so that of equally likely ways the shortest wins.
+#: A chunk in the trie has at most ``LONG_CHUNK`` characters, so that its tokens fit there.
 _COUNT_BITS = 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _NONE = np.int64(1) << np.int64(62)
@@ -54,9 +55,21 @@ class UnigramCounter:
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of tokens and of chunks of each text; a character that no piece has counts its bytes."""
         chunks = Chunks.of(texts, self.vocabulary.char_ids)
-        _, sample, which = np.unique(chunks.codes, return_index=True, return_inverse=True)
-        tokens = self._tokens(chunks, sample)
-        return totals(tokens[which], chunks.text_chunks), np.diff(chunks.text_chunks)
+        short, sample, kind = chunks.short()
+        tokens = np.zeros(len(chunks.starts), np.int64)
+        tokens[short] = self._tokens(chunks, sample)[kind]
+        for i in chunks.long():
+            tokens[i] = self._tokens_of_long("".join(map(chr, chunks.points[chunks.starts[i]:chunks.ends[i]].tolist())))
+        return totals(tokens, chunks.text_chunks), np.diff(chunks.text_chunks)
+
+    def _tokens_of_long(self, text: str) -> int:
+        """The tokens of one chunk. It has no equals worth a trie, so its own best ways are enough."""
+        costs, best = self.costs_by_text, [(0, 0)]
+        for end in range(1, len(text) + 1):
+            ways = [(best[start][0] + costs[piece], best[start][1] + 1)
+                    for start in range(max(0, end - self.longest), end) if (piece := text[start:end]) in costs]
+            best.append(min(ways))
+        return best[-1][1]
 
     def _tokens(self, chunks: Chunks, sample: np.ndarray) -> np.ndarray:
         starts, sizes = chunks.starts[sample], (chunks.ends - chunks.starts)[sample]

@@ -79,6 +79,28 @@ def test_counts_match_plain_search(vocabulary):
     assert found.tolist() == [fewest_cost_tokens(t or "", counter.costs_by_text) for t in texts]
 
 
+@pytest.mark.parametrize("letters", ["aeinrst", "=", "Q7x+"])
+def test_long_words(vocabulary, letters):
+    rng = random.Random(4)
+    text = "".join(rng.choice(letters) for _ in range(20_000))
+    model = sentencepiece.SentencePieceProcessor(model_file=default_model())
+    assert Encoder(vocabulary, 0).encode(pa.array([text, "x"])).to_pylist() == model.encode([text, "x"])
+    encoder = Encoder(vocabulary, 0.2)
+    varied = encoder.encode(pa.array([text]))
+    assert encoder.decode(varied).to_pylist() == [text] and len(varied[0]) > len(model.encode(text))
+    assert encoder.encode(pa.array([text])) == varied
+    counter = UnigramCounter(vocabulary)
+    assert counter.count(pa.array([text, text[:900]]))[0].tolist() == [fewest_cost_tokens(t, counter.costs_by_text) for t in (text, text[:900])]
+
+
+def test_words_with_one_hash_stay_apart(vocabulary):
+    one = "".join("ab"[bin(i).count("1") % 2] for i in range(4096))
+    texts = [one + " " + one.translate({97: 98, 98: 97}), one[:900] + " " + one[900:1800]]
+    for dropout in (0, 0.1):
+        encoder = Encoder(vocabulary, dropout)
+        assert encoder.decode(encoder.encode(pa.array(texts))).to_pylist() == texts
+
+
 def test_rows_keep_their_order_and_clashing_columns(spark, tmp_path, vocabulary):
     rows = [(i, t, "x", i) for i, t in enumerate(TEXTS)] + [(None, LITERAL, None, None), (0, TEXTS[0], "x", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, pieces string, n_tokens long")
