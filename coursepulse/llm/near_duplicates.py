@@ -21,12 +21,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from coursepulse.llm.components import components
 from coursepulse.llm.storage import durable
 from coursepulse.llm.textarrays import BLOCK_BYTES, blocks, map_texts, mix, span_hashes, text_bytes
-from coursepulse.llm.words import Words
+from coursepulse.llm.words import Words, word_digests
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -38,7 +38,7 @@ BAND_ROWS = 5
 CELL_TEXTS = 1000
 CELL_BYTES = 2 << 20
 
-SKETCH = StructType().add("code", LongType()).add("size", LongType()).add("bands", ArrayType(LongType()))
+SKETCH = StructType().add("code", BinaryType()).add("size", LongType()).add("bands", ArrayType(LongType()))
 _CODE_BITS = np.uint64(44)
 
 
@@ -82,14 +82,13 @@ def darts(doc: np.ndarray, codes: np.ndarray, counts: np.ndarray, n_docs: int, s
 
 
 def sketch(texts: pa.Array) -> list[pa.Array]:
-    """A code for the whole sequence of words, the size in bytes, and a code for each band of the signature."""
+    """A digest of the whole sequence of words, the size in bytes, and a code for each band of the signature."""
     doc, codes, counts, words = shingles(texts)
     signature = darts(doc, codes, counts, len(texts), BANDS * BAND_ROWS).reshape(len(texts), BANDS, BAND_ROWS)
     bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(texts), BANDS))
     for row in range(BAND_ROWS):
         bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + signature[:, :, row])
-    whole = span_hashes(words.prefixes, words.offsets[:-1], words.offsets[1:])
-    return [pa.array(whole.view(np.int64), mask=np.diff(words.offsets) == 0), pa.array(np.diff(text_bytes(texts)[1])),
+    return [pa.array(word_digests(texts), pa.binary()), pa.array(np.diff(text_bytes(texts)[1])),
             pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * BANDS, pa.int32()), pa.array(bands.ravel().view(np.int64)))]
 
 

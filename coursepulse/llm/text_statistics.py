@@ -12,6 +12,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from coursepulse.llm.textarrays import (
     BYTE_CODES,
+    distinct_spans,
     map_texts,
     mix,
     owner,
@@ -45,7 +46,7 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     in_word = ~_SPACE[data]
     bytes_hashed = prefix_hashes(BYTE_CODES[data])
     starts, ends = runs(in_word, offsets)
-    codes, doc = span_hashes(bytes_hashed, starts, ends), owner(starts, offsets)
+    codes, doc = _kinds(data, starts, ends, bytes_hashed), owner(starts, offsets)
     n_words = np.bincount(doc, minlength=len(texts))
     chars = totals(_FIRST_BYTE[data], offsets)
 
@@ -54,7 +55,7 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     worded = line_words > 0
     line_doc = owner(line_starts[worded], offsets)
     n_lines = np.bincount(line_doc, minlength=len(texts))
-    lines = _of_text(span_hashes(bytes_hashed, line_starts[worded], line_ends[worded]), line_doc)
+    lines = _of_text(_kinds(data, line_starts[worded], line_ends[worded], bytes_hashed), line_doc)
     _, first = np.unique(lines, return_index=True)
     n_dup_lines = n_lines - np.bincount(line_doc[first], minlength=len(texts))
     _, first = np.unique(_of_text(codes, doc), return_index=True)
@@ -77,6 +78,11 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
+def _kinds(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, prefixes: np.ndarray) -> np.ndarray:
+    """A random code for each span; equal spans have the same, and no others in the block do."""
+    return mix(distinct_spans(data, starts, ends, span_hashes(prefixes, starts, ends))[1].astype(np.uint64) + np.uint64(1))
+
+
 def _of_text(codes: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """Hashes that also tell the texts of a block apart."""
     return mix(codes + (doc.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93))
@@ -96,7 +102,7 @@ def _repeated_words(codes: np.ndarray, doc: np.ndarray, n_texts: int) -> np.ndar
 
 
 def with_statistics(docs: DataFrame, result: str = "statistics", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep`` and the statistics of each text as a struct column."""
+    """The columns ``keep`` and the statistics of each text as a struct column, all 0 for a null or empty text."""
     def work(texts: pa.Array) -> list[pa.Array]:
         found = text_statistics(texts)
         return [pa.array(found[f.name], pa.int64() if f.name in COUNTS else pa.float64()) for f in STATISTICS]

@@ -102,3 +102,10 @@ def test_trees_and_rules_find_a_threshold():
     covered = np.logical_or.reduce([np.logical_and.reduce([c.holds(dict(zip("abc", fresh.T, strict=True))) for c in r]) for r in rules])
     assert (covered == truth).mean() > 0.97
     assert {c.statistic for r in rules for c in r} == {"a", "c"}
+
+
+def test_lines_that_only_a_weak_hash_takes_for_equal():
+    one = "".join("ab"[bin(i).count("1") % 2] for i in range(4096))
+    other = one.translate({97: 98, 98: 97})
+    found = text_statistics(pa.array([f"{one}\n{other}\n{one}", None]))
+    assert found["n_dup_lines"].tolist() == [1, 0] and found["n_repeat_words"].tolist() == [0, 0]
