@@ -25,9 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.llm.pieces import ranges
 from coursepulse.llm.suffixes import Suffixes
-from coursepulse.llm.textarrays import BLOCK_BYTES, BYTE_CODES, blocks, mix, owner, prefix_hashes, span_hashes, text_bytes
+from coursepulse.llm.textarrays import BLOCK_BYTES, BYTE_CODES, blocks, mix, owner, prefix_hashes, ranges, span_hashes, text_bytes
 
 WINDOW = 50
 GRAM = 18

@@ -36,12 +36,17 @@ def matches(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
 
     def of_kind(rank: int, pattern: str, group: int, least: int) -> Column:
-        # What lies between matches is the text split at the pattern.
-        pairs = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"), F.split(text, pattern, -1).alias("between"))
         value = lambda match: F.regexp_extract(match, pattern, group) if group else match
-        return F.transform(F.filter(pairs, lambda pair: pair["match"].isNotNull()), lambda pair, place: F.struct(
-            F.lit(rank).alias("rank"), place.alias("place"), F.length(pair["between"]).alias("before"), F.length(pair["match"]).alias("length"),
-            (F.length(value(pair["match"])) >= least).alias("fits"), F.sha2(value(pair["match"]), 256).alias("value")))
+
+        def placed(found: Column) -> Column:
+            # What lies between matches is the text split at the pattern. Most texts have no match and are not split.
+            between = F.transform(F.when(F.size(found) > 0, F.split(text, pattern, -1)), F.length)
+            pairs = F.slice(F.arrays_zip(found.alias("match"), between.alias("before")), F.lit(1), F.size(found))
+            return F.transform(pairs, lambda pair, place: F.struct(
+                F.lit(rank).alias("rank"), place.alias("place"), pair["before"].alias("before"), F.length(pair["match"]).alias("length"),
+                (F.length(value(pair["match"])) >= least).alias("fits"), F.sha2(value(pair["match"]), 256).alias("value")))
+
+        return F.coalesce(F.transform(F.array(F.regexp_extract_all(text, F.lit(pattern), F.lit(0))), placed)[0], F.array())
 
     return F.concat(*[of_kind(rank, *kind) for rank, kind in enumerate(KINDS.values())])
 
