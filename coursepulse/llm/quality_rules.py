@@ -118,7 +118,10 @@ def fit_rules(docs: DataFrame, labels: DataFrame, label: str = "quality", where:
 
 
 def quality_rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Statistics of every document, a fixed check of length and repetition, and the learned rules' verdict."""
+    """Statistics of every document, a fixed check of length and repetition, and the learned rules' verdict.
+
+    A null or empty text has statistics of 0 and fails the check, so it isn't kept.
+    """
     docs = spark.read.parquet(f"{root}/documents.parquet")
     rules = fit_rules(docs, spark.read.parquet(f"{root}/labels.parquet"))
     s = F.col("statistics")
