@@ -9,8 +9,14 @@ text, not its length times that of the signature.
 
 Texts that agree in a whole band of coordinates are candidates, whose similarity is then computed
 exactly. Exact copies are one text throughout. A band's texts first meet its first and last text only,
-which mostly puts them all in one group. Where it doesn't, those outside the band's largest group are
-compared with all its texts, many at a time, and only the groups that this joins leave the task.
+which mostly puts them all in one group.
+
+Where it doesn't, as among pages made from one template, texts meet by their rare sequences. Put the
+sequences of all texts in one order, rare ones first: two similar texts then share one among the first
+ninth of the shorter text and the first fifth of the longer one. Pages whose own words fill that part
+never meet. Texts that do are first compared with the one in which the shared sequence comes first, the
+likely original of edited copies. Those that this leaves in different groups are compared with all
+others, many at a time, and only the groups that this joins leave the task.
 """
 
 from __future__ import annotations
@@ -21,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, LongType, StructType
 
 from coursepulse.llm.components import components
 from coursepulse.llm.storage import durable
@@ -38,6 +44,11 @@ BAND_ROWS = 5
 CELL_TEXTS = 1000
 CELL_BYTES = 2 << 20
 
+#: Texts that have a sequence are counted in one of this many counters. Any counts give the same groups; good
+#: ones tell a template's sequences from a page's own.
+COUNTERS = 1 << 20
+
+RARE = StructType().add("units", ArrayType(StructType().add("unit", LongType()).add("early", BooleanType()).add("place", DoubleType())))
 SKETCH = StructType().add("code", BinaryType()).add("size", LongType()).add("bands", ArrayType(LongType()))
 _CODE_BITS = np.uint64(44)
 
@@ -55,12 +66,17 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, Words
     return (both >> _CODE_BITS).astype(np.int64), both & ((np.uint64(1) << _CODE_BITS) - np.uint64(1)), counts, words
 
 
+def units(doc: np.ndarray, codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text and code of every single occurrence of a sequence: the first, second, ... one have codes of their own."""
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.repeat(doc, counts), mix(np.repeat(codes, counts) + nth.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
 def darts(doc: np.ndarray, codes: np.ndarray, counts: np.ndarray, n_docs: int, size: int, reach: float = 3.0) -> np.ndarray:
     """The ids of the earliest darts at each of ``size`` coordinates, one row for each document."""
     first = np.full(n_docs * size, np.iinfo(np.uint64).max, np.uint64)
     limit = (np.log(size) + reach) / np.maximum(np.bincount(doc, counts, n_docs), 1)
-    unit = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    owner, unit = np.repeat(doc, counts), mix(np.repeat(codes, counts) + unit.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    owner, unit = units(doc, codes, counts)
     rank = np.zeros(len(unit))
     while len(unit):
         unit = mix(unit + np.uint64(0xD1B54A32D192ED03))
@@ -157,28 +173,83 @@ def joined_groups(cell: pa.Table) -> pa.Table:
     return pa.table({"x": names[moved], "y": names[least[moved]]})
 
 
+def unit_counts(texts: DataFrame) -> np.ndarray:
+    """About how many texts have a unit, at the place that its last bits name. The size is fixed at ``COUNTERS``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for block in blocks(batch, "text", BLOCK_BYTES):
+                _, unit = units(*shingles(block["text"])[:3])
+                found += np.bincount((unit % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        there = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(found[there])], names=["place", "n"])
+
+    sums = texts.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[sums["place"].to_numpy()] = sums["n"].to_numpy()
+    return counts
+
+
+def rare_units(texts: pa.Array, counts: np.ndarray) -> list[pa.Array]:
+    """The units by which a text meets similar ones, the rarest first.
+
+    ``early`` ones come soon enough to be shared with any longer text, the others with shorter texts
+    only. ``place`` is the share of the text's units that are rarer.
+    """
+    doc, unit = units(*shingles(texts)[:3])
+    order = np.lexsort((unit, counts[(unit % np.uint64(len(counts))).astype(np.int64)], doc))
+    doc, unit = doc[order], unit[order]
+    size = np.bincount(doc, minlength=len(texts))
+    nth = np.arange(len(doc)) - (np.cumsum(size) - size)[doc]
+    # Of similar texts, the longer one shares at least SIMILARITY of its units, the shorter one more.
+    reach = lambda share: (size - np.ceil(share * size - 1e-6))[doc]
+    early, kept = nth <= reach(2 * SIMILARITY / (1 + SIMILARITY)), nth <= reach(SIMILARITY)
+    found = pa.StructArray.from_arrays([pa.array(unit[kept].view(np.int64)), pa.array(early[kept]), pa.array((nth / size[doc])[kept])],
+                                       names=["unit", "early", "place"])
+    return [pa.ListArray.from_arrays(pa.array(np.searchsorted(doc[kept], np.arange(len(texts) + 1)), pa.int32()), found)]
+
+
+def meetings(texts: DataFrame) -> DataFrame:
+    """Texts of different groups that may be similar, by the ``unit`` that they share.
+
+    ``texts`` has ``node``, ``group``, ``size`` and ``text``. Each row of the result has a text's ``node``,
+    ``group`` and ``size``, and as ``hub`` the text in which the smallest share of the units is rarer.
+    """
+    counts = unit_counts(texts)
+    rare = (map_texts(texts, lambda block: rare_units(block, counts), RARE, "rare", keep=("node", "group", "size"))
+            .select("node", "group", "size", F.inline("rare.units")))
+    met = rare.groupBy("unit").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"), F.max("early").alias("early"),
+        F.min(F.struct("place", "node", "group")).alias("hub")).where("low < high and early")
+    return rare.select("unit", "node", "group", "size").join(met.select("unit", "hub"), "unit")
+
+
 def crowded_links(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links ``x``, ``y`` between groups that have similar texts in one band.
+    """Links ``x``, ``y`` between groups that have similar texts with one unit.
 
-    ``members`` has the ``band``, ``node``, ``size`` and ``group`` of texts. Those outside the largest
-    group of their band are dealt into rows, all texts of the band into columns, and each cell of this
-    table is compared in one task.
+    ``members`` has the ``unit``, ``node``, ``size`` and ``group`` of texts. Those outside the largest
+    group of their unit are dealt into rows, all texts of the unit into columns, and each cell of this
+    table is compared in one task. Of units that the same texts share, one is enough.
     """
     blocks_of = lambda n, size: F.ceil(F.greatest(n / CELL_TEXTS, size / CELL_BYTES, F.lit(1))).cast("int")
-    groups = members.groupBy("band", "group").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
+    groups = members.groupBy("unit", "group").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"),
+        *(F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"nodes_{i}") for i in range(2)))
     largest = F.max(F.struct("n", "size", "group"))
-    bands = groups.groupBy("band").agg(largest.alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"),
-                                       F.count(F.lit(1)).alias("groups")).where("groups > 1").select(
-        "band", F.col("main.group").alias("main"), blocks_of(F.col("n"), F.col("size")).alias("columns"),
+    tables = groups.groupBy("unit").agg(
+        largest.alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"), F.count(F.lit(1)).alias("groups"),
+        *(F.bit_xor(f"nodes_{i}").alias(f"nodes_{i}") for i in range(2))).where("groups > 1")
+    tables = tables.groupBy("main", "n", "size", "nodes_0", "nodes_1").agg(F.min("unit").alias("unit")).select(
+        "unit", F.col("main.group").alias("main"), blocks_of(F.col("n"), F.col("size")).alias("columns"),
         blocks_of(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("rows"))
-    dealt = members.select("band", "node", "group").join(bands, "band")
+    dealt = members.select("unit", "node", "group").join(tables, "unit")
     place = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    few = dealt.where("group <> main").select("band", "node", "group", F.lit(True).alias("few"), place("rows").alias("row"),
+    few = dealt.where("group <> main").select("unit", "node", "group", F.lit(True).alias("few"), place("rows").alias("row"),
                                              every("columns").alias("column"))
-    cells = few.unionByName(dealt.select("band", "node", "group", F.lit(False).alias("few"), every("rows").alias("row"),
+    cells = few.unionByName(dealt.select("unit", "node", "group", F.lit(False).alias("few"), every("rows").alias("row"),
                                          place("columns").alias("column")))
-    return (cells.join(texts.toDF("node", "text"), "node").groupBy("band", "row", "column")
+    return (cells.join(texts.select("node", "text"), "node").groupBy("unit", "row", "column")
             .applyInArrow(joined_groups, "x long, y long"))
 
 
@@ -214,13 +285,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = components(found.unionByName(similar(open_pairs, texts)))
 
     # Up to three texts of a band have all met by now.
-    crowded = durable(members.join(ends.where("n > 3").select("band"), "band").join(distinct.select("node", "size"), "node")
-                      .join(groups, "node", "left").select("band", "node", "size", F.coalesce("component", "node").alias("group")))
-    wider = components(crowded_links(crowded, texts)).toDF("component", "wider")
+    grouped = members.join(ends.where("n > 3").select("band"), "band").join(groups, "node", "left").select(
+        "band", "node", F.coalesce("component", "node").alias("group"))
+    split = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    crowded = durable(grouped.join(split, "band", "left_semi").select("node", "group").distinct()
+                      .join(distinct.select("node", "size"), "node").join(texts.toDF("node", "text"), "node"))
+    met = durable(meetings(crowded))
+    to_hub = met.where("group <> hub.group").select(
+        F.least("node", "hub.node").alias("x"), F.greatest("node", "hub.node").alias("y")).distinct()
+    closer = durable(components(similar(to_hub, texts).unionByName(crowded.selectExpr("node as x", "group as y"))).toDF("group", "closer"))
+    still = met.join(closer, "group", "left").select("unit", "node", "size", F.coalesce("closer", "group").alias("group"))
+    wider = components(crowded_links(still, crowded)).toDF("closer", "wider")
     return (sketches.select("doc_id", "code").join(distinct.select("code", "node"), "code", "left")
-            .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            .join(wider, "component", "left")
-            .select("doc_id", F.coalesce("wider", "component", "doc_id").alias("group_id"))
+            .join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+            .join(closer, "group", "left").withColumn("closer", F.coalesce("closer", "group"))
+            .join(wider, "closer", "left")
+            .select("doc_id", F.coalesce("wider", "closer", "doc_id").alias("group_id"))
             .unionByName(docs.where("doc_id is null").selectExpr("doc_id", "doc_id as group_id")))
 
 
