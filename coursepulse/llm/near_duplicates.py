@@ -44,6 +44,8 @@ BAND_ROWS = 5
 CELL_TEXTS = 1000
 CELL_BYTES = 2 << 20
 
+#: Units that no more texts share than this are compared together with others of the same hub.
+SMALL_UNIT = 200
 #: Texts that have a sequence are counted in one of this many counters. Any counts give the same groups; good
 #: ones tell a template's sequences from a page's own.
 COUNTERS = 1 << 20
@@ -212,6 +214,9 @@ def rare_units(texts: pa.Array, counts: np.ndarray) -> list[pa.Array]:
 def meetings(texts: DataFrame) -> DataFrame:
     """Texts of different groups that may be similar, by the ``unit`` that they share.
 
+    Texts that share one rare unit mostly share more. Those of all small units with one hub meet at once,
+    under the hub's id, so that they are sent and compared once.
+
     ``texts`` has ``node``, ``group``, ``size`` and ``text``. Each row of the result has a text's ``node``,
     ``group`` and ``size``, and as ``hub`` the text in which the smallest share of the units is rarer.
     """
@@ -220,8 +225,11 @@ def meetings(texts: DataFrame) -> DataFrame:
             .select("node", "group", "size", F.inline("rare.units")))
     met = rare.groupBy("unit").agg(
         F.min("group").alias("low"), F.max("group").alias("high"), F.max("early").alias("early"),
-        F.min(F.struct("place", "node", "group")).alias("hub")).where("low < high and early")
-    return rare.select("unit", "node", "group", "size").join(met.select("unit", "hub"), "unit")
+        F.min(F.struct("place", "node", "group")).alias("hub"), F.count(F.lit(1)).alias("n")).where("low < high and early")
+    hub = F.struct("hub.node", "hub.group").alias("hub")
+    together = F.when(F.col("n") <= SMALL_UNIT, F.col("hub.node")).otherwise(F.col("unit")).alias("together")
+    return (rare.select("unit", "node", "group", "size").join(met.select("unit", hub, together), "unit")
+            .select(F.col("together").alias("unit"), "node", "group", "size", "hub").distinct())
 
 
 def crowded_links(members: DataFrame, texts: DataFrame) -> DataFrame:
