@@ -1,4 +1,4 @@
-"""Suffix sorting in which comparisons look at hashes instead of characters."""
+"""Suffix sorting by eight bytes at a time."""
 
 from __future__ import annotations
 
@@ -6,90 +6,56 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
-from coursepulse.llm.textarrays import BYTE_CODES, prefix_hashes, shifts
+#: Bytes that are compared at once, as one number.
+WORD = 8
 
 
 @dataclass
 class Suffixes:
-    """Suffixes of ``data``, compared on their first ``depth`` bytes; all must have that many.
+    """Suffixes of ``data``, compared on their first ``depth`` bytes; all must have that many, and ``depth`` be 8 or more.
 
-    With the hashes of all prefixes at hand, a binary search over lengths finds how far two suffixes
-    agree, and the byte behind decides their order: a comparison takes a number of steps logarithmic
-    in ``depth``.
+    They are sorted by their first eight bytes, those that agree by the next eight, and so on. The work is
+    a few sorts of numbers, however many suffixes are alike.
     """
 
     data: np.ndarray
     starts: np.ndarray
     depth: int
-    prefixes: np.ndarray = field(init=False)
-    shifts: np.ndarray = field(init=False)
+    words: np.ndarray = field(init=False)
 
     def __post_init__(self) -> None:
-        self.prefixes = prefix_hashes(BYTE_CODES[self.data])
-        self.shifts = shifts(len(self.data))
-
-    def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """How many bytes the suffixes ``a`` and ``b`` (numbers into ``starts``) have in common, up to ``depth``."""
-        a, b = self.starts[a], self.starts[b]
-        common = np.full(len(a), self.depth)
-        differ = np.flatnonzero(self.hashes(a, self.depth) != self.hashes(b, self.depth))
-        a, b = a[differ], b[differ]
-        low, high = np.zeros(len(a), np.int64), np.full(len(a), self.depth - 1)
-        while (low < high).any():
-            middle = (low + high + 1) // 2
-            same = self.hashes(a, middle) == self.hashes(b, middle)
-            low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
-        common[differ] = low
-        return common
-
-    def hashes(self, starts: np.ndarray, length: np.ndarray | int) -> np.ndarray:
-        """Hashes of the ``length`` bytes from each position; good for comparisons, though not evenly spread."""
-        return (self.prefixes[starts + length] - self.prefixes[starts]) * self.shifts[starts]
-
-    def before(self, a: np.ndarray, b: np.ndarray, ties: np.ndarray) -> np.ndarray:
-        """Whether each suffix ``a`` sorts before ``b``; ``ties`` decides where they are equal."""
-        common = self.common(a, b)
-        equal = common == self.depth
-        at = np.minimum(common, self.depth - 1)
-        return np.where(equal, ties, self.data[self.starts[a] + at] < self.data[self.starts[b] + at])
+        # The bytes from each position on as a number; the first one weighs most, so numbers sort as the bytes do.
+        self.words, width = self.data.astype(np.uint64), 1
+        while width < WORD:
+            self.words = self.words[:-width] << np.uint64(8 * width) | self.words[width:]
+            width *= 2
 
     def order(self) -> np.ndarray:
-        """The suffixes in order. Their first bytes are sorted as numbers of eight each, and ties of these by merging."""
-        heads = np.zeros((min(3, self.depth // 8), len(self.starts)), np.uint64)
-        for word, head in enumerate(heads):
-            for step in range(8 * word, 8 * word + 8):
-                head[:] = head << np.uint64(8) | self.data[self.starts + step]
-        order = np.lexsort(heads[::-1]) if len(heads) else np.arange(len(self.starts))
-        new = (heads[:, order[1:]] != heads[:, order[:-1]]).any(0)
-        first = np.flatnonzero(np.append(True, new)[:len(order)])
-        sizes = np.diff(np.append(first, len(order)))
-        group, size = np.repeat(first, sizes), np.repeat(sizes, sizes)
-        width = 1
-        while (tied := np.flatnonzero(size > width)).size:
-            within = tied - group[tied]
-            run = within // width
-            other = (run ^ 1) * width
-            low = np.minimum(other, size[tied])
-            high = np.minimum(other + width, size[tied])
-            left, begin = run % 2 == 0, low.copy()
-            while (searching := np.flatnonzero(low < high)).size:
-                middle = (low[searching] + high[searching]) // 2
-                theirs, mine = order[group[tied[searching]] + middle], order[tied[searching]]
-                less = self.before(theirs, mine, ~left[searching])
-                low[searching] = np.where(less, middle + 1, low[searching])
-                high[searching] = np.where(less, high[searching], middle)
-            place = group[tied] + np.minimum(run, run ^ 1) * width + within % width + low - begin
-            merged = order.copy()
-            merged[place] = order[tied]
-            order, width = merged, 2 * width
+        """The suffixes in order."""
+        order = np.arange(len(self.starts))
+        group, tied = np.zeros(len(order), np.int64), order.copy()
+        for at in range(0, self.depth, WORD):
+            if not len(tied):
+                break
+            suffixes, groups = order[tied], group[tied]
+            word = self._words(suffixes, at)
+            by = np.lexsort((word, groups)) if at else np.argsort(word)
+            order[tied], word = suffixes[by], word[by]
+            first = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (groups[1:] != groups[:-1])))
+            sizes = np.diff(np.append(first, len(tied)))
+            group[tied] = np.repeat(tied[first], sizes)
+            tied = tied[np.repeat(sizes > 1, sizes)]
         return order
 
     def equal_to_last(self, order: np.ndarray) -> np.ndarray:
-        """Whether each suffix in ``order`` equals the one before it. Equal hashes are checked byte by byte."""
+        """Whether each suffix in ``order`` equals the one before it."""
         same = np.zeros(len(order), bool)
-        if len(order) > 1:
-            alike = np.flatnonzero(self.common(order[1:], order[:-1]) == self.depth)
-            for part in np.array_split(alike, len(alike) // 100_000 + 1):
-                a, b = ((self.starts[order[part + k]][:, None] + np.arange(self.depth)) for k in (0, 1))
-                same[part + 1] = (self.data[a] == self.data[b]).all(1)
+        alike = np.arange(1, len(order))
+        for at in range(0, self.depth, WORD):
+            alike = alike[self._words(order[alike], at) == self._words(order[alike - 1], at)]
+        same[alike] = True
         return same
+
+    def _words(self, suffixes: np.ndarray, at: int) -> np.ndarray:
+        """The eight bytes from ``at`` on, or the last eight: those before are equal where these are compared."""
+        return self.words[self.starts[suffixes] + min(at, self.depth - WORD)]
