@@ -9,6 +9,7 @@ before the shuffle by course, so a hot chapter or course never lands whole in on
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,6 +26,8 @@ DEFAULT_MATRIX_COURSES: tuple[int, ...] = (1, 2, 3, 4, 5)
 COHORT_MILESTONES: tuple[tuple[str, float], ...] = (("quarter", 0.25), ("half", 0.5), ("three_quarters", 0.75), ("all", 1.0))
 # Relative standard deviation asked of the distinct-viewer sketch (HyperLogLog++).
 VIEWER_SKETCH_RSD = 0.01
+# Views whose distinct days are found in one task.
+VIEWS_PER_TASK = 1_000_000
 
 
 def course_sizes(chapters: DataFrame) -> DataFrame:
@@ -188,13 +191,15 @@ def rewatch_rates(views: DataFrame, chapters: DataFrame) -> DataFrame:
     their share, and the number of such return days.
 
     A return day is a UTC day on which a user viewed a chapter they had viewed on an earlier day;
-    several views of a chapter on one day count once. Views are reduced to distinct (user,
-    chapter, day) rows map-side first, then to one row per (user, chapter), then per (user,
-    course), each a partial aggregate, so a hot chapter or account never reaches one task whole.
+    several views of a chapter on one day count once. Views are dealt by user and chapter, so a hot
+    chapter or account never reaches one task whole, into as many tasks as their number asks for:
+    the distinct days of a task are held in memory.
     """
+    n_tasks = math.ceil(views.count() / VIEWS_PER_TASK) or 1
     days = (
         views.where(F.col("viewed_at").isNotNull())
         .select("user_id", "chapter_id", utc_date(F.col("viewed_at")).alias("day"))
+        .repartition(n_tasks, "user_id", "chapter_id")
         .distinct()
     )
     per_chapter = days.groupBy("user_id", "chapter_id").agg((F.count(F.lit(1)) - 1).alias("return_days"))

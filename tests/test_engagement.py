@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime
+import re
 
+from coursepulse.plans import engagement
 from coursepulse.plans.engagement import (
     cohort_drop_off,
     completion_funnel,
@@ -151,3 +153,13 @@ def test_daily_activity_splits_at_utc_midnight(spark):
     )
     rows = sorted(tuple(r) for r in daily_activity(views, chapters).collect())
     assert rows == [(datetime.date(2026, 5, 1), 1, 2, 2), (datetime.date(2026, 5, 2), 1, 1, 1)]
+
+
+def test_rewatch_rates_spread_over_tasks_by_the_number_of_views(spark, monkeypatch):
+    monkeypatch.setattr(engagement, "VIEWS_PER_TASK", 7)
+    day = datetime.datetime(2026, 3, 2, 12)
+    rows = [(user, chapter, day + datetime.timedelta(days=n)) for user in range(5) for chapter in (1, 2) for n in range(user + 1)]
+    views = spark.createDataFrame([*rows, *rows, (9, 1, None)], "user_id long, chapter_id int, viewed_at timestamp")
+    found = rewatch_rates(views, spark.createDataFrame([(1, 10), (2, 10)], "chapter_id int, course_id int"))
+    assert f"hashpartitioning(user_id, chapter_id, {-(-61 // 7)})".replace(" ", "") in re.sub(r"#\d+L?| ", "", found._jdf.queryExecution().executedPlan().toString())
+    assert [tuple(r) for r in found.collect()] == [(10, 5, 4, 20, 0.8)]
