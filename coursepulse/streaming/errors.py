@@ -29,17 +29,23 @@ def watched_around(moments: DataFrame, span_seconds: int = SPAN_SECONDS) -> Data
     """
     span = span_seconds * 1_000_000
     length = span * SPANS_PER_PERIOD
-    time = F.unix_micros("at")
-    period = lambda micros: F.floor(micros / F.lit(length))
-    # Moments near a border also stand in the neighbouring period, so that every period is complete.
-    placed = moments.select("*", time.alias("time"), F.explode(F.sequence(period(time - span), period(time + span))).alias("period"))
-    order = Window.partitionBy("period").orderBy("time")
-    watched = lambda start, end: F.coalesce(F.sum("seconds").over(order.rangeBetween(start, end)), F.lit(0)).cast("long")
-    summed = placed.select("level", F.col("at").alias("event_time"), (F.col("period") == period(F.col("time"))).alias("own"),
-                           watched(-span, -1).alias("seconds_before"), watched(0, span - 1).alias("seconds_after"),
-                           F.max("fresh").over(order.rangeBetween(-span, span)).alias("fresh"))
-    errors = summed.where(F.col("level").isNotNull() & F.col("own") & F.col("fresh"))
-    return errors.where("seconds_before + seconds_after > 0").drop("own", "fresh")
+    time, is_error = F.unix_micros("at"), F.col("level").isNotNull()
+    period = lambda micros: F.floor(micros / F.lit(length)).alias("period")
+    place = lambda period, micros, bound: F.struct(period.alias("period"), micros.alias("time"), F.lit(bound).cast("int").alias("bound"))
+    # An error asks for the total watched until a span before it, until it, and until a span after it. Watch time
+    # near a border also stands in the neighbouring period, so that every period is complete.
+    bounds = F.array(*[place(period(time), time + n * span, n) for n in (-1, 0, 1)])
+    watched = F.transform(F.sequence(period(time - span), period(time + span)), lambda near: place(near, time, None))
+    placed = moments.select("*", F.inline(F.when(is_error, bounds).otherwise(watched)))
+    # What happens at a bound comes after it.
+    until = Window.partitionBy("period").orderBy("time", F.col("bound").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = placed.select("level", "at", "fresh", "bound", F.sum("seconds").over(until).alias("total"),
+                           F.count_if(F.col("fresh") & ~is_error).over(until).alias("news")).where(is_error)
+    value = lambda name, bound: F.max(F.when(F.col("bound") == bound, F.col(name)))
+    errors = totals.groupBy("level", F.col("at").alias("event_time")).agg(
+        (value("total", 0) - value("total", -1)).alias("seconds_before"), (value("total", 1) - value("total", 0)).alias("seconds_after"),
+        (F.bool_or("fresh") | (value("news", 1) > value("news", -1))).alias("fresh"))
+    return errors.where(F.col("fresh") & (F.col("seconds_before") + F.col("seconds_after") > 0)).drop("fresh")
 
 
 def start_errors_while_watching(lines: DataFrame, events: DataFrame, path: str, checkpoint: str, span_seconds: int = SPAN_SECONDS,

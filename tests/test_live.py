@@ -2,9 +2,10 @@
 
 import datetime
 import random
+import time
 
 from coursepulse.plans.viewing import sessions
-from coursepulse.streaming.errors import latest_errors, start_errors_while_watching
+from coursepulse.streaming.errors import latest_errors, start_errors_while_watching, watched_around
 from coursepulse.streaming.ingest import EVENT_SCHEMA
 from coursepulse.streaming.sinks import append_available, latest_per_key, read_batches
 from coursepulse.streaming.viewers import COMPLETIONS_SCHEMA, SESSIONS_SCHEMA, finished_sessions, issue_available
@@ -62,3 +63,12 @@ def test_late_lines_and_events_change_the_errors_around_them(spark, tmp_path):
         found = latest_errors(spark, f"{tmp_path}/out").collect()
         assert {(r.level, (r.event_time - T) // MINUTE): (r.seconds_before, r.seconds_after) for r in found} == expected
         assert read_batches(spark, f"{tmp_path}/out/errors").where(f"batch = {n}").count() == published
+
+
+def test_errors_amid_much_watching_take_little_longer(spark):
+    n = 150_000
+    watched = spark.range(n).selectExpr("cast(null as string) level", f"timestamp_micros({int(T.timestamp())} * 1000000L + id * 1000) at", "5L seconds", "true fresh")
+    error = spark.createDataFrame([("ERROR", T + datetime.timedelta(seconds=100), 0, True)], "level string, at timestamp, seconds long, fresh boolean")
+    begun = time.monotonic()
+    assert [tuple(r)[2:] for r in watched_around(watched.unionByName(error)).collect()] == [(500_000, 250_000)]
+    assert time.monotonic() - begun < 40
