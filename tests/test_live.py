@@ -7,7 +7,7 @@ import time
 from coursepulse.plans.viewing import sessions
 from coursepulse.streaming.errors import latest_errors, start_errors_while_watching, watched_around
 from coursepulse.streaming.ingest import EVENT_SCHEMA
-from coursepulse.streaming.sinks import append_available, latest_per_key, read_batches
+from coursepulse.streaming.sinks import append_available, latest_per_key, read_batches, start_append
 from coursepulse.streaming.viewers import COMPLETIONS_SCHEMA, SESSIONS_SCHEMA, finished_sessions, issue_available
 from tests.oracle import normalise
 
@@ -65,6 +65,15 @@ def test_late_lines_and_events_change_the_errors_around_them(spark, tmp_path):
         assert read_batches(spark, f"{tmp_path}/out/errors").where(f"batch = {n}").count() == published
 
 
+def test_views_are_remembered_only_within_their_sittings(spark, tmp_path):
+    add(spark, [(1, 1, T), (1, 1, T), (1, 2, T), (1, 1, T + 9 * MINUTE), (2, 1, T)], VIEWS, f"{tmp_path}/views")
+    stream = finished_sessions(spark.readStream.schema(VIEWS).parquet(f"{tmp_path}/views"))
+    query = start_append(stream, f"{tmp_path}/sessions", f"{tmp_path}/checkpoint", available_now=True)
+    query.awaitTermination()
+    kept = [[state["numRowsTotal"] for state in progress["stateOperators"]] for progress in query.recentProgress]
+    assert kept[0] == [2]
+
+
 def test_errors_amid_much_watching_take_little_longer(spark):
     n = 150_000
     watched = spark.range(n).selectExpr("cast(null as string) level", f"timestamp_micros({int(T.timestamp())} * 1000000L + id * 1000) at", "5L seconds", "true fresh")
