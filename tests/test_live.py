@@ -1,14 +1,17 @@
 """Streams over viewers and errors, fed in parts and restarted between them. All rows are made up for the tests."""
 
 import datetime
+import glob
 import random
 import time
 
 from coursepulse.plans.viewing import sessions
+from coursepulse.session import checkpoint_root
+from coursepulse.streaming import sinks
 from coursepulse.streaming.errors import latest_errors, start_errors_while_watching, watched_around
 from coursepulse.streaming.ingest import EVENT_SCHEMA
 from coursepulse.streaming.sinks import append_available, latest_per_key, read_batches, start_append
-from coursepulse.streaming.viewers import COMPLETIONS_SCHEMA, SESSIONS_SCHEMA, finished_sessions, issue_available
+from coursepulse.streaming.viewers import COMPLETIONS_SCHEMA, SESSIONS_SCHEMA, finished_sessions, issue_available, stream_course_completions
 from tests.oracle import normalise
 
 VIEWS = "user_id long, chapter_id int, viewed_at timestamp"
@@ -74,6 +77,18 @@ def test_views_are_remembered_only_within_their_sittings(spark, tmp_path):
     assert kept[0] == [2]
 
 
+def test_state_is_split_by_the_number_of_views(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_STATE_PART", 10)
+    add(spark, [(user, chapter, T + user * MINUTE) for user in range(55) for chapter in (1, 2)], VIEWS, f"{tmp_path}/chapter_views.parquet")
+    add(spark, [(1, 10), (2, 10), (3, 20)], "chapter_id int, course_id int", f"{tmp_path}/course_chapters.parquet")
+    given = spark.conf.get("spark.sql.shuffle.partitions")
+    found = stream_course_completions(spark, str(tmp_path)).collect()
+    assert {tuple(r) for r in found} == {(user, 10, T + user * MINUTE) for user in range(55)}
+    run = max(glob.glob(f"{checkpoint_root(spark)}/stream_course_completions/run-*"), key=lambda path: len(glob.glob(f"{path}/completions_checkpoint/state/0/[0-9]*")))
+    assert len(glob.glob(f"{run}/completions_checkpoint/state/0/[0-9]*")) == 11
+    assert spark.conf.get("spark.sql.shuffle.partitions") == given
+
+
 def test_errors_amid_much_watching_take_little_longer(spark):
     n = 150_000
     watched = spark.range(n).selectExpr("cast(null as string) level", f"timestamp_micros({int(T.timestamp())} * 1000000L + id * 1000) at", "5L seconds", "true fresh")
